@@ -1,6 +1,339 @@
-"""Reference SQL (DuckDB dialect) stating what some jobs return, used to test them.
+"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
 
-Each statement reads the raw tables registered as views under their names.
+Each statement reads the raw tables registered as views under their names
+(deal_lines, buyers, goods, canon_terms, page_feed). The statements restate
+the cleaning rules independently of the Spark code: regex-based date
+parsing, Unicode white-space stripping, first rows by ``arg_min``, exact
+quantiles by ``quantile_cont``.
 """
 
-ORACLE_SQL: dict[str, str] = {}
+# Characters stripped as outer white space: Unicode White_Space plus U+001C..U+001F.
+_WS = r"[\s\x{0B}\x{1C}-\x{1F}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+
+
+def _strip(x: str) -> str:
+    return f"regexp_replace({x}, '^{_WS}+|{_WS}+$', '', 'g')"
+
+
+def _ymd(y: str, m: str, d: str) -> str:
+    return (f"try_cast(lpad({y}, 4, '0') || '-' || lpad({m}, 2, '0') || '-' || lpad({d}, 2, '0') AS DATE)")
+
+
+def _parse(x: str) -> str:
+    s = _strip(x)
+    iso = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
+    dot = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
+    sl = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
+    nm = rf"^([0-9]{{1,2}}){_WS}+([A-Za-z]{{3}}){_WS}+([0-9]{{4}})$"
+    months = "['jan','feb','mar','apr','may','jun','jul','aug','sep','oct','nov','dec']"
+
+    def g(p, i):
+        return f"regexp_extract({s}, '{p}', {i})"
+
+    mon = f"list_position({months}, lower({g(nm, 2)}))"
+    return f"""(CASE
+        WHEN {s} IS NULL THEN NULL
+        WHEN strpos({s}, '-') > 0 AND length(split_part({s}, '-', 1)) = 4 THEN
+            CASE WHEN regexp_full_match({s}, '{iso}') AND {g(iso, 1)} <> '0000'
+                 THEN {_ymd(g(iso, 1), g(iso, 2), g(iso, 3))} END
+        WHEN strpos({s}, '.') > 0 THEN
+            CASE WHEN regexp_full_match({s}, '{dot}') AND {g(dot, 3)} <> '0000'
+                 THEN {_ymd(g(dot, 3), g(dot, 2), g(dot, 1))} END
+        WHEN strpos({s}, '/') > 0 THEN
+            CASE WHEN regexp_full_match({s}, '{sl}') AND {g(sl, 3)} <> '0000'
+                 THEN {_ymd(g(sl, 3), g(sl, 2), g(sl, 1))} END
+        ELSE
+            CASE WHEN regexp_full_match({s}, '{nm}') AND {mon} > 0 AND {g(nm, 3)} <> '0000'
+                 THEN {_ymd(g(nm, 3), f'CAST({mon} AS VARCHAR)', g(nm, 1))} END
+    END)"""
+
+
+def _fold(x: str) -> str:
+    return f"replace(replace(lower({_strip(x)}), '0', 'о'), '  ', ' ')"
+
+
+_SALE = "order_id, order_date, client_id, product_id, quantity, unit_price, discount, revenue, cost, manager"
+_AMOUNT = "round_even(CAST(quantity AS DECIMAL(38,10)) * unit_price * (1 - discount), 2)"
+
+# Typed, deduplicated sale lines: parsed date and imputed revenue next to the raw columns.
+_LINES = f"""
+dedup AS (SELECT DISTINCT {_SALE} FROM deal_lines),
+lines AS (
+    SELECT *, {_parse('order_date')} AS sale_date,
+           CAST(coalesce(revenue, {_AMOUNT}) AS DECIMAL(18,2)) AS revenue_filled
+    FROM dedup)
+"""
+
+# Cleaned first-row dimensions.
+_DIMS = f"""
+bfirst AS (SELECT client_id, arg_min(client_name, src_row) AS client_name,
+                  arg_min(client_type, src_row) AS client_type, arg_min(region, src_row) AS region
+           FROM buyers GROUP BY client_id),
+gfirst AS (SELECT product_id, arg_min(product_name, src_row) AS product_name,
+                  arg_min(category, src_row) AS category FROM goods GROUP BY product_id),
+clients AS (SELECT b.client_id, {_strip('b.client_name')} AS client_name, {_strip('b.client_type')} AS client_type,
+                   coalesce(c.display, {_strip('b.region')}) AS region
+            FROM bfirst b LEFT JOIN canon_terms c ON c.domain = 'region' AND c.term = {_fold('b.region')}),
+products AS (SELECT g.product_id, {_strip('g.product_name')} AS product_name,
+                    coalesce(c.display, {_strip('g.category')}) AS category
+             FROM gfirst g LEFT JOIN canon_terms c ON c.domain = 'category' AND c.term = {_fold('g.category')})
+"""
+
+DISTINCT_SALE_LINES_SQL = f"SELECT DISTINCT {_SALE} FROM deal_lines"
+
+FIRST_DIMENSION_ROWS_SQL = """
+SELECT 'buyers' AS dim, client_id AS key, min(src_row) AS src_row FROM buyers GROUP BY client_id
+UNION ALL
+SELECT 'goods', product_id, min(src_row) FROM goods GROUP BY product_id
+"""
+
+REPEATED_DIMENSION_KEYS_SQL = """
+SELECT 'buyers' AS dim, client_id AS key, count(*) AS rows FROM buyers GROUP BY client_id HAVING count(*) > 1
+UNION ALL
+SELECT 'goods', product_id, count(*) FROM goods GROUP BY product_id HAVING count(*) > 1
+"""
+
+STRIPPED_DIMENSION_TEXT_SQL = f"""
+SELECT 'buyers' AS source, src_row, 'client_name' AS field, {_strip('client_name')} AS value FROM buyers
+UNION ALL SELECT 'buyers', src_row, 'client_type', {_strip('client_type')} FROM buyers
+UNION ALL SELECT 'goods', src_row, 'product_name', {_strip('product_name')} FROM goods
+"""
+
+CANONICAL_LABELS_SQL = f"""
+WITH raw AS (SELECT DISTINCT 'region' AS domain, region AS raw FROM buyers
+             UNION SELECT DISTINCT 'category', category FROM goods)
+SELECT r.domain, r.raw, CASE WHEN r.raw IS NULL THEN NULL ELSE coalesce(c.display, {_strip('r.raw')}) END AS canonical
+FROM raw r LEFT JOIN canon_terms c ON c.domain = r.domain AND c.term = {_fold('r.raw')}
+"""
+
+PARSED_ORDER_DATES_SQL = f"SELECT DISTINCT order_date AS raw, {_parse('order_date')} AS order_date FROM deal_lines"
+
+IMPUTED_REVENUE_SQL = f"""
+WITH {_LINES}
+SELECT order_id, order_date, client_id, product_id, quantity, unit_price, discount,
+       revenue_filled AS revenue, cost, manager, revenue IS NULL AS imputed FROM lines
+"""
+
+REPAIRED_QUANTITY_SQL = f"""
+WITH {_LINES}
+SELECT order_id, order_date, client_id, product_id,
+       CASE WHEN quantity <= 0 THEN 1 ELSE quantity END AS quantity, unit_price, discount,
+       revenue_filled AS revenue, cost, manager, coalesce(quantity <= 0, false) AS repaired FROM lines
+"""
+
+LINE_MARGIN_SQL = f"""
+WITH {_LINES}
+SELECT order_id, order_date, client_id, product_id, revenue_filled AS revenue, cost,
+       CAST(revenue_filled - cost AS DECIMAL(18,2)) AS margin,
+       CASE WHEN revenue_filled <> 0 THEN CAST(round_even(CAST(revenue_filled - cost AS DECIMAL(38,10)) * 100
+            / revenue_filled, 2) AS DOUBLE) END AS margin_pct
+FROM lines
+"""
+
+REVENUE_FENCE_SQL = f"""
+WITH {_LINES},
+q AS (SELECT count(revenue_filled) AS n,
+             quantile_cont(CAST(revenue_filled AS DOUBLE), 0.25) AS q1,
+             quantile_cont(CAST(revenue_filled AS DOUBLE), 0.75) AS q3 FROM lines)
+SELECT n, q1, q3, q3 - q1 AS iqr, q3 + 1.5 * (q3 - q1) AS upper_fence FROM q
+"""
+
+_SCORED = f"""
+WITH {_LINES},
+st AS (SELECT quantile_cont(CAST(revenue_filled AS DOUBLE), 0.25) AS q1,
+              quantile_cont(CAST(revenue_filled AS DOUBLE), 0.75) AS q3,
+              CAST(sum(revenue_filled) AS DOUBLE) / count(revenue_filled) AS mu,
+              stddev_samp(CAST(revenue_filled AS DOUBLE)) AS sd FROM lines),
+scored AS (SELECT l.*, CASE WHEN st.sd > 0 THEN round_even((CAST(l.revenue_filled AS DOUBLE) - st.mu) / st.sd, 3) END AS z_score,
+                  st.q3 + 1.5 * (st.q3 - st.q1) AS fence
+           FROM lines l, st)
+"""
+
+REVENUE_Z_SCORES_SQL = _SCORED + """
+SELECT order_id, order_date, client_id, product_id, revenue_filled AS revenue, z_score FROM scored
+"""
+
+OUTLIER_FLAGS_SQL = _SCORED + """
+SELECT order_id, order_date, client_id, product_id, revenue_filled AS revenue, z_score,
+       CASE WHEN CAST(revenue_filled AS DOUBLE) > fence OR abs(z_score) > 3 THEN 1 ELSE 0 END AS is_outlier
+FROM scored
+"""
+
+REPAIR_COUNTS_SQL = _SCORED + """
+SELECT (SELECT count(*) FROM deal_lines) AS raw_rows, count(*) AS kept_rows,
+       (SELECT count(*) FROM deal_lines) - count(*) AS removed_rows,
+       count(*) FILTER (WHERE revenue IS NULL) AS revenues_imputed,
+       count(*) FILTER (WHERE CAST(revenue_filled AS DOUBLE) > fence OR abs(z_score) > 3) AS outliers,
+       CASE WHEN count(*) > 0 THEN round_even(100.0 * count(*) FILTER (WHERE CAST(revenue_filled AS DOUBLE) > fence
+            OR abs(z_score) > 3) / count(*), 2) END AS outlier_pct,
+       count(*) FILTER (WHERE quantity <= 0) AS quantities_repaired
+FROM scored
+"""
+
+JOINED_LINES_SQL = f"""
+WITH dedup AS (SELECT DISTINCT {_SALE} FROM deal_lines), {_DIMS}
+SELECT d.*, c.client_name, c.client_type, c.region, p.product_name, p.category
+FROM dedup d LEFT JOIN clients c ON d.client_id IS NOT DISTINCT FROM c.client_id
+LEFT JOIN products p ON d.product_id IS NOT DISTINCT FROM p.product_id
+"""
+
+FILLED_MEMBERS_SQL = f"""
+SELECT order_id, order_date, client_id, product_id, revenue, client_name,
+       coalesce(client_type, 'Не определено') AS client_type, coalesce(region, 'Не определено') AS region,
+       product_name, coalesce(category, 'Не определено') AS category
+FROM ({JOINED_LINES_SQL})
+"""
+
+ORPHAN_COUNTS_SQL = f"""
+SELECT count(*) AS rows, count(*) FILTER (WHERE client_name IS NULL) AS lines_without_client,
+       count(*) FILTER (WHERE product_name IS NULL) AS lines_without_product
+FROM ({JOINED_LINES_SQL})
+"""
+
+DATE_BOUNDS_SQL = f"""
+WITH {_LINES}
+SELECT min(sale_date) AS first_date, max(sale_date) AS last_date, count(*) FILTER (WHERE sale_date IS NULL) AS unparsed
+FROM lines
+"""
+
+ORDER_ID_COLLISIONS_SQL = f"""
+WITH {_LINES},
+g AS (SELECT order_id, count(*) AS lines,
+             count(DISTINCT client_id) + max(CASE WHEN client_id IS NULL THEN 1 ELSE 0 END) AS clients,
+             count(DISTINCT sale_date) + max(CASE WHEN sale_date IS NULL THEN 1 ELSE 0 END) AS dates
+      FROM lines GROUP BY order_id)
+SELECT * FROM g WHERE clients >= 2 OR dates >= 2
+"""
+
+NORMALISED_DISTINCT_LINES_SQL = f"""
+SELECT DISTINCT order_id, {_parse('order_date')} AS order_date,
+       CASE WHEN {_parse('order_date')} IS NULL THEN {_strip('order_date')} END AS unparsed_text,
+       client_id, product_id, quantity, unit_price, discount, revenue, cost, {_strip('manager')} AS manager
+FROM deal_lines
+"""
+
+LOAD_FILE_AUDIT_SQL = f"""
+WITH t AS (SELECT *, {_parse('order_date')} AS d,
+                  date_diff('day', {_parse('order_date')}, CAST(timezone('UTC', loaded_at) AS DATE)) AS lag
+           FROM deal_lines),
+full_rows AS (SELECT src_file, count(*) AS n FROM (SELECT DISTINCT * FROM deal_lines) GROUP BY src_file),
+biz AS (SELECT src_file, count(*) AS n FROM (SELECT DISTINCT src_file, {_SALE} FROM deal_lines) GROUP BY src_file)
+SELECT t.src_file, count(*) AS rows, min(loaded_at) AS loaded_at,
+       count(*) - any_value(f.n) AS exact_repeats, count(*) - any_value(b.n) AS business_repeats,
+       count(*) FILTER (WHERE d IS NULL) AS unparsed_dates, count(*) FILTER (WHERE lag > 7) AS late_lines,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM t JOIN full_rows f USING (src_file) JOIN biz b USING (src_file)
+GROUP BY t.src_file
+"""
+
+RAW_NULL_PROFILE_SQL = """
+WITH d AS (UNPIVOT (SELECT count(*) AS _rows,
+        count(*) FILTER (WHERE order_id IS NULL) AS order_id, count(*) FILTER (WHERE order_date IS NULL) AS order_date,
+        count(*) FILTER (WHERE client_id IS NULL) AS client_id, count(*) FILTER (WHERE product_id IS NULL) AS product_id,
+        count(*) FILTER (WHERE quantity IS NULL) AS quantity, count(*) FILTER (WHERE unit_price IS NULL) AS unit_price,
+        count(*) FILTER (WHERE discount IS NULL) AS discount, count(*) FILTER (WHERE revenue IS NULL) AS revenue,
+        count(*) FILTER (WHERE cost IS NULL) AS cost, count(*) FILTER (WHERE manager IS NULL) AS manager,
+        count(*) FILTER (WHERE src_file IS NULL) AS src_file, count(*) FILTER (WHERE src_row IS NULL) AS src_row,
+        count(*) FILTER (WHERE loaded_at IS NULL) AS loaded_at FROM deal_lines)
+    ON COLUMNS(* EXCLUDE (_rows)) INTO NAME column_name VALUE nulls),
+b AS (UNPIVOT (SELECT count(*) AS _rows,
+        count(*) FILTER (WHERE client_id IS NULL) AS client_id, count(*) FILTER (WHERE client_name IS NULL) AS client_name,
+        count(*) FILTER (WHERE client_type IS NULL) AS client_type, count(*) FILTER (WHERE region IS NULL) AS region,
+        count(*) FILTER (WHERE src_row IS NULL) AS src_row FROM buyers)
+    ON COLUMNS(* EXCLUDE (_rows)) INTO NAME column_name VALUE nulls),
+g AS (UNPIVOT (SELECT count(*) AS _rows,
+        count(*) FILTER (WHERE product_id IS NULL) AS product_id, count(*) FILTER (WHERE product_name IS NULL) AS product_name,
+        count(*) FILTER (WHERE category IS NULL) AS category, count(*) FILTER (WHERE base_price IS NULL) AS base_price,
+        count(*) FILTER (WHERE base_cost IS NULL) AS base_cost, count(*) FILTER (WHERE src_row IS NULL) AS src_row FROM goods)
+    ON COLUMNS(* EXCLUDE (_rows)) INTO NAME column_name VALUE nulls)
+SELECT 'deal_lines' AS table_name, column_name, _rows AS rows, nulls, sum(nulls) OVER () AS total_null_cells FROM d
+UNION ALL SELECT 'buyers', column_name, _rows, nulls, sum(nulls) OVER () FROM b
+UNION ALL SELECT 'goods', column_name, _rows, nulls, sum(nulls) OVER () FROM g
+"""
+
+RAW_DUPLICATE_PROFILE_SQL = f"""
+SELECT 'deal_lines' AS table_name, (SELECT count(*) FROM deal_lines) AS rows,
+       (SELECT count(*) FROM deal_lines) - (SELECT count(*) FROM (SELECT DISTINCT {_SALE} FROM deal_lines)) AS surplus_rows,
+       CAST(NULL AS BIGINT) AS surplus_keys
+UNION ALL
+SELECT 'buyers', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT client_id, client_name, client_type, region FROM buyers)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT client_id FROM buyers)) FROM buyers
+UNION ALL
+SELECT 'goods', count(*), count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_id, product_name, category, base_price, base_cost FROM goods)),
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT product_id FROM goods)) FROM goods
+"""
+
+CLIENT_RFM_METRICS_SQL = f"""
+WITH {_LINES}
+SELECT client_id, date_diff('day', max(sale_date), (SELECT max(sale_date) FROM lines)) AS recency,
+       count(order_id) AS frequency, CAST(coalesce(sum(revenue_filled), 0) AS DECIMAL(38,2)) AS monetary
+FROM lines WHERE client_id IS NOT NULL GROUP BY client_id
+"""
+
+ABC_CLASSES_SQL = f"""
+WITH {_LINES}, {_DIMS},
+named AS (SELECT p.product_name, l.revenue_filled FROM lines l
+          LEFT JOIN products p ON l.product_id IS NOT DISTINCT FROM p.product_id),
+items AS (SELECT product_name, CAST(coalesce(sum(revenue_filled), 0) AS DECIMAL(38,2)) AS revenue
+          FROM named WHERE product_name IS NOT NULL GROUP BY product_name),
+run AS (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_name ROWS UNBOUNDED PRECEDING) AS cum,
+               sum(revenue) OVER () AS total,
+               row_number() OVER (ORDER BY revenue DESC, product_name) AS position FROM items)
+SELECT product_name, revenue, CAST(cum AS DOUBLE) / CAST(total AS DOUBLE) AS cum_share,
+       CASE WHEN total > 0 AND cum > 0 AND cum <= 0.80 * total THEN 'A'
+            WHEN total > 0 AND cum > 0 AND cum <= 0.95 * total THEN 'B'
+            WHEN total > 0 AND cum > 0 AND cum <= total THEN 'C' END AS abc_class,
+       CAST(position AS INTEGER) AS position
+FROM run
+"""
+
+DUPLICATED_SALES_SQL = "SELECT * FROM deal_lines UNION ALL SELECT * FROM deal_lines WHERE src_row % 67 = 0"
+
+NULLED_SALES_SQL = """
+SELECT * REPLACE (CASE WHEN src_row % 101 = 0 THEN NULL ELSE client_id END AS client_id,
+                  CASE WHEN src_row % 199 = 0 THEN NULL ELSE revenue END AS revenue) FROM deal_lines
+"""
+
+DAMAGED_VALUES_SQL = """
+SELECT * REPLACE (CASE WHEN src_row % 251 = 0 THEN CAST(revenue * 8 AS DECIMAL(18,2)) ELSE revenue END AS revenue,
+                  CASE WHEN src_row % 503 = 0 THEN -1 ELSE quantity END AS quantity,
+                  CASE WHEN src_row % 331 = 0 THEN 'C999999999' ELSE client_id END AS client_id,
+                  CASE WHEN src_row % 499 = 0 THEN 'P99999' ELSE product_id END AS product_id) FROM deal_lines
+"""
+
+SEASONAL_SAMPLE_SQL = f"""
+SELECT * FROM deal_lines
+WHERE src_row % 1000 < 400 * CASE month({_parse('order_date')})
+    WHEN 11 THEN 1.8 WHEN 12 THEN 2.0 WHEN 3 THEN 1.3 WHEN 6 THEN 1.2 WHEN 7 THEN 1.1 ELSE 1 END
+"""
+
+ORACLE_SQL: dict[str, str] = {
+    "dedupe_sale_lines": DISTINCT_SALE_LINES_SQL,
+    "dimension_first_rows": FIRST_DIMENSION_ROWS_SQL,
+    "dimension_key_violations": REPEATED_DIMENSION_KEYS_SQL,
+    "strip_dimension_text": STRIPPED_DIMENSION_TEXT_SQL,
+    "canonicalize_labels": CANONICAL_LABELS_SQL,
+    "parse_order_dates": PARSED_ORDER_DATES_SQL,
+    "impute_revenue": IMPUTED_REVENUE_SQL,
+    "repair_quantity": REPAIRED_QUANTITY_SQL,
+    "line_margin": LINE_MARGIN_SQL,
+    "revenue_iqr_fence": REVENUE_FENCE_SQL,
+    "revenue_z_scores": REVENUE_Z_SCORES_SQL,
+    "flag_outliers": OUTLIER_FLAGS_SQL,
+    "repair_counts": REPAIR_COUNTS_SQL,
+    "join_dimensions": JOINED_LINES_SQL,
+    "fill_unknown_members": FILLED_MEMBERS_SQL,
+    "orphan_audit": ORPHAN_COUNTS_SQL,
+    "date_bounds": DATE_BOUNDS_SQL,
+    "order_id_collisions": ORDER_ID_COLLISIONS_SQL,
+    "dedupe_normalised_lines": NORMALISED_DISTINCT_LINES_SQL,
+    "load_file_audit": LOAD_FILE_AUDIT_SQL,
+    "profile_nulls": RAW_NULL_PROFILE_SQL,
+    "profile_duplicates": RAW_DUPLICATE_PROFILE_SQL,
+    "rfm_metrics": CLIENT_RFM_METRICS_SQL,
+    "abc_classes": ABC_CLASSES_SQL,
+    "inject_duplicates": DUPLICATED_SALES_SQL,
+    "inject_nulls": NULLED_SALES_SQL,
+    "inject_bad_values": DAMAGED_VALUES_SQL,
+    "sample_by_period": SEASONAL_SAMPLE_SQL,
+}
