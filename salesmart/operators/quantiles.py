@@ -126,15 +126,25 @@ def _solve(df: DataFrame, cols, v, problems) -> dict[tuple[int, int], float]:
             checks += [below.alias(f"b{r}"), F.count_if(_in_range(vv, lo, hi)).alias(f"m{r}")]
         counts = df.agg(*checks).first()
         info = {rng: (counts[f"b{r}"], counts[f"m{r}"]) for r, rng in enumerate(ranges)}
-        readable, retry = [], []
+        readable, retry, crowded = [], [], []
         for i, k, lo, hi in problems:
             b, m = info[(i, lo, hi)]
             if not (b <= k < b + m):
                 retry.append((i, k, lo if b <= k else None, hi if k < b + m else None))
+            elif lo is not None and lo == hi:
+                # Every value in a one-value range equals it (a heavily repeated value).
+                result[(i, k)] = float(lo)
             elif m > MAX_CANDIDATES:
-                retry.append((i, k, lo, hi))
+                crowded.append((i, k, lo, hi))
             else:
                 readable.append((i, k, lo, hi))
+        # Many rows may still be few distinct values; only truly wide ranges are narrowed.
+        for rng in sorted({(i, lo, hi) for i, _, lo, hi in crowded}, key=repr):
+            i, lo, hi = rng
+            vv = v[cols[i]]
+            distinct = df.where(_in_range(vv, lo, hi)).select(vv).distinct().limit(MAX_CANDIDATES + 1).count()
+            target = readable if distinct <= MAX_CANDIDATES else retry
+            target += [p for p in crowded if (p[0], p[2], p[3]) == rng]
         chosen = sorted({(i, lo, hi) for i, _, lo, hi in readable}, key=repr)
         if chosen:
             # One job: the (bounded) values of every confirmed range, with their multiplicities.

@@ -1,0 +1,61 @@
+"""Jobs against their DuckDB reference SQL, on the smallest tables and on the odd copy."""
+
+import pytest
+
+from salesmart.plans import jobs
+from salesmart.plans.oracle import ORACLE_SQL
+from tests.support import diff_multisets, duck, spark_rows
+
+JOB_FOR = {
+    "dedupe_sale_lines": jobs.dedupe_sale_lines,
+    "dimension_first_rows": jobs.dimension_first_rows,
+    "dimension_key_violations": jobs.dimension_key_violations,
+    "strip_dimension_text": jobs.strip_dimension_text,
+    "canonicalize_labels": jobs.canonicalize_labels,
+    "parse_order_dates": jobs.parse_order_dates,
+    "impute_revenue": jobs.impute_revenue,
+    "repair_quantity": jobs.repair_quantity,
+    "line_margin": jobs.line_margin,
+    "revenue_iqr_fence": jobs.revenue_iqr_fence,
+    "revenue_z_scores": jobs.revenue_z_scores,
+    "flag_outliers": jobs.flag_outliers_job,
+    "repair_counts": jobs.repair_counts,
+    "join_dimensions": jobs.join_dimensions,
+    "fill_unknown_members": jobs.fill_unknown_members,
+    "orphan_audit": jobs.orphan_audit,
+    "date_bounds": jobs.date_bounds,
+    "order_id_collisions": jobs.order_id_collisions,
+    "dedupe_normalised_lines": jobs.dedupe_normalised_lines,
+    "load_file_audit": jobs.load_file_audit,
+    "profile_nulls": jobs.profile_nulls,
+    "profile_duplicates": jobs.profile_duplicates,
+    "rfm_metrics": jobs.rfm_metrics,
+    "abc_classes": jobs.abc_classes,
+    "inject_duplicates": jobs.inject_duplicates,
+    "inject_nulls": jobs.inject_nulls,
+    "inject_bad_values": jobs.inject_bad_values,
+    "sample_by_period": jobs.sample_by_period,
+}
+
+ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
+              "rfm_metrics", "abc_classes", "order_id_collisions"]
+
+
+def test_every_reference_statement_has_a_job():
+    assert set(ORACLE_SQL) == set(JOB_FOR)
+
+
+@pytest.mark.parametrize("name", sorted(ORACLE_SQL))
+def test_smallest_tables(spark, data_dir, name):
+    folder = f"{data_dir}/sf0.001"
+    want = duck(folder).execute(ORACLE_SQL[name]).fetchall()
+    got = spark_rows(JOB_FOR[name](spark, folder))
+    assert not diff_multisets(got, want)
+
+
+@pytest.mark.parametrize("name", ODD_SUBSET)
+def test_odd_tables(spark, data_dir, name):
+    folder = f"{data_dir}/odd"
+    want = duck(folder).execute(ORACLE_SQL[name]).fetchall()
+    got = spark_rows(JOB_FOR[name](spark, folder))
+    assert not diff_multisets(got, want)
