@@ -16,9 +16,11 @@ Z_LIMIT = 3.0
 
 @dataclass(frozen=True)
 class RevenueStats:
-    """Global statistics of the non-null revenues: count, quartiles, fence, mean, sample deviation."""
+    """Global statistics of the non-null revenues (count, quartiles, fence, mean, sample
+    deviation) and the number of rows they were taken from."""
 
     n: int
+    rows: int
     q1: float | None
     q3: float | None
     mean: float | None
@@ -43,11 +45,12 @@ def revenue_stats(df: DataFrame, column: str = "revenue") -> RevenueStats:
         F.sum(F.col(column)).alias("s"),
         F.count(F.col(column)).alias("c"),
         F.stddev_samp(F.col(column).cast("double")).alias("sd"),
+        F.count(F.lit(1)).alias("rows"),
     ]
     res, row = exact_quantiles_many(df, {column: [0.25, 0.75]}, extra)
     n, (q1, q3) = res[column]
     mean = float(row["s"]) / row["c"] if row["c"] else None
-    return RevenueStats(n=n, q1=q1, q3=q3, mean=mean, std=row["sd"])
+    return RevenueStats(n=n, rows=row["rows"], q1=q1, q3=q3, mean=mean, std=row["sd"])
 
 
 def z_score(revenue: Column, stats: RevenueStats) -> Column:

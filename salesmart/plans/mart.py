@@ -85,8 +85,7 @@ def build_mart(raw: RawSheets) -> Mart:
 
     metrics = rfm_metrics(lines, date="sale_date", revenue="revenue_filled")
     rfm, edges = rfm_segments(metrics)
-    total_lines = lines.count()
-    hot = hot_keys(rfm, "client_id", "lines", total_lines, partitions)
+    hot = hot_keys(rfm, "client_id", "lines", stats.rows, partitions)
 
     product_revenue = lines.groupBy("product_id").agg(F.sum("revenue_filled").alias("revenue"))
     named = join_dimension(product_revenue, products.select("product_id", "product_name"), "product_id",
@@ -132,6 +131,8 @@ def build_mart(raw: RawSheets) -> Mart:
         "abc_class",
         "client_segment",
     ).select(*CLEAN_FACT_COLUMNS)
+    # The fact feeds many consumers (reports, presets, exports); compute it once.
+    fact = materialize(fact)
     return Mart(
         raw=raw,
         deduped=deduped,
