@@ -1,0 +1,24 @@
+"""The three raw sheets read from a folder of uploaded workbooks."""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
+
+from salesmart import labels
+from salesmart.schemas import BUYERS_SCHEMA, GOODS_SCHEMA, SALES_SCHEMA
+from salesmart.sources.tables import RawSheets
+from salesmart.sources.workbook import read_sheet
+
+
+def read_workbook_sheets(spark: SparkSession, folder: str, canon) -> RawSheets:
+    """Sales, client and product sheets of every workbook under ``folder``.
+
+    Each row keeps its file name (``_file``) and row number (``_row``). Sale
+    lines take the file name as ``src_file`` when the sheet has none.
+    """
+    sales = read_sheet(spark, folder, labels.SHEET_SALES, SALES_SCHEMA)
+    sales = sales.withColumn("src_file", F.coalesce(F.col("src_file"), F.col("_file")))
+    buyers = read_sheet(spark, folder, labels.SHEET_CLIENTS, BUYERS_SCHEMA)
+    goods = read_sheet(spark, folder, labels.SHEET_PRODUCTS, GOODS_SCHEMA)
+    return RawSheets(sales=sales, buyers=buyers, goods=goods, canon=canon)

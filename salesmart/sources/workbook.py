@@ -1,0 +1,217 @@
+"""Decode uploaded Excel workbooks (.xlsx) into typed sheets, in parallel across files.
+
+Files are listed with the ``binaryFile`` source (paths only, contents are
+not loaded by Spark), spread over tasks, and each task opens and decodes its
+files one at a time inside ``mapInPandas``, so memory holds one workbook at
+a time. A workbook is a zip of XML parts: the workbook part names the sheets,
+its relationships locate each sheet's part, shared strings hold most text,
+and the style part tells which numeric cells are dates. Sheets are
+streamed with ``iterparse``. Cells may be skipped (empty), strings may be
+shared or inline, and dates are serial day numbers counted from 1899-12-30.
+
+Each decoded row carries the file name and its row position (1-based,
+counting the header as row 1), which give later steps a reliable order.
+"""
+
+from __future__ import annotations
+
+import datetime as dt
+import io
+import re
+import zipfile
+from collections.abc import Iterator
+from decimal import Decimal, InvalidOperation
+from xml.etree.ElementTree import iterparse
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    DateType,
+    DecimalType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+    TimestampType,
+)
+
+_MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
+_REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
+_PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
+# Built-in number formats that display dates or times.
+_DATE_FORMAT_IDS = set(range(14, 23)) | {45, 46, 47}
+_EPOCH = dt.datetime(1899, 12, 30)
+
+
+def _col_index(ref: str) -> int:
+    letters = re.match(r"[A-Z]+", ref).group(0)
+    n = 0
+    for ch in letters:
+        n = n * 26 + (ord(ch) - 64)
+    return n - 1
+
+
+def _date_styles(z: zipfile.ZipFile) -> set[int]:
+    """Indexes of cell styles whose number format is a date or time."""
+    if "xl/styles.xml" not in z.namelist():
+        return set()
+    custom = {}
+    styles = set()
+    in_xfs = False
+    index = 0
+    for event, el in iterparse(io.BytesIO(z.read("xl/styles.xml")), events=("start", "end")):
+        if event == "start" and el.tag == f"{_MAIN}cellXfs":
+            in_xfs = True
+        elif event == "end" and el.tag == f"{_MAIN}numFmt":
+            code = el.get("formatCode", "").lower()
+            code = re.sub(r'"[^"]*"|\[[^\]]*\]', "", code)
+            custom[int(el.get("numFmtId"))] = any(ch in code for ch in "dmyhs")
+        elif event == "end" and el.tag == f"{_MAIN}cellXfs":
+            in_xfs = False
+        elif event == "end" and in_xfs and el.tag == f"{_MAIN}xf":
+            fid = int(el.get("numFmtId", "0"))
+            if fid in _DATE_FORMAT_IDS or custom.get(fid, False):
+                styles.add(index)
+            index += 1
+    return styles
+
+
+def _sheet_part(z: zipfile.ZipFile, sheet: str) -> str | None:
+    rid = None
+    for _, el in iterparse(io.BytesIO(z.read("xl/workbook.xml"))):
+        if el.tag == f"{_MAIN}sheet" and el.get("name") == sheet:
+            rid = el.get(f"{_REL}id")
+    if rid is None:
+        return None
+    for _, el in iterparse(io.BytesIO(z.read("xl/_rels/workbook.xml.rels"))):
+        if el.tag == f"{_PKG_REL}Relationship" and el.get("Id") == rid:
+            target = el.get("Target")
+            return target.lstrip("/") if target.startswith("/") else f"xl/{target}"
+    return None
+
+
+def _shared_strings(z: zipfile.ZipFile) -> list[str]:
+    if "xl/sharedStrings.xml" not in z.namelist():
+        return []
+    out = []
+    for _, el in iterparse(io.BytesIO(z.read("xl/sharedStrings.xml"))):
+        if el.tag == f"{_MAIN}si":
+            out.append("".join(t.text or "" for t in el.iter(f"{_MAIN}t")))
+            el.clear()
+    return out
+
+
+def iter_sheet(content: bytes, sheet: str) -> Iterator[tuple[int, list]]:
+    """(row number, cell values) of one sheet; values are str, float, bool, datetime or None."""
+    z = zipfile.ZipFile(io.BytesIO(content))
+    part = _sheet_part(z, sheet)
+    if part is None:
+        return
+    strings = _shared_strings(z)
+    dates = _date_styles(z)
+    with z.open(part) as fh:
+        for _, el in iterparse(fh):
+            if el.tag != f"{_MAIN}row":
+                continue
+            values: dict[int, object] = {}
+            for c in el.iter(f"{_MAIN}c"):
+                kind = c.get("t", "n")
+                v = c.find(f"{_MAIN}v")
+                if kind == "inlineStr":
+                    values[_col_index(c.get("r"))] = "".join(t.text or "" for t in c.iter(f"{_MAIN}t"))
+                    continue
+                if v is None or v.text is None:
+                    continue
+                text = v.text
+                if kind == "s":
+                    value = strings[int(text)]
+                elif kind in ("str", "e"):
+                    value = text
+                elif kind == "b":
+                    value = text == "1"
+                elif int(c.get("s", "0")) in dates:
+                    value = _EPOCH + dt.timedelta(milliseconds=round(float(text) * 86_400_000))
+                else:
+                    value = text
+                values[_col_index(c.get("r"))] = value
+            width = max(values) + 1 if values else 0
+            yield int(el.get("r")), [values.get(i) for i in range(width)]
+            el.clear()
+
+
+def _convert(value, dtype):
+    if value is None:
+        return None
+    if isinstance(dtype, StringType):
+        if isinstance(value, dt.datetime):
+            return value.strftime("%Y-%m-%d") if value.time() == dt.time() else value.isoformat(sep=" ")
+        if isinstance(value, bool):
+            return "TRUE" if value else "FALSE"
+        return str(value)
+    if isinstance(dtype, (IntegerType, LongType)):
+        try:
+            d = Decimal(str(value))
+            return int(d) if d == d.to_integral_value() else None
+        except InvalidOperation:
+            return None
+    if isinstance(dtype, DecimalType):
+        try:
+            return Decimal(str(value)).quantize(Decimal(1).scaleb(-dtype.scale))
+        except InvalidOperation:
+            return None
+    if isinstance(dtype, TimestampType):
+        return value if isinstance(value, dt.datetime) else None
+    if isinstance(dtype, DateType):
+        return value.date() if isinstance(value, dt.datetime) else None
+    return value
+
+
+def _decoder(sheet: str, schema: StructType, file_col: str, row_col: str):
+    names = [f.name for f in schema.fields]
+
+    def decode(batches):
+        import pandas as pd
+        import pyarrow.fs as pafs
+
+        for pdf in batches:
+            for path in pdf["path"]:
+                fs, inner = pafs.FileSystem.from_uri(path)
+                with fs.open_input_file(inner) as fh:
+                    content = fh.read()
+                header = None
+                rows = []
+                for number, cells in iter_sheet(content, sheet):
+                    if header is None:
+                        header = {str(h).strip(): i for i, h in enumerate(cells) if h is not None}
+                        continue
+                    rec = {}
+                    for f in schema.fields:
+                        i = header.get(f.name)
+                        rec[f.name] = _convert(cells[i] if i is not None and i < len(cells) else None, f.dataType)
+                    rec[file_col] = path.rsplit("/", 1)[-1]
+                    rec[row_col] = number
+                    rows.append(rec)
+                if rows:
+                    frame = pd.DataFrame(rows, columns=names + [file_col, row_col])
+                    for f in schema.fields:
+                        if isinstance(f.dataType, (IntegerType, LongType)):
+                            frame[f.name] = pd.array(frame[f.name], dtype="Int64")
+                    yield frame
+
+    return decode
+
+
+def read_sheet(spark: SparkSession, folder: str, sheet: str, schema: StructType, *,
+               file_col: str = "_file", row_col: str = "_row") -> DataFrame:
+    """One typed sheet of every ``.xlsx`` workbook under ``folder``, plus file name and row number.
+
+    Columns are matched to the header row by name; absent columns are null.
+    Workbooks without the sheet contribute no rows.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx") \
+        .option("recursiveFileLookup", "true").load(folder).select("path")
+    parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    out_schema = StructType(list(schema.fields) + [StructField(file_col, StringType()), StructField(row_col, LongType())])
+    return files.repartition(parts, F.col("path")).mapInPandas(
+        _decoder(sheet, schema, file_col, row_col), schema=out_schema)

@@ -1,6 +1,7 @@
 import os
 import sys
 import tempfile
+import zipfile
 
 import pytest
 
@@ -12,6 +13,15 @@ build_session = __import__("salesmart.session", fromlist=["build_session"]).buil
 def spark():
     session = build_session("local[*]", shuffle_partitions=8, app_name="salesmart-tests")
     session.sparkContext.setLogLevel("ERROR")
+    # Python workers import the library from a zip of the package.
+    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    code = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "salesmart.zip")
+    with zipfile.ZipFile(code, "w") as z:
+        for folder, _, files in os.walk(os.path.join(root, "salesmart")):
+            for name in files:
+                if name.endswith(".py"):
+                    z.write(os.path.join(folder, name), os.path.relpath(os.path.join(folder, name), root))
+    session.sparkContext.addPyFile(code)
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
