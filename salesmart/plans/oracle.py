@@ -337,3 +337,176 @@ ORACLE_SQL: dict[str, str] = {
     "inject_bad_values": DAMAGED_VALUES_SQL,
     "sample_by_period": SEASONAL_SAMPLE_SQL,
 }
+
+# The clean fact restated: typed lines, outlier flags, dimension attributes, labels.
+_FACT = f"""
+{_SCORED.replace("WITH ", "WITH ", 1)},
+{_DIMS},
+client_rfm AS (
+    SELECT client_id, date_diff('day', max(sale_date), (SELECT max(sale_date) FROM lines)) AS recency,
+           count(order_id) AS frequency, CAST(coalesce(sum(revenue_filled), 0) AS DECIMAL(38,2)) AS monetary
+    FROM lines WHERE client_id IS NOT NULL GROUP BY client_id),
+ranked AS (SELECT *, row_number() OVER (ORDER BY frequency, client_id) AS f_rank FROM client_rfm),
+edges AS (SELECT quantile_cont(CAST(recency AS DOUBLE), [0.25, 0.5, 0.75]) AS re,
+                 quantile_cont(CAST(f_rank AS DOUBLE), [0.25, 0.5, 0.75]) AS fe,
+                 quantile_cont(CAST(monetary AS DOUBLE), [0.25, 0.5, 0.75]) AS me FROM ranked),
+scores AS (
+    SELECT r.*, 5 - (1 + (r.recency > e.re[1])::INT + (r.recency > e.re[2])::INT + (r.recency > e.re[3])::INT) AS r,
+           1 + (r.f_rank > e.fe[1])::INT + (r.f_rank > e.fe[2])::INT + (r.f_rank > e.fe[3])::INT AS f,
+           1 + (CAST(r.monetary AS DOUBLE) > e.me[1])::INT + (CAST(r.monetary AS DOUBLE) > e.me[2])::INT
+             + (CAST(r.monetary AS DOUBLE) > e.me[3])::INT AS m
+    FROM ranked r, edges e),
+segments AS (
+    SELECT *, r + f + m AS rfm_score,
+           CASE WHEN r + f + m BETWEEN 3 AND 4 THEN 'Уходящие' WHEN r + f + m BETWEEN 5 AND 7 THEN 'Спящие'
+                WHEN r + f + m BETWEEN 8 AND 9 THEN 'Постоянные' WHEN r + f + m BETWEEN 10 AND 12 THEN 'VIP' END AS segment
+    FROM scores),
+named AS (SELECT p.product_name, s.revenue_filled FROM scored s
+          LEFT JOIN products p ON s.product_id IS NOT DISTINCT FROM p.product_id),
+items AS (SELECT product_name, CAST(coalesce(sum(revenue_filled), 0) AS DECIMAL(38,2)) AS revenue
+          FROM named WHERE product_name IS NOT NULL GROUP BY product_name),
+run AS (SELECT *, sum(revenue) OVER (ORDER BY revenue DESC, product_name ROWS UNBOUNDED PRECEDING) AS cum,
+               sum(revenue) OVER () AS total FROM items),
+abc AS (SELECT product_name, CASE WHEN total > 0 AND cum > 0 AND cum <= 0.80 * total THEN 'A'
+                                  WHEN total > 0 AND cum > 0 AND cum <= 0.95 * total THEN 'B'
+                                  WHEN total > 0 AND cum > 0 AND cum <= total THEN 'C' END AS abc_class FROM run),
+fact AS (
+    SELECT s.order_id, s.sale_date AS order_date, s.client_id, s.product_id,
+           CASE WHEN s.quantity <= 0 THEN 1 ELSE s.quantity END AS quantity, s.unit_price, s.discount,
+           s.revenue_filled AS revenue, s.cost, s.manager, c.client_name,
+           coalesce(c.client_type, 'Не определено') AS client_type, coalesce(c.region, 'Не определено') AS region,
+           p.product_name, coalesce(p.category, 'Не определено') AS category, s.z_score,
+           CASE WHEN CAST(s.revenue_filled AS DOUBLE) > s.fence OR abs(s.z_score) > 3 THEN 1 ELSE 0 END AS is_outlier,
+           CAST(s.revenue_filled - s.cost AS DECIMAL(18,2)) AS margin,
+           strftime(s.sale_date, '%Y-%m') AS month, a.abc_class, g.segment AS client_segment
+    FROM scored s
+    LEFT JOIN clients c ON s.client_id IS NOT DISTINCT FROM c.client_id
+    LEFT JOIN products p ON s.product_id IS NOT DISTINCT FROM p.product_id
+    LEFT JOIN abc a ON p.product_name = a.product_name
+    LEFT JOIN segments g ON s.client_id = g.client_id),
+bounds AS (SELECT min(order_date) AS lo, max(order_date) AS hi FROM fact),
+members AS (SELECT 'region' AS domain, region AS value FROM fact UNION SELECT 'category', category FROM fact),
+first_members AS (SELECT domain, value, row_number() OVER (PARTITION BY domain ORDER BY value) AS position FROM members)
+"""
+
+
+def _window(months: int) -> str:
+    """Current window CTE: the last ``months`` calendar months up to the last date, inclusive."""
+    return f"""win AS (SELECT CAST(hi - INTERVAL {months} MONTH AS DATE) AS s, hi AS e FROM bounds),
+prev AS (SELECT CAST(s - INTERVAL (date_diff('day', s, e) + 1) DAY AS DATE) AS ps, CAST(s - INTERVAL 1 DAY AS DATE) AS pe FROM win)"""
+
+
+def _comparison(select_filter: str) -> str:
+    return f"""
+cur AS (SELECT * FROM fact, win WHERE order_date BETWEEN win.s AND win.e AND {select_filter}),
+old AS (SELECT * FROM fact, prev WHERE order_date BETWEEN prev.ps AND prev.pe AND {select_filter}),
+k AS (SELECT CAST(coalesce((SELECT sum(revenue) FROM cur), 0) AS DECIMAL(38,2)) AS revenue,
+             (SELECT count(DISTINCT order_id) FROM cur) AS transactions,
+             CAST(coalesce((SELECT sum(revenue) FROM old), 0) AS DECIMAL(38,2)) AS prev_revenue,
+             (SELECT count(DISTINCT order_id) FROM old) AS prev_transactions),
+k2 AS (SELECT *, CASE WHEN transactions > 0 THEN CAST(revenue AS DOUBLE) / transactions ELSE 0 END AS average_order,
+              CASE WHEN prev_transactions > 0 THEN CAST(prev_revenue AS DOUBLE) / prev_transactions ELSE 0 END AS prev_average_order
+       FROM k)
+SELECT win.s AS cur_start, win.e AS cur_end, prev.ps AS prev_start, prev.pe AS prev_end,
+       revenue, transactions, average_order, prev_revenue, prev_transactions, prev_average_order,
+       CASE WHEN prev_revenue <> 0 THEN (CAST(revenue AS DOUBLE) - CAST(prev_revenue AS DOUBLE)) / CAST(prev_revenue AS DOUBLE) * 100 END,
+       CASE WHEN prev_transactions <> 0 THEN (transactions - prev_transactions) / prev_transactions * 100 END,
+       CASE WHEN prev_average_order <> 0 THEN (average_order - prev_average_order) / prev_average_order * 100 END
+FROM k2, win, prev
+"""
+
+
+RFM_SCORES_SQL = f"WITH {_FACT.strip()[5:]} SELECT client_id, f_rank, r, f, m, r + f + m AS rfm_score FROM scores"
+
+RFM_SEGMENTS_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT client_id, recency, frequency, monetary, r, f, m, rfm_score, segment FROM segments"""
+
+SEGMENT_COUNTS_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT segment, count(*) AS clients FROM segments WHERE segment IS NOT NULL GROUP BY segment"""
+
+ABC_REVENUE_SUMMARY_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT abc_class, CAST(round_even(sum(revenue), 0) AS DECIMAL(38,0)) AS revenue, count(DISTINCT product_name) AS products
+FROM fact WHERE abc_class IS NOT NULL GROUP BY abc_class"""
+
+DISTINCT_MEMBERS_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT domain, value, CAST(position AS INTEGER), count(*) OVER (PARTITION BY domain) AS n_values FROM first_members"""
+
+PERIOD_PRESETS_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT p.preset, p.mode,
+       CASE WHEN p.preset = 'year' THEN lo
+            WHEN p.mode = 'months' THEN CAST(hi - to_months(p.n) AS DATE)
+            ELSE CAST(hi - to_days(p.n) AS DATE) END AS start_date, hi AS end_date
+FROM bounds, (VALUES ('month', 'months', 1), ('quarter', 'months', 3), ('default', 'months', 6), ('year', 'months', 0),
+                     ('month', 'days', 30), ('quarter', 'days', 90), ('default', 'days', 183), ('year', 'days', 0)) p(preset, mode, n)"""
+
+KPI_TOTALS_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT order_id) AS transactions,
+       CASE WHEN count(DISTINCT order_id) > 0 THEN CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) ELSE 0 END
+FROM fact WHERE order_date IS NOT NULL"""
+
+KPI_COMPARISON_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(3)},
+{_comparison("category = (SELECT value FROM first_members WHERE domain = 'category' AND position = 1) AND is_outlier = 0")}"""
+
+OPENING_VIEW_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(6)}, {_comparison("TRUE")}"""
+
+_DEFAULT_ROWS = f"""WITH {_FACT.strip()[5:]}, {_window(6)},
+cur AS (SELECT fact.* FROM fact, win WHERE order_date BETWEEN win.s AND win.e)"""
+
+REVENUE_BY_REGION_SQL = f"""{_DEFAULT_ROWS}
+SELECT region, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(row_number() OVER (ORDER BY sum(revenue), region) AS INTEGER) AS position FROM cur GROUP BY region"""
+
+REVENUE_BY_CATEGORY_SQL = f"""{_DEFAULT_ROWS}
+SELECT category, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(row_number() OVER (ORDER BY sum(revenue) DESC, category) AS INTEGER) AS position FROM cur GROUP BY category"""
+
+REGION_CATEGORY_MATRIX_SQL = f"""{_DEFAULT_ROWS}
+SELECT r.region, c.category, CAST(coalesce(sum(x.revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM (SELECT DISTINCT region FROM cur) r CROSS JOIN (SELECT DISTINCT category FROM cur) c
+LEFT JOIN cur x ON x.region = r.region AND x.category = c.category
+GROUP BY r.region, c.category"""
+
+OUTLIER_POINTS_SQL = f"""{_DEFAULT_ROWS} SELECT order_date, revenue FROM cur WHERE is_outlier = 1"""
+
+FILTERED_FACT_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(3)}
+SELECT order_id, order_date, client_id, product_id, region, category, revenue, is_outlier
+FROM fact, win WHERE order_date BETWEEN win.s AND win.e AND is_outlier = 0
+  AND region IN (SELECT value FROM first_members WHERE domain = 'region' AND position <= 2)"""
+
+PRODUCT_BREAKDOWN_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT product_name, category, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue,
+       CAST(coalesce(sum(margin), 0) AS DECIMAL(38,2)) AS margin, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
+       count(*) AS lines,
+       CAST(row_number() OVER (ORDER BY coalesce(sum(revenue), 0) DESC, product_name, category) AS INTEGER) AS position
+FROM fact WHERE product_name IS NOT NULL GROUP BY product_name, category"""
+
+STAR_MEASURES_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT month, client_segment, client_type, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
+       CAST(sum(margin) AS DECIMAL(38,2)) AS margin, count(DISTINCT order_id) AS orders,
+       CASE WHEN count(DISTINCT order_id) > 0 THEN CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) END
+FROM fact WHERE order_date IS NOT NULL GROUP BY month, client_segment, client_type"""
+
+DATE_DIMENSION_SQL = f"""WITH {_FACT.strip()[5:]}
+SELECT CAST(d AS DATE) AS date, year(d) AS year, strftime(d, '%Y-%m') AS month,
+       year(d) || 'Q' || quarter(d) AS quarter, CAST(weekofyear(d) AS VARCHAR) AS week, dayname(d) AS dow
+FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
+
+ORACLE_SQL.update({
+    "rfm_scores": RFM_SCORES_SQL,
+    "rfm_segments": RFM_SEGMENTS_SQL,
+    "segment_client_counts": SEGMENT_COUNTS_SQL,
+    "abc_revenue_summary": ABC_REVENUE_SUMMARY_SQL,
+    "distinct_members": DISTINCT_MEMBERS_SQL,
+    "period_presets": PERIOD_PRESETS_SQL,
+    "kpi_totals": KPI_TOTALS_SQL,
+    "kpi_period_comparison": KPI_COMPARISON_SQL,
+    "opening_view_kpis": OPENING_VIEW_SQL,
+    "revenue_by_region": REVENUE_BY_REGION_SQL,
+    "revenue_by_category": REVENUE_BY_CATEGORY_SQL,
+    "region_category_matrix": REGION_CATEGORY_MATRIX_SQL,
+    "outlier_points": OUTLIER_POINTS_SQL,
+    "filtered_fact": FILTERED_FACT_SQL,
+    "product_revenue_breakdown": PRODUCT_BREAKDOWN_SQL,
+    "star_measures": STAR_MEASURES_SQL,
+    "date_dimension": DATE_DIMENSION_SQL,
+})

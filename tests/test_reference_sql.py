@@ -35,10 +35,27 @@ JOB_FOR = {
     "inject_nulls": jobs.inject_nulls,
     "inject_bad_values": jobs.inject_bad_values,
     "sample_by_period": jobs.sample_by_period,
+    "rfm_scores": jobs.rfm_scores,
+    "rfm_segments": jobs.rfm_segments,
+    "segment_client_counts": jobs.segment_client_counts,
+    "abc_revenue_summary": jobs.abc_revenue_summary,
+    "distinct_members": jobs.distinct_members,
+    "period_presets": jobs.period_presets_job,
+    "kpi_totals": jobs.kpi_totals_job,
+    "kpi_period_comparison": jobs.kpi_period_comparison,
+    "opening_view_kpis": jobs.opening_view_kpis,
+    "revenue_by_region": jobs.revenue_by_region,
+    "revenue_by_category": jobs.revenue_by_category,
+    "region_category_matrix": jobs.region_category_matrix,
+    "outlier_points": jobs.outlier_points,
+    "filtered_fact": jobs.filtered_fact,
+    "product_revenue_breakdown": jobs.product_revenue_breakdown,
+    "star_measures": jobs.star_measures_job,
+    "date_dimension": jobs.date_dimension,
 }
 
 ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
-              "rfm_metrics", "abc_classes", "order_id_collisions"]
+              "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison"]
 
 
 def test_every_reference_statement_has_a_job():

@@ -80,3 +80,64 @@ def test_upsert_is_first_row_wins_rerunnable_and_resumable(spark, scratch, data_
     resumed = upsert_dimension(buyers, "client_id", f"{scratch}/b", clean, batches=5)
     assert sorted(map(tuple, resumed.collect()), key=repr) == expected
     assert resumed.select("client_id").distinct().count() == resumed.count()
+
+
+def _expected_record(line_no, text):
+    """Brute-force reading of one feed line with the json module (None for quarantined lines)."""
+    import json
+    import re
+    from decimal import ROUND_HALF_EVEN
+
+    try:
+        obj = json.loads(text, parse_float=Decimal, parse_int=int)
+    except ValueError:
+        return None
+    if not isinstance(obj, dict):
+        return None
+
+    def text_of(k):
+        v = obj.get(k)
+        return v if isinstance(v, str) else None
+
+    d = obj.get("order_date")
+    date = None
+    if isinstance(d, str) and re.fullmatch(r"[0-9]{4}-[0-9]{2}-[0-9]{2}", d):
+        try:
+            date = dt.date.fromisoformat(d)
+        except ValueError:
+            date = None
+    q = obj.get("quantity")
+    qty = None
+    if isinstance(q, bool):
+        qty = None
+    elif isinstance(q, int):
+        qty = q if -2**31 <= q < 2**31 else None
+    elif isinstance(q, str) and re.fullmatch(r"[+-]?[0-9]+", q.strip()):
+        qty = int(q.strip()) if -2**31 <= int(q.strip()) < 2**31 else None
+    r = obj.get("revenue")
+    rev = None
+    if isinstance(r, bool):
+        rev = None
+    elif isinstance(r, (int, Decimal)):
+        rev = Decimal(r).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+    elif isinstance(r, str) and re.fullmatch(r"[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)", r.strip()):
+        rev = Decimal(r.strip()).quantize(Decimal("0.01"), rounding=ROUND_HALF_EVEN)
+    f = obj.get("is_outlier")
+    flag = None
+    if isinstance(f, bool):
+        flag = int(f)
+    elif isinstance(f, (int, Decimal)) and f in (0, 1):
+        flag = int(f)
+    return (line_no, text_of("order_id"), date, text_of("region"), text_of("category"), qty, rev, flag)
+
+
+def test_feed_parse_equals_brute_force_on_the_stored_feed(spark, data_dir):
+    from salesmart.sources.tables import read_feed
+
+    feed = read_feed(spark, f"{data_dir}/odd")
+    records, quarantine = parse_feed(feed)
+    raw = [(r["line_no"], r["record"]) for r in feed.collect()]
+    want = [e for e in (_expected_record(n, t) for n, t in raw) if e is not None]
+    got = [tuple(r) for r in records.collect()]
+    assert sorted(got, key=repr) == sorted(want, key=repr)
+    assert quarantine.count() == len(raw) - len(want)
