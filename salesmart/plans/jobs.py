@@ -282,7 +282,7 @@ def repair_counts(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the mart from the raw sheets, publish it, and return the published fact."""
     root = scratch_path(spark, "mart")
-    write_mart(_mart(spark, folder), root)
+    write_mart(build_mart(read_raw_sheets(spark, folder), keep_fact=False), root)
     return read_published_fact(spark, root)
 
 

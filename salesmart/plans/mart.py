@@ -23,7 +23,7 @@ Plan shape at scale:
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,8 +69,13 @@ def typed_lines(raw: RawSheets) -> tuple[DataFrame, DataFrame]:
     return deduped, lines
 
 
-def build_mart(raw: RawSheets) -> Mart:
-    """Run the cleaning method over ``raw`` and return the fact with its side tables."""
+def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
+    """Run the cleaning method over ``raw`` and return the fact with its side tables.
+
+    With ``keep_fact`` the finished fact is materialised once for the many
+    queries that follow; a caller that writes the fact out (``write_mart``)
+    passes False so the fact is computed only into its output.
+    """
     spark = raw.sales.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     deduped, lines = typed_lines(raw)
@@ -131,8 +136,9 @@ def build_mart(raw: RawSheets) -> Mart:
         "abc_class",
         "client_segment",
     ).select(*CLEAN_FACT_COLUMNS)
-    # The fact feeds many consumers (reports, presets, exports); compute it once.
-    fact = materialize(fact)
+    if keep_fact:
+        # The fact feeds many consumers (reports, presets, exports); compute it once.
+        fact = materialize(fact)
     return Mart(
         raw=raw,
         deduped=deduped,
@@ -176,8 +182,10 @@ def write_mart(mart: Mart, root: str) -> MartOutput:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     (mart.fact.repartitionByRange(parts, "order_date").sortWithinPartitions("order_date")
      .write.partitionBy("month").parquet(out.fact))
-    mart.date_dimension.coalesce(1).write.parquet(out.date_dimension)
-    quality_report(mart).coalesce(1).write.parquet(out.quality_report)
+    # The side tables read the written fact, so the joins run only once.
+    written = replace(mart, fact=spark.read.parquet(out.fact).select(*CLEAN_FACT_COLUMNS))
+    written.date_dimension.coalesce(1).write.parquet(out.date_dimension)
+    quality_report(written).coalesce(1).write.parquet(out.quality_report)
     store.publish(spark, root, snap)
     return out
 

@@ -4,7 +4,9 @@ Uploads arrive as Parquet files in load order. Each micro-batch keeps, per
 distinct business row, its first copy by (loaded_at, src_row), drops rows
 already landed (null-safe equality on all ten business columns, so late
 rows are never dropped for lateness, only for being repeats) and writes the
-rest into a folder named after the batch. The folder is written under a
+rest into a folder named after the batch, partitioned by sale month (copies
+share their date text, so a batch only needs to be checked against the
+landed months it touches). The folder is written under a
 temporary name and renamed into place, so a restart that replays a batch
 finds it landed and skips it: nothing is lost or doubled.
 """
@@ -17,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from salesmart.functions.dates import parse_order_date
 from salesmart.schemas import SALE_COLUMNS, SALES_SCHEMA
 from salesmart.sources import store
 
@@ -25,12 +28,23 @@ def landed_path(root: str) -> str:
     return f"{root.rstrip('/')}/data"
 
 
-def read_landed(spark: SparkSession, root: str) -> DataFrame:
-    """Every landed row."""
+def land_month(order_date) -> F.Column:
+    """Partition of a landed row: its sale month, or 'none' without a parseable date.
+
+    Copies of a business row share their date text, so they share this value.
+    """
+    return F.coalesce(F.date_format(parse_order_date(order_date), "yyyy-MM"), F.lit("none"))
+
+
+def read_landed(spark: SparkSession, root: str, months: list[str] | None = None) -> DataFrame:
+    """Landed rows, optionally only those of some sale months (read with partition pruning)."""
     names = [n for n in store.list_names(spark, landed_path(root)) if n.startswith("batch=")]
     if not names:
         return spark.createDataFrame([], SALES_SCHEMA)
-    return spark.read.schema(SALES_SCHEMA).parquet(*[f"{landed_path(root)}/{n}" for n in names])
+    df = spark.read.option("basePath", landed_path(root)).parquet(*[f"{landed_path(root)}/{n}" for n in names])
+    if months is not None:
+        df = df.where(F.col("land_month").isin(months))
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SALES_SCHEMA.fields])
 
 
 def first_copies(rows: DataFrame) -> DataFrame:
@@ -46,15 +60,17 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     target = f"{landed_path(root)}/batch={batch_id:012d}"
     if store.exists(spark, target):
         return
-    candidates = first_copies(batch)
-    landed = read_landed(spark, root).select(*SALE_COLUMNS)
+    candidates = first_copies(batch).withColumn("land_month", land_month(F.col("order_date")))
+    # The months of one batch form a short list (bounded by the calendar).
+    months = [r[0] for r in candidates.select("land_month").distinct().collect()]
+    landed = read_landed(spark, root, months).select(*SALE_COLUMNS)
     cond = None
     for c in SALE_COLUMNS:
         e = candidates[c].eqNullSafe(landed[c])
         cond = e if cond is None else cond & e
-    new = candidates.join(landed, cond, "left_anti").select(*[f.name for f in SALES_SCHEMA.fields])
+    new = candidates.join(landed, cond, "left_anti").select(*[f.name for f in SALES_SCHEMA.fields], "land_month")
     staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-    new.write.parquet(staging)
+    new.write.partitionBy("land_month").parquet(staging)
     fs_rename(spark, staging, target)
 
 

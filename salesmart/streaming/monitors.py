@@ -34,7 +34,8 @@ def start_daily_revenue(spark: SparkSession, landing_root: str, results: str, ch
     No watermark: a date is never closed, and the state holds one row per
     calendar date. Changed dates are merged into the result table each batch.
     """
-    landed = spark.readStream.schema(SALES_SCHEMA).parquet(f"{landed_path(landing_root)}/*")
+    landed = spark.readStream.schema(SALES_SCHEMA).option("recursiveFileLookup", "true") \
+        .parquet(landed_path(landing_root))
     return (daily_revenue(landed).writeStream.outputMode("update")
             .foreachBatch(lambda df, bid: merge_updates(df, bid, results, ["order_date"]))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
