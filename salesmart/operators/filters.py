@@ -53,17 +53,22 @@ class FilterState:
         return replace(self, start=self.start - dt.timedelta(days=n), end=self.start - dt.timedelta(days=1))
 
 
-def apply_filter(fact: DataFrame, state: FilterState) -> DataFrame:
-    """Rows of the clean fact that the filter state keeps.
+def date_window(fact: DataFrame, start: dt.date, end: dt.date, date: str = "order_date") -> Column:
+    """Predicate of an inclusive date window.
 
-    With the fact stored partitioned by month the window also prunes
-    partitions (the month predicate is derived from the dates).
+    When the fact carries its ``month`` partition column the matching month
+    range is added, so a fact stored partitioned by month reads only those
+    folders (Spark does not derive it from the date predicate).
     """
-    pred = state.predicate()
+    pred = F.col(date).between(F.lit(start), F.lit(end))
     if "month" in fact.columns:
-        months = F.col("month").between(F.lit(state.start.strftime("%Y-%m")), F.lit(state.end.strftime("%Y-%m")))
-        pred = pred & months
-    return fact.where(pred)
+        pred = pred & F.col("month").between(F.lit(start.strftime("%Y-%m")), F.lit(end.strftime("%Y-%m")))
+    return pred
+
+
+def apply_filter(fact: DataFrame, state: FilterState) -> DataFrame:
+    """Rows of the clean fact that the filter state keeps (a null date never passes)."""
+    return fact.where(date_window(fact, state.start, state.end) & state.members())
 
 
 def period_presets(fact: DataFrame, date: str = "order_date") -> DataFrame:

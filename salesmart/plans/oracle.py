@@ -338,9 +338,10 @@ ORACLE_SQL: dict[str, str] = {
     "sample_by_period": SEASONAL_SAMPLE_SQL,
 }
 
-# The clean fact restated: typed lines, outlier flags, dimension attributes, labels.
+# The clean fact restated: typed lines, outlier flags, dimension attributes, labels
+# (a list of CTEs, used after WITH).
 _FACT = f"""
-{_SCORED.replace("WITH ", "WITH ", 1)},
+{_SCORED.strip()[len("WITH "):]},
 {_DIMS},
 client_rfm AS (
     SELECT client_id, date_diff('day', max(sale_date), (SELECT max(sale_date) FROM lines)) AS recency,
@@ -416,22 +417,22 @@ FROM k2, win, prev
 """
 
 
-RFM_SCORES_SQL = f"WITH {_FACT.strip()[5:]} SELECT client_id, f_rank, r, f, m, r + f + m AS rfm_score FROM scores"
+RFM_SCORES_SQL = f"WITH {_FACT.strip()} SELECT client_id, f_rank, r, f, m, r + f + m AS rfm_score FROM scores"
 
-RFM_SEGMENTS_SQL = f"""WITH {_FACT.strip()[5:]}
+RFM_SEGMENTS_SQL = f"""WITH {_FACT.strip()}
 SELECT client_id, recency, frequency, monetary, r, f, m, rfm_score, segment FROM segments"""
 
-SEGMENT_COUNTS_SQL = f"""WITH {_FACT.strip()[5:]}
+SEGMENT_COUNTS_SQL = f"""WITH {_FACT.strip()}
 SELECT segment, count(*) AS clients FROM segments WHERE segment IS NOT NULL GROUP BY segment"""
 
-ABC_REVENUE_SUMMARY_SQL = f"""WITH {_FACT.strip()[5:]}
+ABC_REVENUE_SUMMARY_SQL = f"""WITH {_FACT.strip()}
 SELECT abc_class, CAST(round_even(sum(revenue), 0) AS DECIMAL(38,0)) AS revenue, count(DISTINCT product_name) AS products
 FROM fact WHERE abc_class IS NOT NULL GROUP BY abc_class"""
 
-DISTINCT_MEMBERS_SQL = f"""WITH {_FACT.strip()[5:]}
+DISTINCT_MEMBERS_SQL = f"""WITH {_FACT.strip()}
 SELECT domain, value, CAST(position AS INTEGER), count(*) OVER (PARTITION BY domain) AS n_values FROM first_members"""
 
-PERIOD_PRESETS_SQL = f"""WITH {_FACT.strip()[5:]}
+PERIOD_PRESETS_SQL = f"""WITH {_FACT.strip()}
 SELECT p.preset, p.mode,
        CASE WHEN p.preset = 'year' THEN lo
             WHEN p.mode = 'months' THEN CAST(hi - to_months(p.n) AS DATE)
@@ -439,17 +440,17 @@ SELECT p.preset, p.mode,
 FROM bounds, (VALUES ('month', 'months', 1), ('quarter', 'months', 3), ('default', 'months', 6), ('year', 'months', 0),
                      ('month', 'days', 30), ('quarter', 'days', 90), ('default', 'days', 183), ('year', 'days', 0)) p(preset, mode, n)"""
 
-KPI_TOTALS_SQL = f"""WITH {_FACT.strip()[5:]}
+KPI_TOTALS_SQL = f"""WITH {_FACT.strip()}
 SELECT CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue, count(DISTINCT order_id) AS transactions,
        CASE WHEN count(DISTINCT order_id) > 0 THEN CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) ELSE 0 END
 FROM fact WHERE order_date IS NOT NULL"""
 
-KPI_COMPARISON_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(3)},
+KPI_COMPARISON_SQL = f"""WITH {_FACT.strip()}, {_window(3)},
 {_comparison("category = (SELECT value FROM first_members WHERE domain = 'category' AND position = 1) AND is_outlier = 0")}"""
 
-OPENING_VIEW_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(6)}, {_comparison("TRUE")}"""
+OPENING_VIEW_SQL = f"""WITH {_FACT.strip()}, {_window(6)}, {_comparison("TRUE")}"""
 
-_DEFAULT_ROWS = f"""WITH {_FACT.strip()[5:]}, {_window(6)},
+_DEFAULT_ROWS = f"""WITH {_FACT.strip()}, {_window(6)},
 cur AS (SELECT fact.* FROM fact, win WHERE order_date BETWEEN win.s AND win.e)"""
 
 REVENUE_BY_REGION_SQL = f"""{_DEFAULT_ROWS}
@@ -468,25 +469,25 @@ GROUP BY r.region, c.category"""
 
 OUTLIER_POINTS_SQL = f"""{_DEFAULT_ROWS} SELECT order_date, revenue FROM cur WHERE is_outlier = 1"""
 
-FILTERED_FACT_SQL = f"""WITH {_FACT.strip()[5:]}, {_window(3)}
+FILTERED_FACT_SQL = f"""WITH {_FACT.strip()}, {_window(3)}
 SELECT order_id, order_date, client_id, product_id, region, category, revenue, is_outlier
 FROM fact, win WHERE order_date BETWEEN win.s AND win.e AND is_outlier = 0
   AND region IN (SELECT value FROM first_members WHERE domain = 'region' AND position <= 2)"""
 
-PRODUCT_BREAKDOWN_SQL = f"""WITH {_FACT.strip()[5:]}
+PRODUCT_BREAKDOWN_SQL = f"""WITH {_FACT.strip()}
 SELECT product_name, category, CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue,
        CAST(coalesce(sum(margin), 0) AS DECIMAL(38,2)) AS margin, CAST(coalesce(sum(quantity), 0) AS BIGINT) AS quantity,
        count(*) AS lines,
        CAST(row_number() OVER (ORDER BY coalesce(sum(revenue), 0) DESC, product_name, category) AS INTEGER) AS position
 FROM fact WHERE product_name IS NOT NULL GROUP BY product_name, category"""
 
-STAR_MEASURES_SQL = f"""WITH {_FACT.strip()[5:]}
+STAR_MEASURES_SQL = f"""WITH {_FACT.strip()}
 SELECT month, client_segment, client_type, CAST(sum(revenue) AS DECIMAL(38,2)) AS revenue,
        CAST(sum(margin) AS DECIMAL(38,2)) AS margin, count(DISTINCT order_id) AS orders,
        CASE WHEN count(DISTINCT order_id) > 0 THEN CAST(sum(revenue) AS DOUBLE) / count(DISTINCT order_id) END
 FROM fact WHERE order_date IS NOT NULL GROUP BY month, client_segment, client_type"""
 
-DATE_DIMENSION_SQL = f"""WITH {_FACT.strip()[5:]}
+DATE_DIMENSION_SQL = f"""WITH {_FACT.strip()}
 SELECT CAST(d AS DATE) AS date, year(d) AS year, strftime(d, '%Y-%m') AS month,
        year(d) || 'Q' || quarter(d) AS quarter, CAST(weekofyear(d) AS VARCHAR) AS week, dayname(d) AS dow
 FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
@@ -510,3 +511,34 @@ ORACLE_SQL.update({
     "star_measures": STAR_MEASURES_SQL,
     "date_dimension": DATE_DIMENSION_SQL,
 })
+
+DASHBOARD_REPORT_SQL = f"""{_DEFAULT_ROWS},
+prevrows AS (SELECT fact.* FROM fact, prev WHERE order_date BETWEEN prev.ps AND prev.pe),
+k AS (SELECT CAST(coalesce((SELECT sum(revenue) FROM cur), 0) AS DOUBLE) AS revenue,
+             CAST((SELECT count(DISTINCT order_id) FROM cur) AS DOUBLE) AS transactions,
+             CAST(coalesce((SELECT sum(revenue) FROM prevrows), 0) AS DOUBLE) AS revenue_prev,
+             CAST((SELECT count(DISTINCT order_id) FROM prevrows) AS DOUBLE) AS transactions_prev),
+k2 AS (SELECT *, CASE WHEN transactions > 0 THEN revenue / transactions ELSE 0 END AS average_order,
+              CASE WHEN transactions_prev > 0 THEN revenue_prev / transactions_prev ELSE 0 END AS average_order_prev FROM k),
+kpi AS (UNPIVOT (SELECT revenue, transactions, average_order, revenue_prev, transactions_prev, average_order_prev,
+        CASE WHEN revenue_prev <> 0 THEN (revenue - revenue_prev) / revenue_prev * 100 END AS revenue_delta_pct,
+        CASE WHEN transactions_prev <> 0 THEN (transactions - transactions_prev) / transactions_prev * 100 END AS transactions_delta_pct,
+        CASE WHEN average_order_prev <> 0 THEN (average_order - average_order_prev) / average_order_prev * 100 END AS average_order_delta_pct
+        FROM k2) ON COLUMNS(*) INTO NAME key1 VALUE value),
+months AS (SELECT CAST(last_day(CAST(m AS DATE)) AS DATE) AS bucket
+           FROM (SELECT date_trunc('month', min(order_date)) AS lo, date_trunc('month', max(order_date)) AS hi FROM cur),
+                range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 MONTH) t(m)),
+trend AS (SELECT m.bucket, coalesce(sum(c.revenue), 0) AS revenue FROM months m
+          LEFT JOIN cur c ON CAST(last_day(c.order_date) AS DATE) = m.bucket GROUP BY m.bucket),
+pairs AS (SELECT r.region, c.category, coalesce(sum(x.revenue), 0) AS revenue
+          FROM (SELECT DISTINCT region FROM cur) r CROSS JOIN (SELECT DISTINCT category FROM cur) c
+          LEFT JOIN cur x ON x.region = r.region AND x.category = c.category GROUP BY r.region, c.category)
+SELECT 'kpi' AS section, key1, CAST(NULL AS VARCHAR) AS key2, value FROM kpi
+UNION ALL SELECT 'trend', strftime(bucket, '%Y-%m-%d'), NULL, CAST(revenue AS DOUBLE) FROM trend
+UNION ALL SELECT 'outlier', strftime(order_date, '%Y-%m-%d'), NULL, CAST(revenue AS DOUBLE) FROM cur WHERE is_outlier = 1
+UNION ALL SELECT 'region', region, NULL, CAST(sum(revenue) AS DOUBLE) FROM cur GROUP BY region
+UNION ALL SELECT 'category', category, NULL, CAST(sum(revenue) AS DOUBLE) FROM cur GROUP BY category
+UNION ALL SELECT 'matrix', region, category, CAST(revenue AS DOUBLE) FROM pairs
+"""
+
+ORACLE_SQL["dashboard_report"] = DASHBOARD_REPORT_SQL
