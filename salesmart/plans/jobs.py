@@ -575,3 +575,30 @@ def sample_by_period(spark: SparkSession, folder: str) -> DataFrame:
     """A deterministic seasonal sample of the sales table (about 40% x month weight)."""
     return defects.sample_by_period(read_sales(spark, folder))
 
+
+
+# ---- star-schema dimensions and feed quarantine ------------------------------------------
+
+
+def client_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The star schema's client dimension: first row per client id, cleaned, with its RFM segment.
+
+    Client ids that appear only in sale lines (unknown to the client sheet)
+    are included with null attributes, so every fact client id finds a row.
+    """
+    mart = _mart(spark, folder)
+    return mart.clients.select("client_id", "client_name", "client_type", "region").join(
+        mart.rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
+
+
+def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
+    """The star schema's product dimension: first row per product id, cleaned, with its ABC class."""
+    mart = _mart(spark, folder)
+    return mart.products.select("product_id", "product_name", "category", "base_price", "base_cost").join(
+        F.broadcast(mart.abc.select("product_name", "abc_class")), "product_name", "left").select(
+        "product_id", "product_name", "category", "base_price", "base_cost", "abc_class")
+
+
+def feed_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of the JSON-lines export that are empty, truncated or not JSON objects."""
+    return parse_feed(read_feed(spark, folder))[1]

@@ -542,3 +542,16 @@ UNION ALL SELECT 'matrix', region, category, CAST(revenue AS DOUBLE) FROM pairs
 """
 
 ORACLE_SQL["dashboard_report"] = DASHBOARD_REPORT_SQL
+
+CLIENT_DIMENSION_SQL = f"""WITH {_FACT.strip()}
+SELECT coalesce(c.client_id, g.client_id) AS client_id, c.client_name, c.client_type, c.region, g.segment AS client_segment
+FROM clients c FULL OUTER JOIN segments g ON c.client_id = g.client_id"""
+
+PRODUCT_DIMENSION_SQL = f"""WITH {_FACT.strip()}
+SELECT p.product_id, p.product_name, p.category, g.base_price, g.base_cost, a.abc_class
+FROM products p JOIN (SELECT product_id, arg_min(base_price, src_row) AS base_price, arg_min(base_cost, src_row) AS base_cost
+                      FROM goods GROUP BY product_id) g ON p.product_id IS NOT DISTINCT FROM g.product_id
+LEFT JOIN abc a ON p.product_name = a.product_name"""
+
+ORACLE_SQL["client_dimension"] = CLIENT_DIMENSION_SQL
+ORACLE_SQL["product_dimension"] = PRODUCT_DIMENSION_SQL

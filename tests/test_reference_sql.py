@@ -53,6 +53,8 @@ JOB_FOR = {
     "star_measures": jobs.star_measures_job,
     "date_dimension": jobs.date_dimension,
     "dashboard_report": jobs.dashboard_report,
+    "client_dimension": jobs.client_dimension,
+    "product_dimension": jobs.product_dimension,
 }
 
 ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
