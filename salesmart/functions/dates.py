@@ -3,25 +3,27 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import strip_ws
+from salesmart.functions.text import collapse_ws, strip_ws
 
 # English month abbreviations accepted in "04 Dec 2025" dates, January first.
 MONTH_ABBREVIATIONS = ["jan", "feb", "mar", "apr", "may", "jun", "jul", "aug", "sep", "oct", "nov", "dec"]
 
-_ISO = r"^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})$"
-_DOTTED = r"^([0-9]{1,2})\.([0-9]{1,2})\.([0-9]{4})$"
-_SLASHED = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_NAMED = r"(?U)^([0-9]{1,2})[\s\x{1C}-\x{1F}]+([A-Za-z]{3})[\s\x{1C}-\x{1F}]+([0-9]{4})$"
+_ISO = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
+_DOTTED = r"^[0-9]{1,2}\.[0-9]{1,2}\.[0-9]{4}$"
+_SLASHED = r"^[0-9]{1,2}/[0-9]{1,2}/[0-9]{4}$"
+_NAMED = r"(?U)^[0-9]{1,2}[\s\x{1C}-\x{1F}]+[A-Za-z]{3}[\s\x{1C}-\x{1F}]+[0-9]{4}$"
 
 
 def _ymd(y: Column, m: Column, d: Column) -> Column:
-    """Build a date from text parts; impossible dates (31.02) give null."""
+    """Build a date from validated digit parts; impossible dates (31.02, year 0) give null."""
     text = F.concat_ws("-", y, F.lpad(m, 2, "0"), F.lpad(d, 2, "0"))
-    return F.when((F.length(y) > 0) & (y != "0000"), text.try_cast("date"))
+    return F.when(y != "0000", text.try_cast("date"))
 
 
-def _parts(s: Column, pattern: str) -> tuple[Column, Column, Column]:
-    return tuple(F.regexp_extract(s, pattern, i) for i in (1, 2, 3))
+def _parts(s: Column, sep: str) -> tuple[Column, Column, Column]:
+    """The three ``sep``-separated parts of a text already known to have exactly three."""
+    return (F.substring_index(s, sep, 1), F.substring_index(F.substring_index(s, sep, 2), sep, -1),
+            F.substring_index(s, sep, -1))
 
 
 def parse_order_date(col: Column | str) -> Column:
@@ -35,19 +37,23 @@ def parse_order_date(col: Column | str) -> Column:
     must match a real calendar date. Only the chosen rule is tried; anything
     else (a time part, a two-digit year, a full month name, ``n/a``, empty
     text, null) gives null.
+
+    Each rule costs one anchored pattern test; the parts are then cut out
+    with ``substring_index`` and the date is built by a plain cast.
     """
     s = strip_ws(col)
-    iso = _ymd(*_parts(s, _ISO))
-    dy, dm, dd = _parts(s, _DOTTED)
-    sy, sm, sd = _parts(s, _SLASHED)
-    nd, nm, ny = _parts(s, _NAMED)
+    iy, im, id_ = _parts(s, "-")
+    dd, dm, dy = _parts(s, ".")
+    sd, sm, sy = _parts(s, "/")
+    spaced = collapse_ws(s)
+    nd, nm, ny = _parts(spaced, " ")
     month_no = F.array_position(F.array(*[F.lit(m) for m in MONTH_ABBREVIATIONS]), F.lower(nm))
-    named = F.when(month_no > 0, _ymd(ny, month_no.cast("string"), nd))
     return (
-        F.when(s.contains("-") & (F.length(F.substring_index(s, "-", 1)) == 4), iso)
-        .when(s.contains("."), _ymd(dd, dm, dy))
-        .when(s.contains("/"), _ymd(sd, sm, sy))
-        .otherwise(named)
+        F.when(s.contains("-") & (F.length(F.substring_index(s, "-", 1)) == 4),
+               F.when(s.rlike(_ISO), _ymd(iy, im, id_)))
+        .when(s.contains("."), F.when(s.rlike(_DOTTED), _ymd(dy, dm, dd)))
+        .when(s.contains("/"), F.when(s.rlike(_SLASHED), _ymd(sy, sm, sd)))
+        .otherwise(F.when(s.rlike(_NAMED) & (month_no > 0), _ymd(ny, month_no.cast("string"), nd)))
     )
 
 

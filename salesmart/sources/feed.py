@@ -12,12 +12,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.functions.text import strip_ws
 from salesmart.schemas import MONEY
 
 FIELDS = ["order_id", "order_date", "region", "category", "quantity", "revenue", "is_outlier"]
 _TEXT_SCHEMA = ", ".join(f"`{f}` string" for f in FIELDS)
 _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
-_WS = r"(?U)^[\s\x{1C}-\x{1F}]+|[\s\x{1C}-\x{1F}]+$"
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -56,13 +56,13 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         return F.when(is_string[f], text[f])
 
     date_text = F.when(is_string["order_date"] & text["order_date"].rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text["order_date"])
-    qty_text = F.regexp_replace(text["quantity"], _WS, "")
+    qty_text = strip_ws(text["quantity"])
     quantity = F.when(
         (is_number["quantity"] & text["quantity"].rlike(r"^-?[0-9]+$"))
         | (is_string["quantity"] & qty_text.rlike(r"^[+-]?[0-9]+$")),
         qty_text.try_cast("int"),
     )
-    rev_text = F.regexp_replace(text["revenue"], _WS, "")
+    rev_text = strip_ws(text["revenue"])
     revenue_exact = F.when(
         is_number["revenue"] | (is_string["revenue"] & rev_text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")),
         rev_text.try_cast("decimal(38,10)"),
