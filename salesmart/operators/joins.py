@@ -14,7 +14,7 @@ left join. Three cases keep the plan safe at scale:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,12 +25,13 @@ from salesmart.operators.dedupe import check_many_to_one
 BROADCAST_MAX_ROWS = 2_000_000
 
 
-def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
     """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
 
     The count is taken with a ``limit`` so a huge table is never fully counted
     just to decide the strategy.
     """
+    max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
@@ -51,21 +52,24 @@ def join_dimension(
     dim: DataFrame,
     key: str,
     *,
-    hot: Sequence = (),
+    hot: Sequence | Callable[[], Sequence] = (),
     salt_buckets: int | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_rows: int | None = None,
     check_unique: bool = True,
     name: str = "dimension",
 ) -> DataFrame:
     """Left-join ``dim`` (unique on ``key``) onto ``fact``; no fact row is dropped or repeated.
 
     ``key`` compares exactly and null-safely. ``hot`` lists fact key values
-    known to be frequent (for instance from a per-key aggregate); they and
-    the null key are salted when the dimension is too large to broadcast.
+    known to be frequent (for instance from a per-key aggregate), or is a
+    function returning them, called only when the dimension is too large to
+    broadcast; those keys and the null key are then salted.
     """
     if check_unique:
         check_many_to_one(dim, key, name)
     dim_cols = [c for c in dim.columns if c != key]
+    if broadcast_max_rows is None:
+        broadcast_max_rows = BROADCAST_MAX_ROWS
     spark = fact.sparkSession
     if dim.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
         return fact.join(F.broadcast(dim), fact[key].eqNullSafe(dim[key]), "left").select(
@@ -73,7 +77,7 @@ def join_dimension(
         )
 
     buckets = salt_buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    hot_set = list(hot)
+    hot_set = list(hot() if callable(hot) else hot)
     is_spread = F.col(key).isNull()
     if hot_set:
         is_spread = is_spread | F.col(key).isin(hot_set)

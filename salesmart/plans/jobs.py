@@ -115,12 +115,17 @@ def _joined_raw(spark: SparkSession, folder: str) -> DataFrame:
     check_many_to_one(clients, "client_id", "buyers")
     check_many_to_one(products, "product_id", "goods")
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    counts = deduped.groupBy("client_id").agg(F.count(F.lit(1)).alias("lines"))
-    hot = hot_keys(counts, "client_id", "lines", deduped.count(), partitions)
+
+    def hot(key):
+        def find():
+            counts = deduped.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+            return hot_keys(counts, key, "lines", deduped.count(), partitions)
+        return find
+
     j = join_dimension(deduped, clients.select("client_id", "client_name", "client_type", "region"), "client_id",
-                       hot=hot, check_unique=False)
+                       hot=hot("client_id"), check_unique=False)
     return join_dimension(j, products.select("product_id", "product_name", "category"), "product_id",
-                          check_unique=False)
+                          hot=hot("product_id"), check_unique=False)
 
 
 def join_dimensions(spark: SparkSession, folder: str) -> DataFrame:

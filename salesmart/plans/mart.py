@@ -90,11 +90,19 @@ def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
 
     metrics = rfm_metrics(lines, date="sale_date", revenue="revenue_filled")
     rfm, edges = rfm_segments(metrics)
-    hot = hot_keys(rfm, "client_id", "lines", stats.rows, partitions)
+    def hot_clients():
+        return hot_keys(rfm, "client_id", "lines", stats.rows, partitions)
 
-    product_revenue = lines.groupBy("product_id").agg(F.sum("revenue_filled").alias("revenue"))
-    named = join_dimension(product_revenue, products.select("product_id", "product_name"), "product_id",
-                           check_unique=False, name="goods")
+    product_revenue = materialize(
+        lines.groupBy("product_id").agg(F.sum("revenue_filled").alias("revenue"), F.count(F.lit(1)).alias("lines")),
+        reliable=False,
+    )
+
+    def hot_products():
+        return hot_keys(product_revenue, "product_id", "lines", stats.rows, partitions)
+
+    named = join_dimension(product_revenue.select("product_id", "revenue"), products.select("product_id", "product_name"),
+                           "product_id", check_unique=False)
     item_revenue = named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
         F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue")
     )
@@ -108,8 +116,8 @@ def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
     )
 
     # Both sides are unique by construction (checked dimensions joined to per-key tables).
-    joined = join_dimension(flagged, client_side, "client_id", hot=hot, check_unique=False)
-    joined = join_dimension(joined, product_side, "product_id", check_unique=False)
+    joined = join_dimension(flagged, client_side, "client_id", hot=hot_clients, check_unique=False)
+    joined = join_dimension(joined, product_side, "product_id", hot=hot_products, check_unique=False)
     filled = fill_unknown(joined)
     cal = calendar_columns(F.col("sale_date"))
     fact = filled.select(

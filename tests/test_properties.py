@@ -87,3 +87,20 @@ def test_results_do_not_depend_on_partitioning(spark, data_dir):
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", "8")
     assert a == b
+
+
+def test_mart_without_broadcast_equals_mart_with_broadcast(spark, data_dir, monkeypatch):
+    from salesmart.operators import joins
+
+    raw = read_raw_sheets(spark, f"{data_dir}/sf0.001")
+    broadcast = sorted(map(tuple, build_mart(raw).fact.collect()), key=repr)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        mart = build_mart(raw, keep_fact=False)
+        plan = mart.fact._jdf.queryExecution().executedPlan().toString()
+        shuffled = sorted(map(tuple, mart.fact.collect()), key=repr)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "_salt" in plan and "SortMergeJoin" in plan
+    assert shuffled == broadcast
