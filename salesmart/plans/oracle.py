@@ -555,3 +555,44 @@ LEFT JOIN abc a ON p.product_name = a.product_name"""
 
 ORACLE_SQL["client_dimension"] = CLIENT_DIMENSION_SQL
 ORACLE_SQL["product_dimension"] = PRODUCT_DIMENSION_SQL
+
+_NULLS = " UNION ALL ".join(
+    f"SELECT 1, 'sales_null_{c}', count(*) FILTER (WHERE {c} IS NULL) FROM deal_lines" for c in _SALE.split(", "))
+
+QUALITY_REPORT_SQL = f"""WITH {_FACT.strip()},
+m(step, metric, value) AS (
+    SELECT 1, 'sales_rows', count(*) FROM deal_lines
+    UNION ALL {_NULLS}
+    UNION ALL SELECT 1, 'sales_duplicate_rows', count(*) - (SELECT count(*) FROM dedup) FROM deal_lines
+    UNION ALL SELECT 1, 'buyer_rows', count(*) FROM buyers
+    UNION ALL SELECT 1, 'buyer_duplicate_keys', count(*) - count(DISTINCT client_id)
+                     - max(CASE WHEN client_id IS NULL THEN 1 ELSE 0 END) FROM buyers
+    UNION ALL SELECT 1, 'goods_rows', count(*) FROM goods
+    UNION ALL SELECT 1, 'goods_duplicate_keys', count(*) - count(DISTINCT product_id)
+                     - max(CASE WHEN product_id IS NULL THEN 1 ELSE 0 END) FROM goods
+    UNION ALL SELECT 2, 'buyers_kept', count(*) FROM clients
+    UNION ALL SELECT 2, 'goods_kept', count(*) FROM products
+    UNION ALL SELECT 2, 'sales_kept', count(*) FROM dedup
+    UNION ALL SELECT 2, 'sales_removed', (SELECT count(*) FROM deal_lines) - count(*) FROM dedup
+    UNION ALL SELECT 3, 'regions', count(DISTINCT region) + max(CASE WHEN region IS NULL THEN 1 ELSE 0 END) FROM clients
+    UNION ALL SELECT 3, 'categories', count(DISTINCT category) FROM products
+    UNION ALL SELECT 4, 'lines_without_client', count(*) FILTER (WHERE client_name IS NULL) FROM fact
+    UNION ALL SELECT 4, 'lines_without_product', count(*) FILTER (WHERE product_name IS NULL) FROM fact
+    UNION ALL SELECT 5, 'unparsed_dates', count(*) FILTER (WHERE order_date IS NULL) FROM fact
+    UNION ALL SELECT 6, 'revenues_imputed', count(*) FILTER (WHERE revenue IS NULL) FROM dedup
+    UNION ALL SELECT 6, 'null_cells_left', sum((order_id IS NULL)::INT + (order_date IS NULL)::INT + (client_id IS NULL)::INT
+        + (product_id IS NULL)::INT + (quantity IS NULL)::INT + (unit_price IS NULL)::INT + (discount IS NULL)::INT
+        + (revenue IS NULL)::INT + (cost IS NULL)::INT + (manager IS NULL)::INT + (client_name IS NULL)::INT
+        + (client_type IS NULL)::INT + (region IS NULL)::INT + (product_name IS NULL)::INT + (category IS NULL)::INT) FROM fact
+    UNION ALL SELECT 7, 'q1', (SELECT q1 FROM st)
+    UNION ALL SELECT 7, 'q3', (SELECT q3 FROM st)
+    UNION ALL SELECT 7, 'upper_fence', (SELECT q3 + 1.5 * (q3 - q1) FROM st)
+    UNION ALL SELECT 7, 'outliers', count(*) FILTER (WHERE is_outlier = 1) FROM fact
+    UNION ALL SELECT 7, 'outlier_pct', round_even(100.0 * count(*) FILTER (WHERE is_outlier = 1) / count(*), 2) FROM fact
+    UNION ALL SELECT 8, 'quantities_repaired', count(*) FILTER (WHERE quantity <= 0) FROM dedup
+    UNION ALL SELECT 9, 'revenue_' || abc_class, round_even(sum(revenue), 0) FROM fact WHERE abc_class IS NOT NULL GROUP BY abc_class
+    UNION ALL SELECT 9, 'clients_' || segment, count(*) FROM segments WHERE segment IS NOT NULL GROUP BY segment)
+SELECT CAST(step AS INTEGER), metric, CAST(value AS DOUBLE) FROM m
+"""
+
+ORACLE_SQL["cleaning_quality_report"] = QUALITY_REPORT_SQL
