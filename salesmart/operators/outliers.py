@@ -25,6 +25,7 @@ class RevenueStats:
     q3: float | None
     mean: float | None
     std: float | None
+    extras: dict | None = None
 
     @property
     def iqr(self) -> float | None:
@@ -35,22 +36,24 @@ class RevenueStats:
         return None if self.q1 is None else self.q3 + IQR_FACTOR * (self.q3 - self.q1)
 
 
-def revenue_stats(df: DataFrame, column: str = "revenue") -> RevenueStats:
+def revenue_stats(df: DataFrame, column: str = "revenue", extra: list[Column] = ()) -> RevenueStats:
     """Exact quartiles (linear interpolation), mean and sample standard deviation of ``column``.
 
     The mean divides the exact decimal sum by the count; the deviation uses
     Spark's merged (Welford) estimator, both map-side partial aggregates.
+    ``extra`` aggregates ride along in the same scan; their values land in ``extras``.
     """
     extra = [
         F.sum(F.col(column)).alias("s"),
         F.count(F.col(column)).alias("c"),
         F.stddev_samp(F.col(column).cast("double")).alias("sd"),
         F.count(F.lit(1)).alias("rows"),
+        *extra,
     ]
     res, row = exact_quantiles_many(df, {column: [0.25, 0.75]}, extra)
     n, (q1, q3) = res[column]
     mean = float(row["s"]) / row["c"] if row["c"] else None
-    return RevenueStats(n=n, rows=row["rows"], q1=q1, q3=q3, mean=mean, std=row["sd"])
+    return RevenueStats(n=n, rows=row["rows"], q1=q1, q3=q3, mean=mean, std=row["sd"], extras=row)
 
 
 def z_score(revenue: Column, stats: RevenueStats) -> Column:

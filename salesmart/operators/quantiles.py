@@ -105,27 +105,31 @@ def exact_quantiles_many(
                 lo = qs[2 * j] if ps[2 * j] > 0 else None
                 hi = qs[2 * j + 1] if ps[2 * j + 1] < 1 else None
                 problems.append((i, k, lo, hi))
-    stats = _solve(df, cols, v, problems)
+    sizes = {i: row[f"n_{i}"] for i in range(len(cols))}
+    stats = _solve(df, cols, v, problems, sizes)
     for i, c in enumerate(cols):
         if c not in out:
             out[c] = (row[f"n_{i}"], [_lerp(stats[(i, lo)], stats[(i, hi)], t) for lo, hi, t in ranks[i]])
     return out, extras
 
 
-def _solve(df: DataFrame, cols, v, problems) -> dict[tuple[int, int], float]:
+def _solve(df: DataFrame, cols, v, problems, sizes) -> dict[tuple[int, int], float]:
     result: dict[tuple[int, int], float] = {}
     for _ in range(_MAX_ROUNDS):
         if not problems:
             return result
         ranges = sorted({(i, lo, hi) for i, _, lo, hi in problems}, key=repr)
-        # One job: rows below and inside every range.
-        checks = []
-        for r, (i, lo, hi) in enumerate(ranges):
-            vv = v[cols[i]]
-            below = F.count_if(vv < F.lit(lo)) if lo is not None else F.lit(0).cast("long")
-            checks += [below.alias(f"b{r}"), F.count_if(_in_range(vv, lo, hi)).alias(f"m{r}")]
-        counts = df.agg(*checks).first()
-        info = {rng: (counts[f"b{r}"], counts[f"m{r}"]) for r, rng in enumerate(ranges)}
+        # Whole-column ranges are known; the others are counted in one job (rows below and inside).
+        info = {(i, lo, hi): (0, sizes[i]) for i, lo, hi in ranges if lo is None and hi is None}
+        bounded = [rng for rng in ranges if rng not in info]
+        if bounded:
+            checks = []
+            for r, (i, lo, hi) in enumerate(bounded):
+                vv = v[cols[i]]
+                below = F.count_if(vv < F.lit(lo)) if lo is not None else F.lit(0).cast("long")
+                checks += [below.alias(f"b{r}"), F.count_if(_in_range(vv, lo, hi)).alias(f"m{r}")]
+            counts = df.agg(*checks).first()
+            info.update({rng: (counts[f"b{r}"], counts[f"m{r}"]) for r, rng in enumerate(bounded)})
         readable, retry, crowded = [], [], []
         for i, k, lo, hi in problems:
             b, m = info[(i, lo, hi)]

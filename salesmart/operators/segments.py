@@ -67,15 +67,17 @@ def abc_classes(item_revenue: DataFrame, item: str = "product_name", revenue: st
 
 
 def rfm_metrics(lines: DataFrame, *, client: str = "client_id", date: str = "order_date",
-                order: str = "order_id", revenue: str = "revenue") -> DataFrame:
+                order: str = "order_id", revenue: str = "revenue", anchor=None) -> DataFrame:
     """Recency, frequency and monetary value per non-null client.
 
     recency: days from the client's last dated line to the last date of the
     whole table (lines without a client count for that anchor); frequency:
     lines with an order id (lines, not orders); monetary: revenue sum, 0 if none.
     Also returns ``lines`` (all of the client's lines), used to find hot keys.
+    ``anchor`` may pass the table's last date when the caller already has it.
     """
-    anchor = lines.agg(F.max(date)).first()[0]
+    if anchor is None:
+        anchor = lines.agg(F.max(date)).first()[0]
     per_client = lines.where(F.col(client).isNotNull()).groupBy(client).agg(
         F.max(date).alias("_last"),
         F.count(F.col(order)).alias("frequency"),

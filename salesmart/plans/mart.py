@@ -35,7 +35,7 @@ from salesmart.operators.dedupe import check_many_to_one, dedupe_rows
 from salesmart.operators.joins import hot_keys, join_dimension
 from salesmart.operators.outliers import RevenueStats, flag_outliers, revenue_stats
 from salesmart.operators.segments import RfmEdges, abc_classes, rfm_metrics, rfm_segments
-from salesmart.schemas import CLEAN_FACT_COLUMNS, SALE_COLUMNS, SUM_MONEY
+from salesmart.schemas import CLEAN_FACT_COLUMNS, CLEAN_FACT_SCHEMA, SALE_COLUMNS, SUM_MONEY
 from salesmart.session import materialize
 from salesmart.sources.tables import RawSheets
 
@@ -85,10 +85,10 @@ def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
     check_many_to_one(clients, "client_id", "buyers")
     check_many_to_one(products, "product_id", "goods")
 
-    stats = revenue_stats(lines, "revenue_filled")
+    stats = revenue_stats(lines, "revenue_filled", [F.max("sale_date").alias("last_date")])
     flagged = flag_outliers(lines, stats, "revenue_filled")
 
-    metrics = rfm_metrics(lines, date="sale_date", revenue="revenue_filled")
+    metrics = rfm_metrics(lines, date="sale_date", revenue="revenue_filled", anchor=stats.extras["last_date"])
     rfm, edges = rfm_segments(metrics)
     def hot_clients():
         return hot_keys(rfm, "client_id", "lines", stats.rows, partitions)
@@ -205,4 +205,6 @@ def read_published_fact(spark, root: str) -> DataFrame:
     snap = store.current(spark, root)
     if snap is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    return spark.read.parquet(f"{snap}/fact").select(*CLEAN_FACT_COLUMNS)
+    df = spark.read.parquet(f"{snap}/fact")
+    # ``month`` comes back from the folder names; cast every column to its declared type.
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_FACT_SCHEMA.fields])
