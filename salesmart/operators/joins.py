@@ -8,7 +8,7 @@ left join. Three cases keep the plan safe at scale:
   keys (found by an earlier aggregate, so their number is bounded) and of a
   null key are spread over ``salt_buckets`` salts, and only the matching
   dimension rows are replicated, so no single task receives a hot key;
-* a null fact key matches a null dimension key, as the reference semantics
+* a null fact key matches a null dimension key, as the cleaning rules
   require, without sending every null to one partition.
 """
 

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return, used to test them.
+"""Independent SQL statements (DuckDB dialect) of what several jobs return, used to test them.
 
 Each statement reads the raw tables registered as views under their names
 (deal_lines, buyers, goods, canon_terms, page_feed). The statements restate

@@ -1,4 +1,4 @@
-"""Jobs against their DuckDB reference SQL, on the smallest tables and on the odd copy."""
+"""Jobs against independent DuckDB statements of their results, on the smallest tables and on the odd copy."""
 
 import pytest
 
@@ -62,7 +62,7 @@ ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag
               "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison"]
 
 
-def test_every_reference_statement_has_a_job():
+def test_every_statement_has_a_job():
     assert set(ORACLE_SQL) == set(JOB_FOR)
 
 
