@@ -1,27 +1,31 @@
 import os
-import sys
 import tempfile
 import zipfile
 
 import pytest
 
-sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-build_session = __import__("salesmart.session", fromlist=["build_session"]).build_session
+from salesmart.session import build_session
 
+ROOT = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
-@pytest.fixture(scope="session")
-def spark():
-    session = build_session("local[*]", shuffle_partitions=8, app_name="salesmart-tests")
-    session.sparkContext.setLogLevel("ERROR")
-    # Python workers import the library from a zip of the package.
-    root = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+
+def _zip_library() -> str:
+    """A zip of the package for the Python workers (they do not share the test's sys.path)."""
     code = os.path.join(tempfile.mkdtemp(prefix="run-", dir="/tmp"), "salesmart.zip")
     with zipfile.ZipFile(code, "w") as z:
-        for folder, _, files in os.walk(os.path.join(root, "salesmart")):
+        for folder, _, files in os.walk(os.path.join(ROOT, "salesmart")):
             for name in files:
                 if name.endswith(".py"):
-                    z.write(os.path.join(folder, name), os.path.relpath(os.path.join(folder, name), root))
-    session.sparkContext.addPyFile(code)
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.relpath(full, ROOT))
+    return code
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session("local[*]", shuffle_partitions=8, app_name="salesmart-tests")
+    session.sparkContext.setLogLevel("ERROR")
+    session.sparkContext.addPyFile(_zip_library())
     if not (session.conf.get("spark.checkpoint.dir", None) or session.sparkContext.getCheckpointDir()):
         session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-", dir="/tmp"))
     yield session
