@@ -48,6 +48,11 @@ def _mart(spark: SparkSession, folder: str) -> Mart:
     return build_mart(read_raw_sheets(spark, folder))
 
 
+def _fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean fact for answers that never read the ABC class or the client segment."""
+    return build_mart(read_raw_sheets(spark, folder), labels=False).fact
+
+
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
     return typed_lines(read_raw_sheets(spark, folder))[1]
 
@@ -303,7 +308,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct regions and categories of the clean fact, with positions and counts."""
-    return quality.distinct_members(_mart(spark, folder).fact)
+    return quality.distinct_members(_fact(spark, folder))
 
 
 def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -379,7 +384,7 @@ def star_measures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin, quantity and lines per product and category, ranked by revenue."""
-    return product_breakdown(_mart(spark, folder).fact)
+    return product_breakdown(_fact(spark, folder))
 
 
 # ---- dashboard ------------------------------------------------------------------------
@@ -398,7 +403,7 @@ def period_presets_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Example state: last quarter by months, the first two regions, outliers excluded."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     state = preset_state(fact, "quarter", "months", regions=_first_members(fact, "region", 2), keep_outliers=False)
     return apply_filter(fact, state).select("order_id", "order_date", "client_id", "product_id",
                                             "region", "category", "revenue", "is_outlier")
@@ -410,13 +415,13 @@ def _comparison_state(fact: DataFrame) -> FilterState:
 
 def kpi_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Example state: last quarter by months, the first category, outliers excluded."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return kpi_comparison(fact, _comparison_state(fact))
 
 
 def kpi_delta_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI card arrow labels of the period comparison's deltas."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     k = kpi_comparison(fact, _comparison_state(fact))
     arr = F.array(*[F.struct(F.lit(n).alias("kpi"), F.col(f"{n}_delta_pct").alias("delta"))
                     for n in ("revenue", "transactions", "average_order")])
@@ -425,18 +430,18 @@ def kpi_delta_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """KPIs over the whole date range, all members, outliers kept."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return kpi_totals(apply_filter(fact, date_range_state(fact)))
 
 
 def opening_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, transactions and average order of the last six months against the six before."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return kpi_comparison(fact, preset_state(fact, "default", "months"))
 
 
 def _default_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, FilterState]:
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     state = preset_state(fact, "default", "months")
     return apply_filter(fact, state), state
 
@@ -500,7 +505,7 @@ def category_short_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's answer to the default state (six months, all members, monthly trend)."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return dashboard.dashboard_report(fact, preset_state(fact, "default", "months"))
 
 
@@ -521,13 +526,13 @@ def browser_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day moving average of daily revenue over the whole history (zero days count)."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return moving_average(trend_dense(fact, "day"), 7)
 
 
 def revenue_seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue split into trend, yearly seasonal pattern and remainder."""
-    fact = _mart(spark, folder).fact
+    fact = _fact(spark, folder)
     return seasonal_decomposition(trend_dense(fact, "month"))
 
 

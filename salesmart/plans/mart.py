@@ -69,12 +69,17 @@ def typed_lines(raw: RawSheets) -> tuple[DataFrame, DataFrame]:
     return deduped, lines
 
 
-def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
+def build_mart(raw: RawSheets, keep_fact: bool = True, labels: bool = True) -> Mart:
     """Run the cleaning method over ``raw`` and return the fact with its side tables.
 
     With ``keep_fact`` the finished fact is materialised once for the many
     queries that follow; a caller that writes the fact out (``write_mart``)
     passes False so the fact is computed only into its output.
+
+    ``labels=False`` skips the RFM and ABC tables (two aggregates, a global
+    ranking and two quantile searches) for answers that never read
+    ``client_segment`` or ``abc_class``; those columns are then null and
+    ``rfm``/``abc`` are None.
     """
     spark = raw.sales.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -101,19 +106,22 @@ def build_mart(raw: RawSheets, keep_fact: bool = True) -> Mart:
     def hot_products():
         return hot_keys(product_revenue, "product_id", "lines", stats.rows, partitions)
 
-    named = join_dimension(product_revenue.select("product_id", "revenue"), products.select("product_id", "product_name"),
-                           "product_id", check_unique=False)
-    item_revenue = named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
-        F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue")
-    )
-    abc = materialize(abc_classes(item_revenue), reliable=False)
-
-    client_side = clients.select("client_id", "client_name", "client_type", "region").join(
-        rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer"
-    )
-    product_side = products.select("product_id", "product_name", "category").join(
-        F.broadcast(abc.select("product_name", "abc_class")), "product_name", "left"
-    )
+    client_side = clients.select("client_id", "client_name", "client_type", "region")
+    product_side = products.select("product_id", "product_name", "category")
+    if labels:
+        named = join_dimension(product_revenue.select("product_id", "revenue"),
+                               products.select("product_id", "product_name"), "product_id", check_unique=False)
+        item_revenue = named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue")
+        )
+        abc = materialize(abc_classes(item_revenue), reliable=False)
+        client_side = client_side.join(
+            rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
+        product_side = product_side.join(F.broadcast(abc.select("product_name", "abc_class")), "product_name", "left")
+    else:
+        abc = None
+        client_side = client_side.withColumn("client_segment", F.lit(None).cast("string"))
+        product_side = product_side.withColumn("abc_class", F.lit(None).cast("string"))
 
     # Both sides are unique by construction (checked dimensions joined to per-key tables).
     joined = join_dimension(flagged, client_side, "client_id", hot=hot_clients, check_unique=False)
