@@ -8,10 +8,19 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "salesmart") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, ANSI on, AQE on, UI off."""
+def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app_name: str = "salesmart",
+                  driver_memory: str | None = None) -> SparkSession:
+    """A session with the settings the jobs assume: UTC, ANSI on, AQE on, UI off.
+
+    In local mode the driver JVM also runs the tasks, so ``driver_memory``
+    (for instance "16g") is the memory of the whole run; it only takes effect
+    when this call starts the JVM.
+    """
+    builder = SparkSession.builder
+    if driver_memory:
+        builder = builder.config("spark.driver.memory", driver_memory)
     return (
-        SparkSession.builder.master(master)
+        builder.master(master)
         .appName(app_name)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
         .config("spark.sql.session.timeZone", "UTC")
@@ -50,9 +59,10 @@ def materialize(df: DataFrame, *, reliable: bool = True) -> DataFrame:
     With a checkpoint folder configured (and ``reliable``) the rows are
     written there as a Parquet table and read back: the lineage is cut, so
     losing an executor never forces a rerun of earlier shuffles, and later
-    scans read only the columns they need. Otherwise the rows are persisted
-    to memory and disk (lazily, on first use); lost blocks are recomputed
-    from lineage.
+    scans read only the columns they need. This is used for the large tables
+    (typed sale lines, the fact). Small derived tables pass
+    ``reliable=False`` and are persisted to memory and disk (lazily, on first
+    use); lost blocks are recomputed from their short lineage.
     """
     spark = df.sparkSession
     root = checkpoint_root(spark) if reliable else None
