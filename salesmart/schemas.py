@@ -1,7 +1,6 @@
 """Declared schemas of the raw sheets, the clean fact and the derived tables."""
 
 from pyspark.sql.types import (
-    BooleanType,
     DateType,
     DecimalType,
     DoubleType,
@@ -158,7 +157,6 @@ REPORT_SCHEMA = StructType(
 )
 
 __all__ = [
-    "BooleanType",
     "BUYERS_SCHEMA",
     "CANON_SCHEMA",
     "CLEAN_FACT_COLUMNS",
