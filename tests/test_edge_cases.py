@@ -192,3 +192,10 @@ def test_unknown_and_null_keys_in_the_fact_join(spark, max_rows):
     got = {r["order_id"]: (r["client_name"], r["client_type"], r["region"]) for r in out.collect()}
     assert got == {"O1": ("Name", "Дилер", "R"), "O2": (None, labels.UNKNOWN, labels.UNKNOWN),
                    "O3": ("Nobody", labels.UNKNOWN, labels.UNKNOWN)}
+
+
+def test_fact_join_refuses_a_dimension_with_repeated_keys(spark):
+    fact = spark.createDataFrame([("O1", "C1")], "order_id string, client_id string")
+    dim = spark.createDataFrame([("C1", "a"), ("C1", "b")], "client_id string, client_name string")
+    with pytest.raises(DimensionKeyError):
+        join_dimension(fact, dim, "client_id")
