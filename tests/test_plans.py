@@ -32,3 +32,12 @@ def test_published_fact_prunes_months_and_pushes_dates(spark, mart, scratch):
     assert "PushedFilters: [IsNotNull(order_date), GreaterThanOrEqual(order_date" in text
     assert "ReadSchema: struct<order_id:string,order_date:date,revenue:decimal(18,2)>" in text
     assert rows.count() == mart.fact.where("order_date between date'2026-01-01' and date'2026-03-31'").count()
+
+
+@pytest.mark.parametrize("job", ["dashboard_report", "kpi_period_comparison", "region_category_matrix",
+                                 "star_measures_job", "cleaning_quality_report", "rfm_segments", "abc_classes"])
+def test_jobs_use_no_pairwise_joins(spark, data_dir, job):
+    from salesmart.plans import jobs
+
+    text = plan(getattr(jobs, job)(spark, f"{data_dir}/sf0.001"))
+    assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
