@@ -18,7 +18,7 @@ def let(value: Column, body: Callable[[Column], Column]) -> Column:
     A column used inside a higher-order function's lambda may be inlined there by the optimizer
     and computed again for every element; binding it to a lambda variable prevents that.
     """
-    return F.transform(F.array(value), body)[0]
+    return F.transform(F.array(value), lambda v: body(v))[0]
 
 
 def wrap(df: DataFrame, **columns: Column) -> DataFrame:
