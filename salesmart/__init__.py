@@ -8,7 +8,7 @@ lazy DataFrame transformations.
 Layout:
     functions/  Column -> Column expressions (text folding, date parsing, money, labels)
     operators/  DataFrame -> DataFrame building blocks (dedupe, joins, quantiles, ranking, ...)
-    sources/    declared-schema readers and writers (tables, CSV, JSON feed, workbooks, stores)
+    sources/    declared-schema readers and writers (tables, CSV, JSON feed, stores)
     plans/      composed jobs: the clean mart, dashboard reports, dimension upserts
     streaming/  Structured Streaming landing and monitoring jobs
 """

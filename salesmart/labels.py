@@ -26,8 +26,3 @@ DELTA_SUFFIX = "% к пред. периоду"
 
 # Cyrillic small letter o (U+043E); a typed digit zero in a label is read as this letter.
 CYRILLIC_O = "о"
-
-# Sheet names of the uploaded workbooks: sales, clients, products.
-SHEET_SALES = "Продажи"
-SHEET_CLIENTS = "Клиенты"
-SHEET_PRODUCTS = "Продукты"

@@ -15,6 +15,11 @@ PRESETS = ("month", "quarter", "default", "year")
 MODES = ("months", "days")
 
 
+def date_literal(d: dt.date) -> Column:
+    """A date literal; written out as text, because early years do not survive as Python dates."""
+    return F.lit(d.isoformat()).cast("date")
+
+
 @dataclass(frozen=True)
 class FilterState:
     """One dashboard query: inclusive date window, member selections, outlier switch, trend grain.
@@ -41,7 +46,7 @@ class FilterState:
         return cond
 
     def window(self, date: str = "order_date") -> Column:
-        return F.col(date).between(F.lit(self.start), F.lit(self.end))
+        return F.col(date).between(date_literal(self.start), date_literal(self.end))
 
     def predicate(self, date: str = "order_date") -> Column:
         """Rows inside the window and the selections; a null date never passes."""
@@ -60,9 +65,9 @@ def date_window(fact: DataFrame, start: dt.date, end: dt.date, date: str = "orde
     range is added, so a fact stored partitioned by month reads only those
     folders (Spark does not derive it from the date predicate).
     """
-    pred = F.col(date).between(F.lit(start), F.lit(end))
+    pred = F.col(date).between(date_literal(start), date_literal(end))
     if "month" in fact.columns:
-        pred = pred & F.col("month").between(F.lit(start.strftime("%Y-%m")), F.lit(end.strftime("%Y-%m")))
+        pred = pred & F.col("month").between(start.isoformat()[:7], end.isoformat()[:7])
     return pred
 
 

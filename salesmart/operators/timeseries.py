@@ -6,11 +6,17 @@ bounded by the calendar span rather than by the data volume.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import period_end, period_start
 from salesmart.schemas import SUM_MONEY
+from salesmart.session import materialize
+
+GRAINS = ("day", "week", "month")
 
 
 def _sums(rows: DataFrame, bucket) -> DataFrame:
@@ -21,6 +27,13 @@ def _sums(rows: DataFrame, bucket) -> DataFrame:
     )
 
 
+def by_grain(rows: DataFrame, trend: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """``trend`` for days, weeks and months in one table (grain, bucket, revenue), from one daily sum."""
+    days = materialize(trend_sparse(rows, "day").withColumnRenamed("bucket", "order_date"), reliable=False)
+    parts = [trend(days, grain).select(F.lit(grain).alias("grain"), "bucket", "revenue") for grain in GRAINS]
+    return reduce(DataFrame.unionByName, parts)
+
+
 def trend_sparse(rows: DataFrame, grain: str = "month") -> DataFrame:
     """Revenue per period labelled by the period's first day (weeks start Monday); empty periods omitted."""
     return _sums(rows, period_start(F.col("order_date"), grain))

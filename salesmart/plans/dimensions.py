@@ -3,11 +3,11 @@
 Rows are applied in ascending ``src_row`` batches. Within a batch the first
 row per key is taken; keys already stored are left alone (first row wins),
 new keys are inserted. Each batch writes a new data folder and then commits
-it with a marker named after the batch, so:
+it together with the last ``src_row`` it covers, so:
 
-* a rerun skips committed batches and changes nothing;
-* a run stopped anywhere resumes at the first uncommitted batch; a batch
-  folder written but never committed is ignored.
+* a run applies exactly the rows after the last committed one, whether the
+  sheet has grown, the run before was stopped, or nothing is new;
+* a batch folder written but never committed is ignored.
 """
 
 from __future__ import annotations
@@ -42,30 +42,32 @@ def upsert_dimension(
     """Merge ``rows`` into the dimension under ``root``; return the stored dimension.
 
     ``clean`` turns a batch of sheet rows into dimension rows (first row per
-    key, cleaned text). Batch b holds the rows whose ``src_row`` falls in the
-    b-th of ``batches`` equal ranges between the smallest and largest
-    ``src_row``. ``stop_after`` applies at most that many new batches (to
-    model an interrupted run).
+    key, cleaned text). The rows after the last committed ``src_row`` are
+    applied in ``batches`` ranges of equal width. Rows without a ``src_row``
+    are offered in every run; a stored key keeps its row. ``stop_after``
+    applies at most that many batches (to model an interrupted run).
     """
     spark = rows.sparkSession
-    bounds = rows.agg(F.min("src_row").alias("lo"), F.max("src_row").alias("hi")).first()
     schema = clean(rows.limit(0)).schema
-    if bounds["lo"] is None:
+    last = store.last_position(spark, root)
+    pending = rows if last is None else rows.where(F.col("src_row").isNull() | (F.col("src_row") > last))
+    found = pending.agg(F.min("src_row").alias("lo"), F.max("src_row").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    if not found["n"]:
         return stored_dimension(spark, root, schema)
-    span = max(1, math.ceil((bounds["hi"] - bounds["lo"] + 1) / batches))
-    batch_of = F.floor((F.col("src_row") - F.lit(bounds["lo"])) / F.lit(span)).cast("int")
-    done = store.committed_batches(spark, root)
-    applied = 0
-    for b in range(batches):
-        if b in done:
-            continue
-        if stop_after is not None and applied >= stop_after:
+    low = found["lo"] if found["lo"] is not None else (last or 0)
+    high = found["hi"] if found["hi"] is not None else low
+    span = max(1, math.ceil((high - low + 1) / batches))
+    first = max(store.committed_batches(spark, root), default=-1) + 1
+    for b in range(batches if stop_after is None else min(batches, stop_after)):
+        start, end = low + b * span, min(high, low + (b + 1) * span - 1)
+        if start > high:
             break
-        fresh = clean(rows.where(batch_of == b))
+        part = F.col("src_row").between(start, end)
+        batch = clean(pending.where(part | F.col("src_row").isNull() if b == 0 else part))
         existing = stored_dimension(spark, root, schema).select(key)
-        new = fresh.join(existing, fresh[key].eqNullSafe(existing[key]), "left_anti")
-        folder = f"{root.rstrip('/')}/data/batch-{b:06d}-{uuid.uuid4().hex[:8]}"
+        new = batch.join(existing, batch[key].eqNullSafe(existing[key]), "left_anti")
+        folder = f"{root.rstrip('/')}/data/batch-{first + b:06d}-{uuid.uuid4().hex[:8]}"
         new.write.parquet(folder)
-        store.commit_batch(spark, root, b, folder)
-        applied += 1
+        if not store.commit_batch(spark, root, first + b, folder, end):
+            raise RuntimeError(f"another run is merging into {root}")
     return stored_dimension(spark, root, schema)

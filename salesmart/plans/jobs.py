@@ -30,14 +30,13 @@ from salesmart.operators.measures import (
     revenue_by,
     star_measures,
 )
-from salesmart.operators.outliers import approx_fence, flag_outliers, revenue_stats
+from salesmart.operators.outliers import approx_fence
 from salesmart.operators.segments import approx_rfm_edges, frequency_ranks, rfm_metrics as client_metrics
-from salesmart.operators.timeseries import moving_average, seasonal_decomposition, trend_dense, trend_sparse
+from salesmart.operators.timeseries import by_grain, moving_average, seasonal_decomposition, trend_dense, trend_sparse
 from salesmart.operators.vocab import canonicalize
 from salesmart.plans import dashboard
 from salesmart.plans.dimensions import upsert_dimension
-from salesmart.plans.mart import Mart, build_mart, read_published_fact, typed_lines, write_mart
-from salesmart.plans.quality_report import quality_report
+from salesmart.plans.mart import Mart, read_published_fact, typed_lines, write_mart
 from salesmart.schemas import SALE_COLUMNS
 from salesmart.session import materialize, scratch_path
 from salesmart.sources import csv as csv_io
@@ -45,21 +44,20 @@ from salesmart.sources.feed import parse_feed
 from salesmart.sources.tables import read_buyers, read_canon, read_feed, read_goods, read_raw_sheets, read_sales
 
 def _mart(spark: SparkSession, folder: str) -> Mart:
-    return build_mart(read_raw_sheets(spark, folder))
+    return Mart(read_raw_sheets(spark, folder))
 
 
 def _fact(spark: SparkSession, folder: str) -> DataFrame:
     """The clean fact for answers that never read the ABC class or the client segment."""
-    return build_mart(read_raw_sheets(spark, folder), labels=False).fact
+    return _mart(spark, folder).joined_fact(labels=False)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
-    return typed_lines(read_raw_sheets(spark, folder))[1]
+    return typed_lines(read_raw_sheets(spark, folder))
 
 
 def _flagged(spark: SparkSession, folder: str) -> DataFrame:
-    lines = _lines(spark, folder)
-    return flag_outliers(lines, revenue_stats(lines, "revenue_filled"), "revenue_filled")
+    return _mart(spark, folder).lines
 
 
 # ---- deduplication and dimensions -------------------------------------------------------
@@ -292,18 +290,18 @@ def repair_counts(spark: SparkSession, folder: str) -> DataFrame:
 def clean_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the mart from the raw sheets, publish it, and return the published fact."""
     root = scratch_path(spark, "mart")
-    write_mart(build_mart(read_raw_sheets(spark, folder), keep_fact=False), root)
+    write_mart(_mart(spark, folder), root)
     return read_published_fact(spark, root)
 
 
 def cleaning_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """The (step, metric, value) quality report of a cleaning run."""
-    return quality_report(_mart(spark, folder))
+    """The (step, metric, value) quality report of a cleaning run, as written next to its clean fact."""
+    return spark.read.parquet(write_mart(_mart(spark, folder), scratch_path(spark, "mart")).quality_report)
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
-    """Every day from the first to the last sale date with calendar attributes."""
-    return calendar_days(_lines(spark, folder).select(F.col("sale_date").alias("order_date")), "order_date")
+    """Every day from the first to the last sale date with calendar attributes, as a written table."""
+    return materialize(calendar_days(_lines(spark, folder).select(F.col("sale_date").alias("order_date")), "order_date"))
 
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -363,16 +361,17 @@ def approx_distinct_orders(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_csv_export(spark: SparkSession, folder: str) -> DataFrame:
-    """Export the clean fact as CSV with a BOM and read the folder back with the declared schema."""
-    path = scratch_path(spark, "fact-csv")
-    csv_io.export_fact(_mart(spark, folder).fact, path)
+    """Export the clean fact and the date dimension as CSV with a BOM; the fact as read back."""
+    path, mart = scratch_path(spark, "fact-csv"), _mart(spark, folder)
+    csv_io.export_fact(mart.fact, path)
+    csv_io.export_dates(mart.date_dimension, scratch_path(spark, "dates-csv"))
     return csv_io.read_csv_with_bom(spark, path)
 
 
 def clean_fact_csv_load(spark: SparkSession, folder: str) -> DataFrame:
     """Load an exported clean-fact CSV folder for the dashboard, ordered by date."""
     path = scratch_path(spark, "fact-csv")
-    csv_io.export_fact(_mart(spark, folder).fact, path)
+    csv_io.export_fact(_mart(spark, folder).joined_fact(), path)
     return csv_io.load_fact(spark, path)
 
 
@@ -453,15 +452,15 @@ def outlier_points(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def trend_dense_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly revenue (labelled by Sunday) over the default window, empty weeks zero."""
+    """Revenue per day, week (by Sunday) and month (by last day) of the default window, empty periods zero."""
     rows, _ = _default_rows(spark, folder)
-    return trend_dense(rows, "week")
+    return by_grain(rows, trend_dense)
 
 
 def trend_sparse_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Weekly revenue (labelled by Monday) over the default window, empty weeks omitted."""
+    """Revenue per day, week (by Monday) and month (by first day) of the default window, empty periods omitted."""
     rows, _ = _default_rows(spark, folder)
-    return trend_sparse(rows, "week")
+    return by_grain(rows, trend_sparse)
 
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
@@ -498,7 +497,7 @@ def category_short_labels(spark: SparkSession, folder: str) -> DataFrame:
         .select(F.col("display").alias("category"), F.col("short_label").alias("_short")).distinct()
     shorts = shorts.unionByName(spark.range(1).select(F.lit(labels.UNKNOWN).alias("category"),
                                                       F.lit(labels.UNKNOWN_SHORT).alias("_short")))
-    joined = by.join(F.broadcast(shorts), "category", "left")
+    joined = by.join(shorts, "category", "left")
     return joined.select("category", F.coalesce(F.col("_short"), F.col("category")).alias("short_label"),
                          "revenue", "position")
 
@@ -605,7 +604,7 @@ def product_dimension(spark: SparkSession, folder: str) -> DataFrame:
     """The star schema's product dimension: first row per product id, cleaned, with its ABC class."""
     mart = _mart(spark, folder)
     return mart.products.select("product_id", "product_name", "category", "base_price", "base_cost").join(
-        F.broadcast(mart.abc.select("product_name", "abc_class")), "product_name", "left").select(
+        mart.abc.select("product_name", "abc_class"), "product_name", "left").select(
         "product_id", "product_name", "category", "base_price", "base_cost", "abc_class")
 
 

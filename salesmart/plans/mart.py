@@ -19,17 +19,24 @@ Plan shape at scale:
   client join and one product join; the client join is salted on hot keys
   found from the per-client line counts, the product join is broadcast
   behind a row-count check.
+
+Every table of a run is built on first use, so an answer pays only for what it
+reads: segments need no fact, and the plain fact needs neither segments nor
+ABC classes.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import calendar_columns
 from salesmart.functions.money import margin, margin_pct
+from salesmart.operators.calendar import date_dimension
 from salesmart.operators.cleaning import clean_clients, clean_products, fill_unknown, prepare_lines
 from salesmart.operators.dedupe import check_many_to_one, dedupe_rows
 from salesmart.operators.joins import hot_keys, join_dimension
@@ -40,133 +47,107 @@ from salesmart.session import materialize
 from salesmart.sources.tables import RawSheets
 
 
-@dataclass
 class Mart:
-    """Everything one cleaning run produces; all tables are DataFrames."""
-
-    raw: RawSheets
-    deduped: DataFrame
-    lines: DataFrame
-    clients: DataFrame
-    products: DataFrame
-    stats: RevenueStats
-    rfm: DataFrame
-    rfm_edges: RfmEdges
-    abc: DataFrame
-    fact: DataFrame
+    """The tables of one cleaning run over ``raw``, each built when it is first read."""
+
+    def __init__(self, raw: RawSheets):
+        self.raw = raw
+
+    @cached_property
+    def deduped(self) -> DataFrame:
+        """Raw sale lines without exact repeats."""
+        return dedupe_rows(self.raw.sales, SALE_COLUMNS)
+
+    @cached_property
+    def typed(self) -> DataFrame:
+        """Typed sale lines, stored once for the statistics and tables that read them."""
+        return materialize(prepare_lines(self.deduped))
+
+    @cached_property
+    def clients(self) -> DataFrame:
+        clients = materialize(clean_clients(self.raw.buyers, self.raw.canon), reliable=False)
+        check_many_to_one(clients, "client_id", "buyers")
+        return clients
+
+    @cached_property
+    def products(self) -> DataFrame:
+        products = materialize(clean_products(self.raw.goods, self.raw.canon), reliable=False)
+        check_many_to_one(products, "product_id", "goods")
+        return products
+
+    @cached_property
+    def stats(self) -> RevenueStats:
+        """Revenue fence, mean and deviation, and the last sale date."""
+        return revenue_stats(self.typed, "revenue_filled", [F.max("sale_date").alias("last_date")])
+
+    @cached_property
+    def lines(self) -> DataFrame:
+        """Typed lines with outlier flags."""
+        return flag_outliers(self.typed, self.stats, "revenue_filled")
+
+    @cached_property
+    def _segments(self) -> tuple[DataFrame, RfmEdges]:
+        return rfm_segments(rfm_metrics(self.typed, date="sale_date", revenue="revenue_filled"))
 
     @property
-    def date_dimension(self) -> DataFrame:
-        from salesmart.operators.calendar import date_dimension
-
-        return date_dimension(self.fact, "order_date")
-
-
-def typed_lines(raw: RawSheets) -> tuple[DataFrame, DataFrame]:
-    """(deduplicated raw lines, materialised typed lines)."""
-    deduped = dedupe_rows(raw.sales, SALE_COLUMNS)
-    lines = materialize(prepare_lines(deduped))
-    return deduped, lines
+    def rfm(self) -> DataFrame:
+        """Clients with metrics, scores and segments."""
+        return self._segments[0]
 
+    @property
+    def rfm_edges(self) -> RfmEdges:
+        return self._segments[1]
+
+    @cached_property
+    def abc(self) -> DataFrame:
+        """Products, by name, with their ABC class."""
+        revenue = self.typed.groupBy("product_id").agg(F.sum("revenue_filled").alias("revenue"))
+        named = join_dimension(revenue, self.products.select("product_id", "product_name"), "product_id", check_unique=False)
+        return materialize(abc_classes(named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
+            F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"))), reliable=False)
+
+    def _hot(self, key: str) -> Callable[[], list]:
+        """Keys that hold too many lines for one task, counted only when a join asks for them."""
+        def find() -> list:
+            counts = self.typed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
+            partitions = int(self.typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+            return hot_keys(counts, key, "lines", self.stats.rows, partitions)
+
+        return find
+
+    def joined_fact(self, labels: bool = True) -> DataFrame:
+        """The 26-column clean fact, not stored; without ``labels`` segments and ABC classes are null."""
+        clients = self.clients.select("client_id", "client_name", "client_type", "region")
+        products = self.products.select("product_id", "product_name", "category")
+        if labels:
+            clients = clients.join(self.rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
+            products = products.join(self.abc.select("product_name", "abc_class"), "product_name", "left")
+        else:
+            clients = clients.withColumn("client_segment", F.lit(None).cast("string"))
+            products = products.withColumn("abc_class", F.lit(None).cast("string"))
+        # Both sides are unique by construction (checked dimensions joined to per-key tables).
+        joined = join_dimension(self.lines, clients, "client_id", hot=self._hot("client_id"), check_unique=False)
+        filled = fill_unknown(join_dimension(joined, products, "product_id", hot=self._hot("product_id"), check_unique=False))
+        renamed = {
+            "order_date": F.col("sale_date"), "quantity": F.col("quantity_fixed"), "revenue": F.col("revenue_filled"),
+            "margin": margin(F.col("revenue_filled"), F.col("cost")),
+            "margin_pct": margin_pct(F.col("revenue_filled"), F.col("cost")), **calendar_columns(F.col("sale_date")),
+        }
+        return filled.select(*[renamed.get(c, F.col(c)).alias(c) for c in CLEAN_FACT_COLUMNS])
+
+    @cached_property
+    def fact(self) -> DataFrame:
+        """The clean fact, stored once for its many readers."""
+        return materialize(self.joined_fact())
 
-def build_mart(raw: RawSheets, keep_fact: bool = True, labels: bool = True) -> Mart:
-    """Run the cleaning method over ``raw`` and return the fact with its side tables.
+    @property
+    def date_dimension(self) -> DataFrame:
+        return date_dimension(self.fact, "order_date")
 
-    With ``keep_fact`` the finished fact is materialised once for the many
-    queries that follow; a caller that writes the fact out (``write_mart``)
-    passes False so the fact is computed only into its output.
 
-    ``labels=False`` skips the RFM and ABC tables (two aggregates, a global
-    ranking and two quantile searches) for answers that never read
-    ``client_segment`` or ``abc_class``; those columns are then null and
-    ``rfm``/``abc`` are None.
-    """
-    spark = raw.sales.sparkSession
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    deduped, lines = typed_lines(raw)
-    clients = materialize(clean_clients(raw.buyers, raw.canon), reliable=False)
-    products = materialize(clean_products(raw.goods, raw.canon), reliable=False)
-    # The joins below must be many-to-one; fail loudly if a dimension repeats a key.
-    check_many_to_one(clients, "client_id", "buyers")
-    check_many_to_one(products, "product_id", "goods")
-
-    stats = revenue_stats(lines, "revenue_filled", [F.max("sale_date").alias("last_date")])
-    flagged = flag_outliers(lines, stats, "revenue_filled")
-
-    metrics = rfm_metrics(lines, date="sale_date", revenue="revenue_filled", anchor=stats.extras["last_date"])
-    rfm, edges = rfm_segments(metrics)
-    def hot_clients():
-        return hot_keys(rfm, "client_id", "lines", stats.rows, partitions)
-
-    product_revenue = materialize(
-        lines.groupBy("product_id").agg(F.sum("revenue_filled").alias("revenue"), F.count(F.lit(1)).alias("lines")),
-        reliable=False,
-    )
-
-    def hot_products():
-        return hot_keys(product_revenue, "product_id", "lines", stats.rows, partitions)
-
-    client_side = clients.select("client_id", "client_name", "client_type", "region")
-    product_side = products.select("product_id", "product_name", "category")
-    if labels:
-        named = join_dimension(product_revenue.select("product_id", "revenue"),
-                               products.select("product_id", "product_name"), "product_id", check_unique=False)
-        item_revenue = named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
-            F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue")
-        )
-        abc = materialize(abc_classes(item_revenue), reliable=False)
-        client_side = client_side.join(
-            rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
-        product_side = product_side.join(F.broadcast(abc.select("product_name", "abc_class")), "product_name", "left")
-    else:
-        abc = None
-        client_side = client_side.withColumn("client_segment", F.lit(None).cast("string"))
-        product_side = product_side.withColumn("abc_class", F.lit(None).cast("string"))
-
-    # Both sides are unique by construction (checked dimensions joined to per-key tables).
-    joined = join_dimension(flagged, client_side, "client_id", hot=hot_clients, check_unique=False)
-    joined = join_dimension(joined, product_side, "product_id", hot=hot_products, check_unique=False)
-    filled = fill_unknown(joined)
-    cal = calendar_columns(F.col("sale_date"))
-    fact = filled.select(
-        "order_id",
-        F.col("sale_date").alias("order_date"),
-        "client_id",
-        "product_id",
-        F.col("quantity_fixed").alias("quantity"),
-        "unit_price",
-        "discount",
-        F.col("revenue_filled").alias("revenue"),
-        "cost",
-        "manager",
-        "client_name",
-        "client_type",
-        "region",
-        "product_name",
-        "category",
-        "z_score",
-        "is_outlier",
-        margin(F.col("revenue_filled"), F.col("cost")).alias("margin"),
-        margin_pct(F.col("revenue_filled"), F.col("cost")).alias("margin_pct"),
-        *[c.alias(name) for name, c in cal.items()],
-        "abc_class",
-        "client_segment",
-    ).select(*CLEAN_FACT_COLUMNS)
-    if keep_fact:
-        # The fact feeds many consumers (reports, presets, exports); compute it once.
-        fact = materialize(fact)
-    return Mart(
-        raw=raw,
-        deduped=deduped,
-        lines=flagged,
-        clients=clients,
-        products=products,
-        stats=stats,
-        rfm=rfm,
-        rfm_edges=edges,
-        abc=abc,
-        fact=fact,
-    )
+def typed_lines(raw: RawSheets) -> DataFrame:
+    """Deduplicated, typed sale lines for a single pass (not stored)."""
+    return prepare_lines(dedupe_rows(raw.sales, SALE_COLUMNS))
 
 
 @dataclass(frozen=True)
@@ -189,17 +170,18 @@ def write_mart(mart: Mart, root: str) -> MartOutput:
     from salesmart.plans.quality_report import quality_report
     from salesmart.sources import store
 
-    spark = mart.fact.sparkSession
+    spark = mart.raw.sales.sparkSession
     snap = store.new_snapshot(root)
     out = MartOutput(snap, f"{snap}/fact", f"{snap}/date_dimension", f"{snap}/quality_report")
-    # Range partitioning on the date gives balanced tasks that each hold a short run of days
-    # (so few files per month even for the busiest months), sorted inside each file so a
-    # date window prunes whole month folders and row groups.
+    # Each month is dealt over several tasks by order, so neither a busy day nor the undated lines
+    # meet in one; files are sorted by date, so a date window prunes folders and row groups.
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    (mart.fact.repartitionByRange(parts, "order_date").sortWithinPartitions("order_date")
+    share = F.pmod(F.xxhash64("order_id", "product_id", "client_id"), F.lit(max(4, parts // 8)))
+    (mart.joined_fact().repartition(parts, "month", share).sortWithinPartitions("month", "order_date")
      .write.partitionBy("month").parquet(out.fact))
     # The side tables read the written fact, so the joins run only once.
-    written = replace(mart, fact=spark.read.parquet(out.fact).select(*CLEAN_FACT_COLUMNS))
+    written = Mart(mart.raw)
+    written.__dict__.update(mart.__dict__, fact=spark.read.parquet(out.fact).select(*CLEAN_FACT_COLUMNS))
     written.date_dimension.coalesce(1).write.parquet(out.date_dimension)
     quality_report(written).coalesce(1).write.parquet(out.quality_report)
     store.publish(spark, root, snap)

@@ -21,8 +21,11 @@ _NUMERIC_TYPES = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL.*)$"
 
 
 def _typed(df: DataFrame) -> DataFrame:
-    v = F.expr("try_parse_json(record)")
-    return df.withColumn("_v", v).withColumn("_kind", F.expr("schema_of_variant(_v)"))
+    # Inside brackets, a text that goes on after its object is no array of one element.
+    whole = df.withColumn("_a", F.expr("try_parse_json('[' || record || ']')"))
+    single = F.expr("variant_get(_a, '$[1]') is null and schema_of_variant(_a) is not null")
+    return whole.withColumn("_v", F.when(single, F.expr("variant_get(_a, '$[0]')"))).withColumn(
+        "_kind", F.expr("schema_of_variant(_v)"))
 
 
 def _kind(field: str) -> Column:
@@ -43,6 +46,8 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     quarantine: feed_file, line_no and the raw record of every empty,
     truncated or non-object line.
     """
+    # An object may repeat a field name; its last value counts.
+    feed.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     t = _typed(feed)
     is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     quarantine = t.where(~is_object).select("feed_file", "line_no", "record")
@@ -63,10 +68,9 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         qty_text.try_cast("int"),
     )
     rev_text = strip_ws(text["revenue"])
-    revenue_exact = F.when(
-        is_number["revenue"] | (is_string["revenue"] & rev_text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$")),
-        rev_text.try_cast("decimal(38,10)"),
-    )
+    # The variant keeps every digit of a number; its text form does not.
+    revenue_exact = F.when(is_number["revenue"], F.expr("try_variant_get(_v, '$.revenue', 'decimal(38,20)')")).when(
+        is_string["revenue"] & rev_text.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)$"), rev_text.try_cast("decimal(38,20)"))
     flag_num = F.when(is_number["is_outlier"], text["is_outlier"].try_cast("double"))
     is_outlier = (
         F.when(kinds["is_outlier"] == "BOOLEAN", F.when(text["is_outlier"] == "true", 1).otherwise(0))

@@ -6,15 +6,22 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from salesmart.schemas import BUYERS_SCHEMA, CANON_SCHEMA, FEED_SCHEMA, GOODS_SCHEMA, SALES_SCHEMA
 
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
-    """Read a Parquet table and cast it to ``schema`` (column order and types)."""
-    df = spark.read.parquet(path)
-    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+    """Read a Parquet table with its declared schema.
+
+    Numbers and dates that are stored as text are converted; text that is no value becomes null.
+    """
+    stored = {f.name: f.dataType for f in spark.read.parquet(path).schema}
+    text = {f.name for f in schema.fields if isinstance(stored.get(f.name), StringType) and f.dataType != StringType()}
+    read = StructType([StructField(f.name, StringType() if f.name in text else f.dataType) for f in schema.fields])
+    df = spark.read.schema(read).parquet(path)
+    return df.select([F.col(f.name).try_cast(f.dataType).alias(f.name) if f.name in text else F.col(f.name)
+                      for f in schema.fields])
 
 
 @dataclass(frozen=True)

@@ -6,13 +6,15 @@ already landed (null-safe equality on all ten business columns, so late
 rows are never dropped for lateness, only for being repeats) and writes the
 rest into a folder named after the batch, partitioned by sale month (copies
 share their date text, so a batch only needs to be checked against the
-landed months it touches). The folder is written under a
-temporary name and renamed into place, so a restart that replays a batch
-finds it landed and skips it: nothing is lost or doubled.
+landed months it touches). The folder is named after the stream and the
+batch, written under a temporary name and renamed into place, so a restart
+that replays a batch finds it landed and skips it, while a new stream on the
+same table lands what is new to it: nothing is lost or doubled.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +26,21 @@ from salesmart.schemas import SALE_COLUMNS, SALES_SCHEMA
 from salesmart.sources import store
 
 
+# Files count as new however old they are; Spark would otherwise ignore those a week behind the newest.
+MAX_FILE_AGE = "36500d"
+
+
+def stream_id(spark: SparkSession, checkpoint: str) -> str:
+    """The identity that Spark stored in a running stream's checkpoint; a restart keeps it."""
+    return json.loads(store.read_text(spark, f"{checkpoint.rstrip('/')}/metadata"))["id"]
+
+
+def read_uploads(spark: SparkSession, source: str, files_per_batch: int | None = None) -> DataFrame:
+    """The folder ``source`` as a stream of sale lines."""
+    reader = spark.readStream.schema(SALES_SCHEMA).option("maxFileAge", MAX_FILE_AGE).option("recursiveFileLookup", "true")
+    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(source)
+
+
 def landed_path(root: str) -> str:
     return f"{root.rstrip('/')}/data"
 
@@ -54,13 +71,13 @@ def first_copies(rows: DataFrame) -> DataFrame:
         *SALE_COLUMNS, "_first.src_file", "_first.src_row", "_first.loaded_at")
 
 
-def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
-    """Append the new business rows of one micro-batch (idempotent per batch id)."""
+def land_batch(batch: DataFrame, batch_id: int, root: str, stream: str = "batch") -> None:
+    """Append the new business rows of one micro-batch (once for each stream and batch id)."""
     spark = batch.sparkSession
-    target = f"{landed_path(root)}/batch={batch_id:012d}"
+    target = f"{landed_path(root)}/batch={stream}-{batch_id:012d}"
     if store.exists(spark, target):
         return
-    candidates = first_copies(batch).withColumn("land_month", land_month(F.col("order_date")))
+    candidates = first_copies(batch).withColumn("land_month", land_month(F.col("order_date"))).persist()
     # The months of one batch form a short list (bounded by the calendar).
     months = [r[0] for r in candidates.select("land_month").distinct().collect()]
     landed = read_landed(spark, root, months).select(*SALE_COLUMNS)
@@ -71,7 +88,9 @@ def land_batch(batch: DataFrame, batch_id: int, root: str) -> None:
     new = candidates.join(landed, cond, "left_anti").select(*[f.name for f in SALES_SCHEMA.fields], "land_month")
     staging = f"{root.rstrip('/')}/_staging/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
     new.write.partitionBy("land_month").parquet(staging)
-    fs_rename(spark, staging, target)
+    candidates.unpersist()
+    if not fs_rename(spark, staging, target):
+        raise OSError(f"could not move {staging} to {target}")
 
 
 def fs_rename(spark: SparkSession, src: str, dst: str) -> bool:
@@ -84,13 +103,15 @@ def fs_rename(spark: SparkSession, src: str, dst: str) -> bool:
 
 
 def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
-                  files_per_batch: int = 1) -> StreamingQuery:
+                  files_per_batch: int | None = None) -> StreamingQuery:
     """Stream ``source`` (a folder receiving upload files) into the landing table under ``root``.
 
     Runs until the files present at start are processed (``availableNow``);
     call again with the same ``checkpoint`` to continue after new arrivals
     or a stop.
     """
-    stream = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    return (stream.writeStream.foreachBatch(lambda df, bid: land_batch(df, bid, root))
+    def land(batch: DataFrame, batch_id: int) -> None:
+        land_batch(batch, batch_id, root, stream_id(spark, checkpoint))
+
+    return (read_uploads(spark, source, files_per_batch).writeStream.foreachBatch(land)
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())

@@ -10,8 +10,8 @@ from pyspark.sql.types import DateType, IntegerType, LongType, StructField, Stru
 from salesmart.functions.dates import parse_order_date, utc_date
 from salesmart.functions.money import imputed_revenue
 from salesmart.operators.quality import LATE_AFTER_DAYS
-from salesmart.schemas import SALES_SCHEMA, SUM_MONEY
-from salesmart.streaming.landing import landed_path
+from salesmart.schemas import SUM_MONEY
+from salesmart.streaming.landing import landed_path, read_uploads, stream_id
 from salesmart.streaming.results import merge_updates, read_results
 
 DAILY_SCHEMA = StructType([StructField("order_date", DateType()), StructField("lines", LongType()),
@@ -34,10 +34,8 @@ def start_daily_revenue(spark: SparkSession, landing_root: str, results: str, ch
     No watermark: a date is never closed, and the state holds one row per
     calendar date. Changed dates are merged into the result table each batch.
     """
-    landed = spark.readStream.schema(SALES_SCHEMA).option("recursiveFileLookup", "true") \
-        .parquet(landed_path(landing_root))
-    return (daily_revenue(landed).writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: merge_updates(df, bid, results, ["order_date"]))
+    return (daily_revenue(read_uploads(spark, landed_path(landing_root))).writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: merge_updates(df, bid, results, ["order_date"], stream_id(spark, checkpoint)))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 
@@ -55,23 +53,14 @@ def late_rows(rows: DataFrame) -> DataFrame:
 
 
 def start_late_rows(spark: SparkSession, source: str, results: str, checkpoint: str,
-                    files_per_batch: int = 1) -> StreamingQuery:
+                    files_per_batch: int | None = None) -> StreamingQuery:
     """Lateness per load day over every arriving row (repeats included).
 
-    Rows arrive in load order, so a one-day watermark on ``loaded_at`` lets
-    Spark drop the state of finished load days; their final values are
-    already in the result table.
+    Uploads may arrive in any order, so no load day is ever closed; the state
+    holds one row per day.
     """
-    stream = spark.readStream.schema(SALES_SCHEMA).option("maxFilesPerTrigger", files_per_batch).parquet(source)
-    d = parse_order_date(F.col("order_date"))
-    lag = F.datediff(utc_date(F.col("loaded_at")), d)
-    agg = (stream.withWatermark("loaded_at", "1 day")
-           .groupBy(F.window("loaded_at", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("lines"), F.count_if(lag > LATE_AFTER_DAYS).alias("late_lines"),
-                F.count_if(d.isNull()).alias("unparsed"), F.max(lag).cast("int").alias("max_lag_days"))
-           .select(utc_date(F.col("w.start")).alias("load_date"), "lines", "late_lines", "unparsed", "max_lag_days"))
-    return (agg.writeStream.outputMode("update")
-            .foreachBatch(lambda df, bid: merge_updates(df, bid, results, ["load_date"]))
+    return (late_rows(read_uploads(spark, source, files_per_batch)).writeStream.outputMode("update")
+            .foreachBatch(lambda df, bid: merge_updates(df, bid, results, ["load_date"], stream_id(spark, checkpoint)))
             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
 
 

@@ -12,12 +12,12 @@ from salesmart.functions.display import delta_label, grouped_integer, money_labe
 from salesmart.functions.money import delta_pct, line_amount, margin, margin_pct
 from salesmart.operators.cleaning import fill_unknown, prepare_lines
 from salesmart.operators.dedupe import DimensionKeyError, check_many_to_one, dedupe_rows, first_rows
-from salesmart.operators.filters import FilterState, period_presets
+from salesmart.operators.filters import FilterState, apply_filter, date_range_state, period_presets
 from salesmart.operators.joins import join_dimension
 from salesmart.operators.measures import kpi_comparison, kpi_totals
 from salesmart.operators.outliers import flag_outliers, revenue_stats
 from salesmart.operators.segments import _bin, abc_classes, rfm_metrics
-from salesmart.operators.timeseries import trend_dense, trend_sparse
+from salesmart.operators.timeseries import by_grain, moving_average, trend_dense, trend_sparse
 from salesmart.operators.vocab import canonicalize
 from salesmart.schemas import SALE_COLUMNS, SALES_SCHEMA
 
@@ -199,3 +199,33 @@ def test_fact_join_refuses_a_dimension_with_repeated_keys(spark):
     dim = spark.createDataFrame([("C1", "a"), ("C1", "b")], "client_id string, client_name string")
     with pytest.raises(DimensionKeyError):
         join_dimension(fact, dim, "client_id")
+
+
+def test_trends_hold_days_weeks_and_months(spark):
+    rows = spark.createDataFrame([(D(2025, 3, 31), Decimal("5.00")), (D(2025, 4, 2), Decimal("7.00")), (D(2025, 4, 2), None)],
+                                 "order_date date, revenue decimal(18,2)")
+
+    def buckets(trend):
+        return {(r["grain"], r["bucket"], int(r["revenue"])) for r in by_grain(rows, trend).collect()}
+
+    # 31 March 2025 is a Monday.
+    assert buckets(trend_dense) == {
+        ("day", D(2025, 3, 31), 5), ("day", D(2025, 4, 1), 0), ("day", D(2025, 4, 2), 7), ("week", D(2025, 4, 6), 12),
+        ("month", D(2025, 3, 31), 5), ("month", D(2025, 4, 30), 7)}
+    assert buckets(trend_sparse) == {
+        ("day", D(2025, 3, 31), 5), ("day", D(2025, 4, 2), 7), ("week", D(2025, 3, 31), 12),
+        ("month", D(2025, 3, 1), 5), ("month", D(2025, 4, 1), 7)}
+
+
+def test_moving_average_and_decomposition_of_a_steady_year(spark):
+    start = D(2023, 1, 1)
+    days = spark.createDataFrame([(start + dt.timedelta(days=i), Decimal(i)) for i in range(10)], "bucket date, revenue decimal(38,2)")
+    averages = [r[-1] for r in moving_average(days, 7).orderBy("bucket").collect()]
+    assert float(averages[-1]) == pytest.approx(sum(range(3, 10)) / 7)
+
+
+def test_whole_date_range_may_begin_in_an_early_year(spark):
+    rows = spark.createDataFrame([("a", "0025-03-01", 5), ("b", "2025-03-01", 7)], "order_id string, d string, r int").selectExpr(
+        "order_id", "cast(d as date) order_date", "cast(r as decimal(18,2)) revenue", "date_format(cast(d as date), 'yyyy-MM') month",
+        "0 is_outlier")
+    assert int(kpi_totals(apply_filter(rows, date_range_state(rows))).first()["revenue"]) == 12

@@ -5,7 +5,7 @@ import datetime as dt
 import pytest
 
 from salesmart.operators.filters import FilterState, apply_filter
-from salesmart.plans.mart import build_mart, read_published_fact, write_mart
+from salesmart.plans.mart import Mart, read_published_fact, write_mart
 from salesmart.sources.tables import read_raw_sheets
 
 
@@ -15,11 +15,11 @@ def plan(df) -> str:
 
 @pytest.fixture(scope="module")
 def mart(spark, data_dir):
-    return build_mart(read_raw_sheets(spark, f"{data_dir}/sf0.001"))
+    return Mart(read_raw_sheets(spark, f"{data_dir}/sf0.001"))
 
 
 def test_fact_plan_has_no_python_evaluation(mart):
-    text = plan(mart.fact)
+    text = plan(mart.joined_fact())
     assert "EvalPython" not in text and "PythonUDF" not in text
 
 
@@ -41,3 +41,33 @@ def test_jobs_use_no_pairwise_joins(spark, data_dir, job):
 
     text = plan(getattr(jobs, job)(spark, f"{data_dir}/sf0.001"))
     assert "CartesianProduct" not in text and "NestedLoopJoin" not in text
+
+
+def test_answers_build_only_the_tables_they_read(spark, data_dir, monkeypatch):
+    from salesmart.plans import jobs, mart
+
+    folder = f"{data_dir}/sf0.001"
+
+    def unread(*_, **__):
+        raise AssertionError("built a table that the answer does not read")
+
+    with monkeypatch.context() as m:
+        m.setattr(mart.Mart, "joined_fact", unread)
+        assert jobs.abc_classes(spark, folder).count() and jobs.rfm_segments(spark, folder).count()
+    with monkeypatch.context() as m:
+        m.setattr(mart, "rfm_segments", unread)
+        m.setattr(mart, "abc_classes", unread)
+        assert jobs.opening_view_kpis(spark, folder).count() == 1
+
+
+def test_a_busy_day_and_undated_lines_are_written_by_several_tasks(spark, data_dir, scratch):
+    from dataclasses import replace
+
+    from pyspark.sql import functions as F
+
+    raw = read_raw_sheets(spark, f"{data_dir}/sf0.001")
+    day = F.when(F.col("src_row") % 3 > 0, "2025-11-03")
+    out = write_mart(Mart(replace(raw, sales=raw.sales.withColumn("order_date", day))), f"{scratch}/busy")
+    lines = spark.read.parquet(out.fact).select("order_date", F.input_file_name().alias("file"))
+    files = lines.groupBy("order_date").agg(F.count_distinct("file").alias("n"))
+    assert {r["order_date"]: r["n"] > 1 for r in files.collect()} == {dt.date(2025, 11, 3): True, None: True}

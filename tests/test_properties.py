@@ -12,7 +12,7 @@ from salesmart.operators.joins import join_dimension
 from salesmart.operators.ordering import global_positions
 from salesmart.plans import jobs
 from salesmart.plans.dashboard import dashboard_report
-from salesmart.plans.mart import build_mart
+from salesmart.plans.mart import Mart
 from salesmart.operators.filters import preset_state
 from salesmart.sources.tables import read_raw_sheets
 
@@ -59,7 +59,7 @@ def test_salted_join_equals_broadcast_join(spark):
 
 @pytest.fixture(scope="module")
 def small_mart(spark, data_dir):
-    return build_mart(read_raw_sheets(spark, f"{data_dir}/sf0.001"))
+    return Mart(read_raw_sheets(spark, f"{data_dir}/sf0.001"))
 
 
 def test_joins_keep_rows_and_revenue(spark, small_mart):
@@ -93,12 +93,12 @@ def test_mart_without_broadcast_equals_mart_with_broadcast(spark, data_dir, monk
     from salesmart.operators import joins
 
     raw = read_raw_sheets(spark, f"{data_dir}/sf0.001")
-    broadcast = sorted(map(tuple, build_mart(raw).fact.collect()), key=repr)
+    broadcast = sorted(map(tuple, Mart(raw).fact.collect()), key=repr)
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        mart = build_mart(raw, keep_fact=False)
-        plan = mart.fact._jdf.queryExecution().executedPlan().toString()
+        mart = Mart(raw)
+        plan = mart.joined_fact()._jdf.queryExecution().executedPlan().toString()
         shuffled = sorted(map(tuple, mart.fact.collect()), key=repr)
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")

@@ -5,6 +5,8 @@ import glob
 import os
 from decimal import Decimal
 
+import pytest
+
 from salesmart.operators.cleaning import clean_clients
 from salesmart.plans.dimensions import upsert_dimension
 from salesmart.sources import csv as csv_io
@@ -82,6 +84,38 @@ def test_upsert_is_first_row_wins_rerunnable_and_resumable(spark, scratch, data_
     assert resumed.select("client_id").distinct().count() == resumed.count()
 
 
+@pytest.mark.parametrize("stop_after", [None, 2])
+def test_upsert_applies_rows_that_a_longer_sheet_adds(spark, scratch, data_dir, stop_after):
+    buyers = spark.read.parquet(f"{data_dir}/sf0.001/buyers.parquet")
+    canon = spark.read.parquet(f"{data_dir}/sf0.001/canon_terms.parquet")
+
+    def clean(df):
+        return clean_clients(df, canon)
+
+    middle = buyers.approxQuantile("src_row", [0.5], 0.0)[0]
+    upsert_dimension(buyers.where(f"src_row <= {middle}"), "client_id", scratch, clean, stop_after=stop_after)
+    grown = upsert_dimension(buyers, "client_id", scratch, clean)
+    assert sorted(map(tuple, grown.collect()), key=repr) == sorted(map(tuple, clean(buyers).collect()), key=repr)
+
+
+def test_feed_takes_whole_objects_only_and_rounds_exactly(spark):
+    lines = ['{"revenue": 12.345000000000001} tail', '{"revenue": 1}{"revenue": 2}', '{"revenue": 1},{"revenue": 2}',
+             '{"revenue": 12.345000000000001}', '{"revenue": 12.345}', '{"revenue": 1, "revenue": 2}', '[1]', "7"]
+    feed = spark.createDataFrame([("f", i, x) for i, x in enumerate(lines)], "feed_file string, line_no long, record string")
+    records, quarantine = parse_feed(feed)
+    assert {r["line_no"]: str(r["revenue"]) for r in records.collect()} == {3: "12.35", 4: "12.34", 5: "2.00"}
+    assert {r["line_no"] for r in quarantine.collect()} == {0, 1, 2, 6, 7}
+
+
+def test_exported_csv_is_read_back_by_other_csv_readers(spark, scratch):
+    import csv
+
+    names = ['say "hi"', "a,b", "back\\slash", 'end\\"', " outer ", ""]
+    csv_io.write_csv_with_bom(spark.createDataFrame([(n,) for n in names], "name string").coalesce(1), f"{scratch}/csv")
+    with open(glob.glob(f"{scratch}/csv/part-*.csv")[0], encoding="utf-8-sig", newline="") as f:
+        assert [r[0] if r else "" for r in csv.reader(f)] == ["name", *names]
+
+
 def _expected_record(line_no, text):
     """Brute-force reading of one feed line with the json module (None for quarantined lines)."""
     import json
