@@ -20,12 +20,12 @@ WINDOW = 5
 MIN_WORDS = 10
 MAX_REPEAT_PERCENT = 20
 # What is counted, in what, and how much is added to the latter so that a short text is not judged
-# by one capital or one repeated line.
+# by one capital, or by one sentence that stands in it twice.
 SHARES = {
     "symbols": ("n_symbols", "word_chars", 50),
     "capitals": ("n_capitals", "word_chars", 100),
     "dup_lines": ("n_dup_lines", "n_lines", 10),
-    "repeats": ("n_repeat_words", "n_words", 20),
+    "repeats": ("n_repeat_words", "n_words", 150),
 }
 QUARTILES = (0.25, 0.75)
 FENCE = 3.0
