@@ -1,6 +1,6 @@
 """Finds passages of test items in a corpus with one full-text index per shard of documents.
 
-Each shard of a few megabytes is indexed by words (suffix order, wavelet ranks), and every phrase
+Each shard of a megabyte or two is indexed by words (suffix order, wavelet ranks), and every phrase
 of ten item words is searched backwards in it, so the work per phrase does not depend on the
 length of the texts. The occurrences are located, mapped to documents and merged to word ranges.
 """
@@ -16,14 +16,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 from salesmart.llm.fm_index import FMIndex
-from salesmart.llm.rows import ROW, unwrap, wrap
+from salesmart.llm.rows import ROW, let, unwrap, wrap
 
 WORD = re.compile(rb"[0-9a-z\x80-\xff]+")
-WORD_IN_TEXT = re.compile("[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+")
-SHARD_CHARS = 4_000_000
+WORD_IN_TEXT = r"[^\x00-\x2f\x3a-\x40\x5b-\x60\x7b-\x7f]+"
+SHARD_CHARS = 1_500_000
 BLOCK_CHARS = 16_000_000
 FOUND = "n_words long, hits array<struct<start:int,end:int>>, items array<string>"
 
@@ -169,17 +168,20 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, *, id: str = "doc_id", tex
                     (F.col("n_hit") > 0).alias("contaminated"), "items"))
 
 
-@F.pandas_udf(StringType())
-def _cut(texts: pd.Series, hits: pd.Series) -> pd.Series:
-    def cut(text: str, ranges: list) -> str:
-        words = [m.span() for m in WORD_IN_TEXT.finditer(text)]
-        kept, at = [], 0
-        for r in ranges:
-            kept.append(text[at:max(at, words[r["start"]][0])])
-            at = max(at, words[r["end"] - 1][1])
-        return "".join([*kept, text[at:]])
+def _cut(text: Column, hits: Column) -> Column:
+    """``text`` without the word ranges ``hits`` and what stands between their words."""
 
-    return pd.Series([None if t is None else cut(t, h) for t, h in zip(texts, hits)], dtype=object)
+    def rest(parts: Column) -> Column:
+        def keep(gap: Column, i: Column) -> Column:
+            inside = F.exists(hits, lambda h: (h["start"] < i) & (i < h["end"]))
+            gone = F.exists(hits, lambda h: (h["start"] <= i) & (i < h["end"]))
+            word = F.coalesce(F.get(parts["words"], i), F.lit(""))
+            return F.concat(F.when(inside, "").otherwise(gap), F.when(gone, "").otherwise(word))
+
+        return F.array_join(F.transform(parts["gaps"], keep), "")
+
+    return let(F.struct(F.split(text, WORD_IN_TEXT, -1).alias("gaps"),
+                        F.regexp_extract_all(text, F.lit(WORD_IN_TEXT), F.lit(0)).alias("words")), rest)
 
 
 def remove_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", item_id: str = "item_id",
@@ -191,7 +193,7 @@ def remove_leaks(docs: DataFrame, benchmark: DataFrame, *, text: str = "text", i
     found = leaks(F.col(f"{ROW}.{text}"), benchmark, item_id=item_id, item_text=item_text, window=window)
     rows = wrap(docs).select(ROW, found["hits"].alias("_hits"))
     hit = F.size("_hits") > 0
-    rest = rows.select(ROW, hit.alias("_hit"), _cut(F.when(hit, F.col(f"{ROW}.{text}")), F.col("_hits")).alias("_rest"))
+    rest = rows.select(ROW, hit.alias("_hit"), F.when(hit, _cut(F.col(f"{ROW}.{text}"), F.col("_hits"))).alias("_rest"))
     changed = rest.where(~F.col("_hit") | F.col("_rest").rlike(r"[0-9A-Za-z\x{80}-\x{10ffff}]"))
     return unwrap(changed.withColumn(ROW, F.when(F.col("_hit"), F.col(ROW).withField(text, F.col("_rest")))
                                      .otherwise(F.col(ROW))))

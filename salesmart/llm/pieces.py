@@ -13,6 +13,7 @@ import re
 from collections.abc import Iterator
 
 import ahocorasick
+import numpy as np
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame
@@ -22,7 +23,7 @@ from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, S
 GAP = "▁"
 CHUNK = re.compile(f"{GAP}*[^{GAP}\n]+|{GAP}+|\n")
 CACHED_LENGTH = 48
-CACHED_ENTRIES = 400_000
+CACHED_ENTRIES = 150_000
 
 
 class PieceCoder:
@@ -135,8 +136,12 @@ def encode_pieces(docs: DataFrame, model_path: str, *, id: str = "doc_id", text:
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         coder = PieceCoder(shared.value)
         for texts in batches:
-            pieces = [coder.encode(t) if t else [] for t in texts]
-            yield pd.DataFrame({"pieces": pieces, "decoded": [coder.decode(p) for p in pieces]})
+            coded = []
+            for text in texts:
+                ids = coder.encode(text) if text else []
+                # Packed, as a batch of lists would take ten times the memory.
+                coded.append((np.array(ids, dtype=np.int32), coder.decode(ids)))
+            yield pd.DataFrame(coded, columns=["pieces", "decoded"])
 
     rows = docs.select(F.col(id), F.coalesce(F.col(text), F.lit("")).alias("_text"))
     coded = rows.select(F.col(id), "_text", code(F.col("_text")).alias("coded"))
