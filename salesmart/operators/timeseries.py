@@ -12,8 +12,9 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import period_end, period_start
-from salesmart.schemas import SUM_MONEY
+from salesmart.functions.dates import parse_order_date, period_end, period_start, utc_date
+from salesmart.functions.money import imputed_revenue
+from salesmart.schemas import SALE_COLUMNS, SUM_MONEY
 from salesmart.session import materialize
 
 GRAINS = ("day", "week", "month")
@@ -96,3 +97,25 @@ def seasonal_decomposition(series: DataFrame, period: int = 12, value: str = "re
     out = out.withColumn("seasonal", F.when(F.col("_n") >= 2 * period, F.col("seasonal")))
     out = out.withColumn("resid", y - F.col("trend") - F.col("seasonal"))
     return out.select(F.col(order), y.alias(value), "trend", "seasonal", "resid")
+
+
+def revenue_restatements(sales: DataFrame) -> DataFrame:
+    """How each sale month's revenue grew with every month in which lines of it were loaded.
+
+    A line counts once, in the UTC month of its earliest upload. ``known_revenue`` is what had been
+    reported by the end of ``load_month`` and ``known_share`` its part of all revenue known today
+    (null if that is 0). Lines without a load time come last; lines without a sale date are left out.
+    The running sum is over pairs of months, not lines.
+    """
+    lines = sales.groupBy(*SALE_COLUMNS).agg(F.min("loaded_at").alias("loaded_at"))
+    revenue = imputed_revenue(*[F.col(c) for c in ("revenue", "quantity", "unit_price", "discount")])
+    dated = lines.select(F.date_format(parse_order_date("order_date"), "yyyy-MM").alias("sale_month"),
+                         F.date_format(utc_date("loaded_at"), "yyyy-MM").alias("load_month"),
+                         revenue.alias("revenue")).where("sale_month is not null")
+    added = dated.groupBy("sale_month", "load_month").agg(
+        F.count("*").alias("lines"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("added_revenue"))
+    month = Window.partitionBy("sale_month")
+    so_far = month.orderBy(F.col("load_month").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
+    known, total = F.sum("added_revenue").over(so_far), F.sum("added_revenue").over(month)
+    return added.select("*", known.cast(SUM_MONEY).alias("known_revenue"),
+                        F.try_divide(known.cast("double"), total.cast("double")).alias("known_share"))

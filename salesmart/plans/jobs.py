@@ -32,7 +32,14 @@ from salesmart.operators.measures import (
 )
 from salesmart.operators.outliers import approx_fence
 from salesmart.operators.segments import approx_rfm_edges, frequency_ranks, rfm_metrics as client_metrics
-from salesmart.operators.timeseries import by_grain, moving_average, seasonal_decomposition, trend_dense, trend_sparse
+from salesmart.operators.timeseries import (
+    by_grain,
+    moving_average,
+    revenue_restatements,
+    seasonal_decomposition,
+    trend_dense,
+    trend_sparse,
+)
 from salesmart.operators.vocab import canonicalize
 from salesmart.plans import dashboard
 from salesmart.plans.dimensions import upsert_dimension
@@ -241,6 +248,11 @@ def load_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     return quality.load_file_audit(read_sales(spark, folder))
 
 
+def revenue_restatements_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sale month and load month: revenue added by late uploads, and the share known by then."""
+    return revenue_restatements(read_sales(spark, folder))
+
+
 def profile_nulls(spark: SparkSession, folder: str) -> DataFrame:
     """Row and null counts per column of the three raw sheets."""
     parts = [quality.profile_nulls(read_sales(spark, folder), "deal_lines"),

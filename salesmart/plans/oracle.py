@@ -307,6 +307,22 @@ WHERE src_row % 1000 < 400 * CASE month({_parse('order_date')})
     WHEN 11 THEN 1.8 WHEN 12 THEN 2.0 WHEN 3 THEN 1.3 WHEN 6 THEN 1.2 WHEN 7 THEN 1.1 ELSE 1 END
 """
 
+REVENUE_RESTATEMENTS_SQL = f"""
+WITH first_loads AS (SELECT {_SALE}, min(loaded_at) AS first_load FROM deal_lines GROUP BY ALL),
+dated AS (
+    SELECT strftime({_parse('order_date')}, '%Y-%m') AS sale_month,
+           strftime(timezone('UTC', first_load), '%Y-%m') AS load_month,
+           CAST(coalesce(revenue, {_AMOUNT}) AS DECIMAL(18,2)) AS amount
+    FROM first_loads),
+pairs AS (SELECT sale_month, load_month, count(*) AS lines, coalesce(sum(amount), 0) AS added
+          FROM dated WHERE sale_month IS NOT NULL GROUP BY ALL)
+SELECT p.sale_month, p.load_month, p.lines, p.added, sum(q.added) FILTER (WHERE upto) AS known,
+       CAST(sum(q.added) FILTER (WHERE upto) AS DOUBLE) / nullif(CAST(sum(q.added) AS DOUBLE), 0) AS known_share
+FROM pairs p JOIN (SELECT * FROM pairs) q ON p.sale_month = q.sale_month,
+     LATERAL (SELECT coalesce(q.load_month, '~') <= coalesce(p.load_month, '~') AS upto)
+GROUP BY ALL
+"""
+
 ORACLE_SQL: dict[str, str] = {
     "dedupe_sale_lines": DISTINCT_SALE_LINES_SQL,
     "dimension_first_rows": FIRST_DIMENSION_ROWS_SQL,
@@ -328,6 +344,7 @@ ORACLE_SQL: dict[str, str] = {
     "order_id_collisions": ORDER_ID_COLLISIONS_SQL,
     "dedupe_normalised_lines": NORMALISED_DISTINCT_LINES_SQL,
     "load_file_audit": LOAD_FILE_AUDIT_SQL,
+    "revenue_restatements": REVENUE_RESTATEMENTS_SQL,
     "profile_nulls": RAW_NULL_PROFILE_SQL,
     "profile_duplicates": RAW_DUPLICATE_PROFILE_SQL,
     "rfm_metrics": CLIENT_RFM_METRICS_SQL,

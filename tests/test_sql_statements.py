@@ -27,6 +27,7 @@ JOB_FOR = {
     "order_id_collisions": jobs.order_id_collisions,
     "dedupe_normalised_lines": jobs.dedupe_normalised_lines,
     "load_file_audit": jobs.load_file_audit,
+    "revenue_restatements": jobs.revenue_restatements_job,
     "profile_nulls": jobs.profile_nulls,
     "profile_duplicates": jobs.profile_duplicates,
     "rfm_metrics": jobs.rfm_metrics,
@@ -59,7 +60,7 @@ JOB_FOR = {
 }
 
 ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
-              "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison"]
+              "revenue_restatements", "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison"]
 
 
 def test_every_statement_has_a_job():
