@@ -7,6 +7,7 @@ each task merging its range of keys with a loser tree.
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 from collections.abc import Iterator
 from urllib.parse import urlsplit
@@ -75,7 +76,7 @@ def url_key(url: str) -> str:
 
 
 def write_archives(pages: DataFrame, path: str, *, id: str, url: str, html: str, captured_at: Column) -> None:
-    """Write one WARC record per page under ``path``, in files of a bounded number of pages.
+    """Write one WARC record per page under ``path``, in gzip files of a bounded number of pages.
 
     Of pages with equal payloads of at least LEAST_REVISIT bytes, the one with the smallest id holds
     the payload and the others refer to it. Pages without an id are revisits if any page with one is.
@@ -101,7 +102,8 @@ def write_archives(pages: DataFrame, path: str, *, id: str, url: str, html: str,
         F.lit("\r\nWARC-Payload-Digest: sha256:"), "digest", F.coalesce(more, F.lit("")),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(block), F.lit(END), block)
-    rows.select(record.alias("value")).write.option("lineSep", END).option("maxRecordsPerFile", PAGES_A_FILE).text(path)
+    (rows.select(record.alias("value")).write.option("maxRecordsPerFile", PAGES_A_FILE)
+     .text(path, compression="gzip", lineSep=END))
 
 
 def records_of(archive: bytes) -> Iterator[tuple[dict[str, str], bytes]]:
@@ -142,7 +144,7 @@ def read_runs(spark: SparkSession, path: str) -> DataFrame:
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for files in batches:
             for name, content in zip(files["path"], files["content"]):
-                captures = [capture_of(name, fields, block) for fields, block in records_of(content)]
+                captures = [capture_of(name, fields, block) for fields, block in records_of(gzip.decompress(content))]
                 yield pd.DataFrame(captures, columns=columns).sort_values(ORDER, na_position="first")
 
     files = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path)
