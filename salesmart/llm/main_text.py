@@ -22,7 +22,9 @@ from salesmart.llm.boosting import BoostedTrees
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 INLINE = frozenset("a abbr b bdi bdo cite code data dfn del em font i ins kbd mark q s samp small span strike strong "
                    "sub sup time tt u var wbr".split())
-HIDDEN = frozenset("head script style template noscript svg iframe object button select textarea option form".split())
+HIDDEN = frozenset("head script style template noscript svg iframe object button select textarea option".split())
+# Anything else ends an open head, whose end tag is optional.
+IN_HEAD = frozenset("base basefont bgsound head html link meta noframes noscript script style template title".split())
 # An opening tag ends an open element of these kinds, unless one of the second kinds lies between.
 CLOSES = {"li": ({"li"}, {"ul", "ol"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
           "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"table", "tr"}), "th": ({"td", "th"}, {"table", "tr"})}
@@ -54,6 +56,8 @@ class Page(HTMLParser):
             self.handle_data(" ")
         if tag not in INLINE and tag != "br":
             self.block += 1
+        if tag not in IN_HEAD:
+            self._end({"head"}, {"template", "title"} if tag == "body" else {"noscript", "template", "title"})
         if tag in ENDS_PARAGRAPH:
             self._end({"p"}, {"button", "table", "td", "th"})
         elif tag in CLOSES:
@@ -72,6 +76,8 @@ class Page(HTMLParser):
         self._end({tag}, set())
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self.open.pop()
         self.runs.append((self.open[-1], self.block, data))
 
     def _end(self, tags: set, within: set) -> None:
@@ -101,9 +107,6 @@ def features(page: Page) -> tuple[np.ndarray, np.ndarray]:
         linked[i] = linked[up] or page.tags[i] == "a"
         depth[i] = depth[up] + 1
         place[i], children[up] = children[up], children[up] + 1
-        # How near the closest ancestor is that names itself as main text, or as something else.
-        main[i] = 1.0 if page.names[i] & MAIN_NAMES else 0.9 * main[up]
-        other[i] = 1.0 if page.names[i] & OTHER_NAMES else 0.9 * other[up]
     hidden = np.array(hidden, dtype=bool)
     own[hidden] = 0
     links[:] = np.where(linked, own, 0)
@@ -112,6 +115,13 @@ def features(page: Page) -> tuple[np.ndarray, np.ndarray]:
         up = parents[i]
         for column in (total, linked_total, nodes, parts, marked):
             column[up] += column[i]
+    for i in range(1, n):
+        up, names = parents[i], page.names[i]
+        if page.tags[i] == "form" and 2 * total[i] > total[0]:
+            names = names - {"form"}  # it encloses the page rather than some fields
+        # How near the closest ancestor is that names itself as main text, or as something else.
+        main[i] = 1.0 if names & MAIN_NAMES else 0.9 * main[up]
+        other[i] = 1.0 if names & OTHER_NAMES else 0.9 * other[up]
     up = np.array(parents)
     main, other, children = np.array(main, dtype=float), np.array(other, dtype=float), np.array(children)
     rows = np.stack([

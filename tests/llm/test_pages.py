@@ -88,6 +88,25 @@ def test_main_text_is_the_article(spark):
     assert main_text.extract_main_text(pages_table(spark, [])).count() == 0
 
 
+def test_main_text_without_head_end_or_inside_a_form(spark):
+    rng = random.Random(5)
+    made = [made_page(rng, i) for i in range(40)]
+    fields = '<form><p>Your name <input name="n"></p></form></article>'
+    changes = [lambda h: h.replace("</head>", ""), lambda h: h.replace("</head><body>", ""),
+               lambda h: h.replace("<body>", '<body><form id="form1">').replace("</body>", "</form></body>"),
+               lambda h: h.replace("</article>", fields),
+               lambda h: h.replace("</head>", "<noscript><img src='x'></noscript><title>U</title></head>")]
+    rows = [(i, None, h) for i, (h, _) in enumerate(made)]
+    rows += [(100 + i, None, change(made[i][0])) for i, change in enumerate(changes)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages_table(spark, rows)).collect()}
+    assert [got[100 + i] for i in range(len(changes))] == [text for _, text in made[:len(changes)]]
+
+
+def test_text_ends_an_open_head():
+    page = main_text.Page("<head><title>T</title> \n plain words")
+    assert [page.tags[node] for node, _, text in page.runs if text.strip()] == ["title", "#page"]
+
+
 def test_choices_never_contradict_ancestors():
     parents, gains = [0, 0, 1, 2, 2, 0], [-9.0, 5.0, -3.0, 1.0, 1.0, 2.0]
     kept = main_text.choose(parents, gains)
