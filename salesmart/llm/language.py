@@ -16,6 +16,7 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from salesmart.llm.rows import stored
 from salesmart.llm.words import MIX, slots, sums, word_hashes
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
@@ -85,8 +86,8 @@ def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.cumsum(place % CHAIN == 0) - 1, place % CHAIN
 
 
-def train(texts: list[str], labels: list[str], passes: int = 3) -> LanguageField:
-    """Fit the field to labelled texts by adaptive gradient steps on the chain likelihood.
+def train(texts: list[str], labels: list[str], passes: int = 3, most_words: int = 320) -> LanguageField:
+    """Fit the field to the first ``most_words`` words of labelled texts by adaptive gradient steps on the chain likelihood.
 
     Chains of different texts are joined in pairs, so that the transitions learn switches too.
     """
@@ -94,8 +95,8 @@ def train(texts: list[str], labels: list[str], passes: int = 3) -> LanguageField
     target = {name: i for i, name in enumerate(field.languages)}
     half, words, truth = CHAIN // 2, [], []
     for text, label in zip(texts, labels):
-        found = WORD.findall(text.lower())
-        for at in range(0, min(len(found), 10 * half), half):
+        found = WORD.findall(text.lower())[:most_words]
+        for at in range(0, len(found), half):
             words.append(found[at:at + half])
             truth.append(target[label])
     rng, k = np.random.default_rng(11), len(field.languages)
@@ -156,24 +157,40 @@ def predict(field: LanguageField, texts: list[str | None]) -> tuple[list[str], n
             np.where(counts > 0, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0))
 
 
+def training_texts(labelled: DataFrame, most: int) -> list[tuple[str, str]]:
+    """(text, lang): of each language in ``labelled`` (text, lang), the ``most`` distinct texts with the smallest hashes.
+
+    Copies count once. Only hashes below a bound are gathered; it lets through twice as many as needed
+    on average, and enough more that a shortage is practically impossible.
+    """
+    keyed = labelled.select("text", "lang", F.xxhash64("text").alias("hash"))
+    hashes = stored(keyed.select("lang", "hash").distinct())
+    bounds = [(r.lang, min(2 ** 64 * (2 * most + 50) // r["count"], 2 ** 64 - 1) - 2 ** 63)
+              for r in hashes.groupBy("lang").count().collect()]
+    spark, found = labelled.sparkSession, {}
+    low = hashes.join(F.broadcast(spark.createDataFrame(bounds, "lang string, bound long")), "lang").where("hash <= bound")
+    for r in low.select("lang", "hash").collect():
+        found.setdefault(r.lang, []).append(r.hash)
+    taken = spark.createDataFrame([(name, h) for name, all_ in found.items() for h in sorted(all_)[:most]], "lang string, hash long")
+    rows = keyed.join(F.broadcast(taken), ["lang", "hash"]).groupBy("lang", "hash").agg(F.first("text").alias("text")).collect()
+    return [(r.text, r.lang) for r in sorted(rows, key=lambda r: (r.hash, r.lang))]
+
+
 def identify_languages(docs: DataFrame, labelled: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang",
-                       sample_rows: int = 400, sample_chars: int = 20_000) -> DataFrame:
+                       sample_rows: int = 400, sample_chars: int = 20_000, sample_words: int = 320) -> DataFrame:
     """Per row of ``docs``: id, lang_pred, score (0 to 1).
 
-    The field learns from about ``sample_rows`` rows of each language in ``labelled``, with texts of
-    at most ``sample_chars`` characters. Texts that are null or have no letter, and all texts if there
+    The field learns from ``sample_rows`` distinct texts of each language in ``labelled`` (all, if there
+    are fewer) that have at most ``sample_chars`` characters, and reads the first ``sample_words`` words
+    of each. Texts that are null or have no letter, and all texts if there
     is nothing to learn from, get UNKNOWN and 0. Repeated rows are labelled alike; an empty table
     gives an empty result.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") <= sample_chars))
-    sizes = {r.lang: r["count"] for r in known.groupBy("lang").count().collect()}
-    share = F.lit(0)
-    for name, n in sizes.items():
-        share = F.when(F.col("lang") == name, int(1e6 * min(1.0, sample_rows / n))).otherwise(share)
-    rows = known.where(F.pmod(F.xxhash64("text"), F.lit(1_000_000)) < share).distinct().orderBy(F.xxhash64("text")).limit(
-        2 * sample_rows * max(1, len(sizes))).collect()
-    shared = docs.sparkSession.sparkContext.broadcast(train([r.text for r in rows], [r.lang for r in rows]))
+    rows = training_texts(known, sample_rows)
+    field = train([text for text, _ in rows], [name for _, name in rows], most_words=sample_words)
+    shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("lang_pred string, score double")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

@@ -32,6 +32,21 @@ def test_languages_of_unseen_texts(spark):
     assert {r["lang_pred"] for r in language.identify_languages(spark.createDataFrame(new[:5], schema), none).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_training_texts(spark):
+    rng = random.Random(5)
+    rows = [(sentence(rng, lang), lang) for lang in COMMON for _ in range(30)]
+    copies = [(sentence(rng, "de"), "de")] * 5_000
+    labelled = spark.createDataFrame(rows + copies, "text string, lang string")
+    for most in (1, 12, 400):
+        got = language.training_texts(labelled, most)
+        assert len(set(got)) == len(got)
+        assert [sum(lang == x for _, lang in got) for x in COMMON] == [min(most, 30), min(most, 31), min(most, 30)]
+    assert set(got) == {*rows, copies[0]}
+    new = spark.createDataFrame([(i, sentence(rng, lang)) for i, lang in enumerate(COMMON)], "doc_id long, text string")
+    found = language.identify_languages(new, labelled, sample_rows=20).collect()
+    assert [r["lang_pred"] for r in found] == list(COMMON)
+
+
 def test_words_of_mixed_texts_get_their_own_language():
     rng = random.Random(2)
     field = language.train([sentence(rng, lang) for lang in COMMON for _ in range(60)], [x for x in COMMON for _ in range(60)])
