@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from salesmart.llm.rows import ROW, let, unwrap, wrap
 
 MASK = "[secret]"
+SPAN = "struct<start:int,rank:int,kind:string,end:int,value:int>"
 
 
 @dataclass(frozen=True)
@@ -110,30 +111,38 @@ def _pieces(text: Column, rule: Rule) -> Column:
 
 
 def _spans(rule: Rule, order: int, pieces: Column) -> Column:
-    """Spans of a rule's secrets, from the lengths of what lies before each match."""
-    span = "struct<start:int,rank:int,kind:string,end:int>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("spans"))
+    """Spans of a rule's secrets and where their values start, from the lengths of what lies before each match."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{SPAN}>").alias("spans"))
 
     def step(done: Column, i: Column) -> Column:
         begin = done["at"] + F.length(F.get(pieces["between"], i))
         end = begin + F.length(F.get(pieces["whole"], i))
-        own = F.array(F.struct(begin.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end")))
-        long_enough = F.length(F.get(pieces["values"], i)) >= rule.shortest
-        return F.struct(end.alias("at"), F.when(long_enough, F.concat(done["spans"], own.cast(f"array<{span}>")))
+        value = F.length(F.get(pieces["values"], i))
+        own = F.array(F.struct(begin.alias("start"), F.lit(order).alias("rank"), F.lit(rule.kind).alias("kind"), end.alias("end"),
+                               (end - value).alias("value")))
+        long_enough = value >= rule.shortest
+        return F.struct(end.alias("at"), F.when(long_enough, F.concat(done["spans"], own.cast(f"array<{SPAN}>")))
                         .otherwise(done["spans"]).alias("spans"))
 
     matches = F.transform(pieces["whole"], lambda _, i: i)
     return F.aggregate(matches, start, step, lambda done: done["spans"])
 
 
-def _masked(rule: Rule, pieces: Column) -> Column:
-    """The text with the rule's values replaced; what names the secret stays."""
-    def mask(whole: Column, i: Column) -> Column:
-        value = F.length(F.get(pieces["values"], i))
-        return F.when(value >= rule.shortest, F.concat(F.left(whole, F.length(whole) - value), F.lit(MASK))).otherwise(whole)
+def _masked(text: Column, spans: Column) -> Column:
+    """``text`` with the values in ``spans`` replaced, overlapping ones by one mask; what names a secret stays."""
+    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
+
+    def step(done: Column, span: Column) -> Column:
+        before = F.array(F.substring(text, done["at"] + 1, span["value"] - done["at"]))
+        return F.struct(F.greatest(done["at"], span["end"]).alias("at"),
+                        F.when(span["value"] >= done["at"], F.concat(done["parts"], before)).otherwise(done["parts"]).alias("parts"))
 
-    return F.array_join(F.flatten(F.zip_with(pieces["between"], F.transform(pieces["whole"], mask),
-                                             lambda a, b: F.array(a, F.coalesce(b, F.lit(""))))), "")
+    def join(done: Column) -> Column:
+        rest = F.substring(text, done["at"] + 1, F.length(text))
+        return F.array_join(F.concat(done["parts"], F.array(rest)), MASK)
+
+    by_value = F.array_sort(F.transform(spans, lambda s: F.struct(s["value"].alias("value"), s["end"].alias("end"))))
+    return F.when(F.size(spans) > 0, F.aggregate(by_value, start, step, join)).otherwise(text)
 
 
 def _with_kinds(rows: DataFrame, rules: tuple[Rule, ...]) -> DataFrame:
@@ -153,6 +162,14 @@ def _checked(rule: Rule, text: Column) -> Column:
     return F.coalesce(F.array_contains("kinds", rule.kind), F.lit(False))
 
 
+def _found(rules: tuple[Rule, ...]) -> Column:
+    """Spans of all rules' secrets in the column ``text``, by start, then in the order of the rules."""
+    return F.array_sort(F.concat(*[
+        F.when(_checked(rule, F.col("text")), let(_pieces(F.col("text"), rule), partial(_spans, rule, n)))
+        .otherwise(F.array().cast(f"array<{SPAN}>"))
+        for n, rule in enumerate(rules)]))
+
+
 def find_secrets(docs: DataFrame, *, id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
     """Per row of ``docs``: id, n_assign, n_access, n_hex, base_sha256, spans.
 
@@ -162,10 +179,6 @@ def find_secrets(docs: DataFrame, *, id: str = "doc_id", text: str = "text", rul
     an empty table gives an empty result.
     """
     rows = _with_kinds(docs.select(F.col(id).alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text")), rules)
-    found = F.array_sort(F.concat(*[
-        F.when(_checked(rule, F.col("text")), let(_pieces(F.col("text"), rule), partial(_spans, rule, n)))
-        .otherwise(F.array().cast("array<struct<start:int,rank:int,kind:string,end:int>>"))
-        for n, rule in enumerate(rules)]))
     base = [r.kind for r in BASE_RULES]
 
     def listed(spans: Column) -> Column:
@@ -174,16 +187,17 @@ def find_secrets(docs: DataFrame, *, id: str = "doc_id", text: str = "text", rul
     def of(kind: str) -> Column:
         return F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
-    return rows.select("id", found.alias("found")).select(
+    return rows.select("id", _found(rules).alias("found")).select(
         F.col("id").alias(id), *map(of, base),
         F.sha2(listed(F.filter("found", lambda s: s["kind"].isin(base))), 256).alias("base_sha256"),
         listed(F.col("found")).alias("spans"))
 
 
 def mask_secrets(docs: DataFrame, *, id: str = "doc_id", text: str = "text", rules: tuple[Rule, ...] = RULES) -> DataFrame:
-    """``docs`` with the values of secrets in ``text`` replaced by MASK; other rows stay as they are."""
+    """``docs`` with the values of secrets in ``text`` replaced by MASK; other rows stay as they are.
+
+    All rules search the original text, so what ``find_secrets`` reports is masked whole.
+    """
     rows = _with_kinds(wrap(docs, id=F.col(id), text=F.col(text)), rules)
-    for rule in reversed(rules):
-        masked = let(_pieces(F.col("text"), rule), partial(_masked, rule))
-        rows = rows.withColumn("text", F.when(_checked(rule, F.col("text")), masked).otherwise(F.col("text")))
-    return unwrap(rows.withColumn(ROW, F.col(ROW).withField(text, F.col("text"))))
+    masked = let(_found(rules), partial(_masked, F.col("text")))
+    return unwrap(rows.select(F.col(ROW).withField(text, masked).alias(ROW)))

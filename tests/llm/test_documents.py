@@ -104,10 +104,18 @@ def test_secrets_equal_a_plain_search(spark):
     assert masked.columns == table(spark, []).columns and masked.count() == len(rows)
     left = {r["doc_id"]: r["text"] for r in masked.collect()}
     assert left[0] is None or left[0] == ""
-    assert not any(k != "assign" for t in left.values() for _, _, k, _ in base_spans(t))
+    assert not any(base_spans(t) for t in left.values())
     assert left[len(ODD)] == f'password = "{secrets.MASK}"'
 
 
+def test_overlapping_secrets_are_masked_whole(spark):
+    key = "0123456789abcdef" * 2
+    texts = {f"é secret={key}.Zx81QpLm92 end": "é secret=[secret] end", f"token: {key}-01234567-89abcdef": "token: [secret]",
+             f"{key} and api_key='x.{key}', AKIA{'B2' * 8}": "[secret] and api_key='[secret]', [secret]", "token=abc": "token=abc"}
+    masked = secrets.mask_secrets(table(spark, [(i, t, None, None) for i, t in enumerate([*texts, None])])).collect()
+    assert {r["doc_id"]: r["text"] for r in masked} == dict(enumerate([*texts.values(), None]))
+
+
 def test_trigrams_of_rules():
     assert secrets.trigram_sets(r"[0-9a-f]{24,}") is None
     assert secrets.trigram_sets(r"ghp_[a-z]+") == [frozenset({"ghp", "hp_"})]
