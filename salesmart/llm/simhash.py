@@ -153,6 +153,14 @@ def near_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
             .mapInPandas(_link_blocks(distance), "a long, b long"))
 
 
+def _classes(prints: DataFrame, distance: int) -> DataFrame:
+    """(fingerprint, low, root) of ``prints`` (id, fingerprint): its smallest id, and one fingerprint for its whole group."""
+    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("low"))
+    roots = components(near_links(distinct.select("fingerprint"), distance))
+    return (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
+            .withColumn("root", F.coalesce("root", "fingerprint")))
+
+
 def group_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text", shingle: int = 4,
                       distance: int = MAX_DISTANCE) -> DataFrame:
     """Per row of ``docs``: id, fingerprint (16 hexadecimal digits), component_id.
@@ -163,10 +171,7 @@ def group_near_copies(docs: DataFrame, *, id: str = "doc_id", text: str = "text"
     component_id. Repeated rows stay; an empty table gives an empty result.
     """
     prints = stored(docs.select(F.col(id).alias("id"), fingerprints(F.col(text), shingle).alias("fingerprint")))
-    distinct = prints.groupBy("fingerprint").agg(F.min("id").alias("low"))
-    roots = components(near_links(distinct.select("fingerprint"), distance))
-    classes = (distinct.join(roots.withColumnRenamed("node", "fingerprint"), "fingerprint", "left")
-               .withColumn("root", F.coalesce("root", "fingerprint")))
+    classes = _classes(prints, distance)
     lowest = classes.groupBy("root").agg(F.min("low").alias("component_id"))
     ids = classes.join(lowest, "root").select("fingerprint", "component_id")
     digits = F.lower(F.lpad(F.hex("fingerprint"), 16, "0"))
@@ -177,10 +182,12 @@ def keep_one_copy(docs: DataFrame, *, id: str = "doc_id", text: str = "text", sh
                   distance: int = MAX_DISTANCE) -> DataFrame:
     """``docs`` with one row for each group of near copies: the one with the smallest id.
 
-    Of repeated rows with that id, one stays. Rows without an id cannot be told apart and all stay.
+    Texts alone decide what is a copy, so different texts that share an id, or have none, all stay.
+    A row without an id is taken only from a group without any; of repeated rows, one stays.
     """
-    groups = group_near_copies(docs, id=id, text=text, shingle=shingle, distance=distance)
-    first = groups.where(F.col(id) == F.col("component_id")).select(F.col(id).alias("_id")).distinct()
-    rows = wrap(docs, _id=F.col(id))
-    kept = rows.join(first, "_id", "left_semi").groupBy("_id").agg(F.first(ROW).alias(ROW))
-    return unwrap(kept.select(ROW).union(rows.where("_id is null").select(ROW)))
+    rows = wrap(docs, _id=F.col(id), _text=F.xxhash64(F.col(text)))
+    row = F.struct(F.col(id).isNull().alias("no_id"), F.col(id).alias("id"), F.xxhash64(F.col(text)).alias("text"))
+    prints = stored(docs.select(row.alias("id"), fingerprints(F.col(text), shingle).alias("fingerprint")))
+    first = _classes(prints, distance).groupBy("root").agg(F.min("low").alias("low")).select("low.*")
+    kept = rows.join(first, F.col("_id").eqNullSafe(first["id"]) & (F.col("_text") == first["text"]), "left_semi")
+    return unwrap(kept.groupBy("_id", "_text").agg(F.first(ROW).alias(ROW)))

@@ -166,6 +166,14 @@ def test_near_copies_equal_brute_force(spark):
         {v for v in lowest.values() if v is not None})
 
 
+def test_one_copy_stays_whatever_the_ids(spark):
+    rng = random.Random(11)
+    a, b, c, d = (" ".join(f"w{rng.randrange(900)}" for _ in range(400)) for _ in range(4))
+    rows = [(1, a), (1, b), (2, b.upper()), (3, a), (None, c), (None, c.upper()), (None, c), (None, d), (4, d), (1, a)]
+    kept = simhash.keep_one_copy(table(spark, [(*r, None, None) for r in rows])).collect()
+    assert Counter((r["doc_id"], r["text"].lower()) for r in kept) == Counter([(1, a), (1, b), (None, c), (4, d)])
+
+
 @pytest.mark.parametrize("block", [3, 1_000])
 def test_near_links_miss_no_pair(spark, monkeypatch, block):
     monkeypatch.setattr(simhash, "BLOCK", block)
