@@ -3,7 +3,8 @@
 Every word has a potential for each language: the sum of learned weights of its letter n-grams,
 those at its ends (affixes) told apart, and of the word itself where the lexicon of frequent words
 has it. Learned transitions say how readily one language follows another. The forward-backward
-algorithm gives every word's chance of each language; a text's language has the largest mean.
+algorithm gives every word's chance of each language. A word's language has the largest chance, a
+text's the largest mean.
 """
 
 from __future__ import annotations
@@ -20,12 +21,28 @@ from salesmart.llm.rows import stored
 from salesmart.llm.words import MIX, slots, sums, word_hashes
 
 WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+WORD_OR_GAP = regex.compile(rf"{WORD.pattern}|\P{{L}}+")
 BITS = 18
 CHAIN = 64
 WORDS_AT_ONCE = 200_000
 UNKNOWN = "und"
 
 
+def lowered(text: str) -> str:
+    """``text`` in lower case with every character in its place; only İ would become two."""
+    return text.replace("İ", "i").lower()
+
+
+def placed_words(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
+    """The lower-case words of ``text``, and where each starts and ends."""
+    text = lowered(text)
+    parts = WORD_OR_GAP.findall(text)
+    lengths = np.fromiter(map(len, parts), dtype=np.int32, count=len(parts))
+    words = slice(0 if WORD.match(text) else 1, None, 2)  # words and gaps take turns
+    ends = np.cumsum(lengths, dtype=np.int32)[words]
+    return parts[words], ends - lengths[words], ends
+
+
 def word_features(words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: table slots, and where each word's slots start and end.
 
@@ -95,7 +112,7 @@ def train(texts: list[str], labels: list[str], passes: int = 3, most_words: int
     target = {name: i for i, name in enumerate(field.languages)}
     half, words, truth = CHAIN // 2, [], []
     for text, label in zip(texts, labels):
-        found = WORD.findall(text.lower())[:most_words]
+        found = WORD.findall(lowered(text))[:most_words]
         for at in range(0, len(found), half):
             words.append(found[at:at + half])
             truth.append(target[label])
@@ -137,12 +154,16 @@ def train(texts: list[str], labels: list[str], passes: int = 3, most_words: int
     return field
 
 
-def predict(field: LanguageField, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
-    """Language and mean chance of each text; UNKNOWN and 0 for texts without a letter."""
-    words = [WORD.findall(t.lower()) if t else [] for t in texts]
+def predict(field: LanguageField, texts: list[str | None]) -> pd.DataFrame:
+    """Per text: lang_pred and its mean chance, score; UNKNOWN and 0 for texts without a letter.
+
+    The lists start, end and lang describe its runs of words in one language.
+    """
+    words, starts, ends = zip(*(placed_words(t or "") for t in texts))
     counts = np.array([len(w) for w in words], dtype=np.int64)
     if not counts.sum() or not field.languages:
-        return [UNKNOWN] * len(texts), np.zeros(len(texts))
+        none = [[] for _ in texts]
+        return pd.DataFrame({"lang_pred": UNKNOWN, "score": 0.0, "start": none, "end": none, "lang": none})
     codes, distinct = pd.factorize(np.array([w for ws in words for w in ws], dtype=object))
     chain, place = chains(counts)
     shape = (chain[-1] + 1, CHAIN)
@@ -150,11 +171,18 @@ def predict(field: LanguageField, texts: list[str | None]) -> tuple[list[str], n
     scores[chain, place] = field.potentials(list(distinct))[codes]
     there[chain, place] = True
     chance, _ = field.chances(scores, there)
-    ends = np.cumsum(counts)
-    mean = sums(chance[chain, place], ends - counts, ends) / np.maximum(counts, 1)[:, None]
-    best = mean.argmax(axis=1)
-    return ([field.languages[b] if n else UNKNOWN for b, n in zip(best, counts)],
-            np.where(counts > 0, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0))
+    chance, to = chance[chain, place], np.cumsum(counts)
+    mean = sums(chance, to - counts, to) / np.maximum(counts, 1)[:, None]
+    best, names = mean.argmax(axis=1), np.array(field.languages, dtype=object)
+    own, owner = chance.argmax(axis=1), np.repeat(np.arange(len(texts)), counts)
+    first = np.flatnonzero(np.append(True, (own[1:] != own[:-1]) | (owner[1:] != owner[:-1])))
+    last = np.append(first[1:], len(own)) - 1
+    cuts = np.searchsorted(owner[first], np.arange(1, len(texts)))
+    return pd.DataFrame({
+        "lang_pred": np.where(counts > 0, names[best], UNKNOWN),
+        "score": np.where(counts > 0, np.clip(mean[np.arange(len(best)), best], 0, 1), 0.0),
+        "start": np.split(np.concatenate(starts)[first], cuts), "end": np.split(np.concatenate(ends)[last], cuts),
+        "lang": np.split(names[own[first]], cuts)})
 
 
 def training_texts(labelled: DataFrame, most: int) -> list[tuple[str, str]]:
@@ -178,12 +206,14 @@ def training_texts(labelled: DataFrame, most: int) -> list[tuple[str, str]]:
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang",
                        sample_rows: int = 400, sample_chars: int = 20_000, sample_words: int = 320) -> DataFrame:
-    """Per row of ``docs``: id, lang_pred, score (0 to 1).
+    """Per row of ``docs``: id, lang_pred, score (0 to 1), runs.
+
+    ``runs`` lists the stretches of words in one language: start, end (code points, end exclusive), lang.
 
     The field learns from ``sample_rows`` distinct texts of each language in ``labelled`` (all, if there
     are fewer) that have at most ``sample_chars`` characters, and reads the first ``sample_words`` words
     of each. Texts that are null or have no letter, and all texts if there
-    is nothing to learn from, get UNKNOWN and 0. Repeated rows are labelled alike; an empty table
+    is nothing to learn from, get UNKNOWN, 0 and no runs. Repeated rows are labelled alike; an empty table
     gives an empty result.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
@@ -192,12 +222,13 @@ def identify_languages(docs: DataFrame, labelled: DataFrame, *, id: str = "doc_i
     field = train([text for text, _ in rows], [name for _, name in rows], most_words=sample_words)
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
-    @F.pandas_udf("lang_pred string, score double")
+    @F.pandas_udf("lang_pred string, score double, start array<int>, end array<int>, lang array<string>")
     def label(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
         for values in batches:
             block = (values.str.len().fillna(0).cumsum() // (6 * WORDS_AT_ONCE)).astype("int64")
             parts = [predict(shared.value, part.tolist()) for _, part in values.groupby(block)]
-            yield pd.DataFrame({"lang_pred": [x for names, _ in parts for x in names],
-                                "score": np.concatenate([s for _, s in parts]) if parts else []})
+            yield pd.concat(parts, ignore_index=True) if parts else predict(shared.value, [None])[:0]
 
-    return docs.select(F.col(id), label(F.col(text)).alias("found")).select(id, "found.lang_pred", "found.score")
+    runs = F.arrays_zip("found.start", "found.end", "found.lang").cast("array<struct<start:int,end:int,lang:string>>")
+    return docs.select(F.col(id), label(F.col(text)).alias("found")).select(
+        id, "found.lang_pred", "found.score", runs.alias("runs"))

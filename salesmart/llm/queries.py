@@ -26,10 +26,10 @@ def _fold(folds: int) -> Column:
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
-    """The language of every document, learned from two thirds of the labelled ones."""
+    """The language of every document and of the runs of words in it, learned from two thirds of the labelled ones."""
     docs, held_out = _table(spark, folder, "documents"), _fold(3) == 1
     found = language.identify_languages(docs, docs.where(~held_out))
-    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score", "runs")
 
 
 def document_secrets(spark: SparkSession, folder: str) -> DataFrame:

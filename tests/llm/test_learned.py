@@ -55,6 +55,17 @@ def test_words_of_mixed_texts_get_their_own_language():
     assert [field.languages[i] for i in chance[0].argmax(axis=1)] == ["en"] * 8 + ["de"] * 8
 
 
+def test_runs_of_mixed_texts(spark):
+    rng = random.Random(6)
+    labelled = spark.createDataFrame([(sentence(rng, lang), lang) for lang in COMMON for _ in range(60)], "text string, lang string")
+    en, de = " ".join(COMMON["en"]), " ".join(COMMON["de"]).upper()
+    texts = [f"12 😀 {en}; {de}!", en, "", None, "34"]
+    got = language.identify_languages(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), labelled)
+    runs = {r["doc_id"]: [(texts[r["doc_id"]][x.start:x.end], x.lang) for x in r["runs"]] for r in got.collect()}
+    assert runs == {0: [(en, "en"), (de, "de")], 1: [(en, "en")], 2: [], 3: [], 4: []}
+    assert language.placed_words("İİ ab")[1].tolist() == [0, 3]
+
+
 def test_forward_backward_equals_all_paths():
     from itertools import product
 
