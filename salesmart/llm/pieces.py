@@ -19,6 +19,7 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
+from sentencepiece import sentencepiece_model_pb2
 
 GAP = "▁"
 CHUNK = re.compile(f"{GAP}*[^{GAP}\n]+|{GAP}+|\n")
@@ -26,6 +27,13 @@ CACHED_LENGTH = 48
 CACHED_ENTRIES = 150_000
 
 
+def require_pair_merging(model: bytes) -> None:
+    """Refuse models whose pieces were not learned by pair merging; they would be segmented wrongly."""
+    spec = sentencepiece_model_pb2.ModelProto.FromString(model).trainer_spec
+    if spec.model_type != spec.BPE:
+        raise ValueError("only pair-merging (BPE) models are supported")
+
+
 class PieceCoder:
     """Encodes and decodes texts with the pieces of a pair-merging SentencePiece model.
 
@@ -126,11 +134,13 @@ ENCODED = StructType([StructField("pieces", ArrayType(IntegerType())), StructFie
 def encode_pieces(docs: DataFrame, model_path: str, *, id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per row of ``docs``: id, pieces (ids), n_pieces, decoded (the text from the ids), round_trip.
 
-    Null and empty texts have no pieces. Repeated rows are encoded alike; an empty table gives an
+    The model must be a pair-merging one. Null and empty texts have no pieces. Repeated rows are encoded alike; an empty table gives an
     empty result.
     """
     with open(model_path, "rb") as f:
-        shared = docs.sparkSession.sparkContext.broadcast(f.read())
+        model = f.read()
+    require_pair_merging(model)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf(ENCODED)
     def code(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:

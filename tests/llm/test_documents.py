@@ -1,10 +1,12 @@
 """Operators on documents against brute-force versions. All texts and credentials here are made up."""
 
 import hashlib
+import io
 import os
 import random
 import re
 from collections import Counter
+from contextlib import nullcontext
 from itertools import combinations
 
 import pytest
@@ -225,6 +227,15 @@ def test_pieces_equal_the_library_and_decode(spark):
     assert all(r.decoded == library.decode(list(r.pieces)) for r in got)
 
 
+def test_only_pair_merging_models_are_taken():
+    for kind in ("bpe", "unigram"):
+        model = io.BytesIO()
+        sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(random_texts(200, 12)), model_writer=model, model_type=kind,
+                                                 vocab_size=40, hard_vocab_limit=False, minloglevel=2)
+        with nullcontext() if kind == "bpe" else pytest.raises(ValueError):
+            pieces.require_pair_merging(model.getvalue())
+
+
 def ascii_words(text):
     return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))
 
