@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm import decontaminate, language, main_text, pieces, quality_classifier, quality_rules, secrets, simhash
-from salesmart.llm import token_counts, warc
+from salesmart.llm import token_counts, warc, word_pairs
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -82,3 +82,10 @@ def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
 def document_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of benchmark items in every document."""
     return decontaminate.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_word_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of every document's ids under a word-based tokenizer, and of the text that they decode to."""
+    found = word_pairs.encode_words(_table(spark, folder, "documents"), tokenizer_file("word_bpe_49k.json"))
+    return found.select("doc_id", "n_tokens", F.sha2("ids", 256).alias("ids_sha256"),
+                        F.sha2(F.col("decoded").cast("binary"), 256).alias("decoded_sha256"))

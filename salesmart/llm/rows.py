@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -34,3 +35,21 @@ def unwrap(df: DataFrame) -> DataFrame:
 def stored(df: DataFrame) -> DataFrame:
     """``df`` written once to the session's shared checkpoint folder and read back."""
     return materialize(df)
+
+
+def text_parts(batches: Iterator[pd.Series], chars: int) -> Iterator[list[str | None]]:
+    """The texts of all batches in order, in lists that end once they hold ``chars`` characters.
+
+    A function that answers each list at once holds the results of few texts, however many rows
+    Spark sends in a batch. No list spans two batches; an empty batch gives one empty list.
+    """
+    for texts in batches:
+        part, held = [], 0
+        for text in texts:
+            part.append(text)
+            held += len(text or "")
+            if held >= chars:
+                yield part
+                part, held = [], 0
+        if part or not len(texts):
+            yield part
