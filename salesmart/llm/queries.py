@@ -75,7 +75,7 @@ def document_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 
 def document_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Every document as piece ids, and whether these give the text back."""
-    found = pieces.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"))
+    found = pieces.encode_pieces(_table(spark, folder, "documents"), tokenizer_file("piece_bpe_32k.model"), check=True)
     return found.select("doc_id", "n_pieces", "round_trip", "pieces")
 
 

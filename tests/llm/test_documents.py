@@ -1,17 +1,16 @@
 """Operators on documents against brute-force versions. All texts and credentials here are made up."""
 
 import hashlib
-import io
 import os
 import random
 import re
 from collections import Counter
-from contextlib import nullcontext
 from itertools import combinations
 
 import pytest
 import sentencepiece
 import xxhash
+from sentencepiece import sentencepiece_model_pb2
 from tokenizers import Tokenizer
 
 from salesmart.llm import decontaminate, pieces, quality_rules, secrets, simhash, token_counts
@@ -221,19 +220,45 @@ def test_pieces_equal_the_library_and_decode(spark):
     library = sentencepiece.SentencePieceProcessor(model_file=path)
     odd = ["  two  spaces ", "Ünïcode ▁ mark", "line\nline", "ﬁ ① ｱ", "unbelievably misunderstood tokenization", "y" * 900]
     rows = numbered(ODD + odd + random_texts(30, 8))
-    got = pieces.encode_pieces(table(spark, rows), path).collect()
+    coded = pieces.encode_pieces(table(spark, rows), path, check=True)
+    got = pieces.decode_pieces(coded, path).collect()
     want = [(i, library.encode(t or "")) for i, t, *_ in rows]
     assert Counter((r.doc_id, tuple(r.pieces)) for r in got) == Counter((i, tuple(p)) for i, p in want)
-    assert all(r.decoded == library.decode(list(r.pieces)) for r in got)
-
-
-def test_only_pair_merging_models_are_taken():
-    for kind in ("bpe", "unigram"):
-        model = io.BytesIO()
-        sentencepiece.SentencePieceTrainer.train(sentence_iterator=iter(random_texts(200, 12)), model_writer=model, model_type=kind,
-                                                 vocab_size=40, hard_vocab_limit=False, minloglevel=2)
-        with nullcontext() if kind == "bpe" else pytest.raises(ValueError):
-            pieces.require_pair_merging(model.getvalue())
+    assert all(r.text == library.decode(list(r.pieces)) for r in got)
+    same = {i: library.decode(library.encode(t or "")) == (t or "") for i, t, *_ in rows}
+    assert all(r.round_trip == same[r.doc_id] for r in got)
+
+
+def small_model(kind, scores, own=()):
+    """A model with the given pieces; nothing is trained."""
+    model = sentencepiece_model_pb2.ModelProto()
+    for piece, score, type in [("<unk>", 0, 2), ("<s>", 0, 3), ("</s>", 0, 3), *[(p, s, 1) for p, s in scores.items()],
+                               *[(p, 0, 4) for p in own]]:
+        model.pieces.add(piece=piece, score=score, type=type)
+    model.trainer_spec.model_type = getattr(model.trainer_spec, kind)
+    model.normalizer_spec.name = "identity"
+    return model.SerializeToString()
+
+
+@pytest.mark.parametrize("kind", ["BPE", "UNIGRAM"])
+def test_small_models_of_both_kinds(kind):
+    rng = random.Random(5)
+    for trial in range(30):
+        parts = {"".join(rng.choices("abc.", k=rng.randrange(2, 5))) for _ in range(12)} | {"▁" + c for c in "ab"} | {"▁▁"}
+        if kind == "BPE":  # each piece is learned after its parts, as merges are
+            parts = {p[:n] for p in parts for n in range(2, len(p) + 1)}
+        order = [*"▁abc", *sorted(parts, key=lambda p: (len(p), rng.random()))]
+        model = small_model(kind, {p: -float(i) if kind == "BPE" else -rng.randrange(8, 64) / 8 for i, p in enumerate(order)})
+        library, coder = sentencepiece.SentencePieceProcessor(model_proto=model), pieces.PieceCoder(model)
+        for _ in range(200):
+            text = "".join(rng.choices("aabbc. é漢\n", k=rng.randrange(12)))
+            assert coder.encode(text).tolist() == library.encode(text), (order, text)
+
+
+def test_other_models_are_refused():
+    for model in (small_model("WORD", {"a": -1}), small_model("BPE", {"a": -1}, own=["b"]), small_model("BPE", {"a▁b": -1})):
+        with pytest.raises(ValueError):
+            pieces.PieceCoder(model)
 
 
 def ascii_words(text):
