@@ -40,7 +40,7 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 def encode(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The piece ids of every document."""
-    return pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model")).drop("decoded")
+    return pieces.encode_pieces(docs, tokenizer_file("piece_bpe_32k.model"))
 
 
 STAGES = [
