@@ -98,6 +98,15 @@ def period_end(d: Column, grain: str) -> Column:
     raise ValueError(f"unknown grain {grain!r}; expected one of {GRAINS}")
 
 
+def period_ends(lo: Column, hi: Column, grain: str) -> Column:
+    """The last days of every period from the one holding ``lo`` to the one holding ``hi``, as an array."""
+    if grain == "month":
+        firsts = F.sequence(F.trunc(lo, "month"), F.trunc(hi, "month"), F.expr("interval 1 month"))
+        return F.transform(firsts, F.last_day)
+    step = F.expr("interval 7 days" if grain == "week" else "interval 1 day")
+    return F.sequence(period_end(lo, grain), period_end(hi, grain), step)
+
+
 def utc_date(ts: Column | str) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session time zone."""
     c = F.col(ts) if isinstance(ts, str) else ts

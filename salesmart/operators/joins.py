@@ -3,7 +3,7 @@
 A dimension that is unique on its key is attached to a large fact with a
 left join. Three cases keep the plan safe at scale:
 
-* a dimension whose row count is below a checked bound is broadcast;
+* a dimension whose rows and bytes are below a checked bound is broadcast;
 * otherwise the join is a shuffle join on (key, salt): fact rows of *hot*
   keys (found by an earlier aggregate, so their number is bounded) and of a
   null key are spread over ``salt_buckets`` salts, and only the matching
@@ -21,20 +21,26 @@ from pyspark.sql import functions as F
 
 from salesmart.operators.dedupe import check_many_to_one
 
-# Largest dimension, in rows, that is shipped whole to every task.
+# Largest dimension, in rows and in bytes, that is shipped whole to every task.
 BROADCAST_MAX_ROWS = 2_000_000
+BROADCAST_MAX_BYTES = 200_000_000
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int | None = None) -> DataFrame:
-    """Mark ``df`` for broadcast when its row count is proven to be at most ``max_rows``.
+    """Mark ``df`` for broadcast when its rows and their text are proven to be within bounds."""
+    return F.broadcast(df) if is_small(df, max_rows) else df
 
-    The count is taken with a ``limit`` so a huge table is never fully counted
-    just to decide the strategy.
+
+def is_small(df: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether ``df`` has at most ``max_rows`` rows and BROADCAST_MAX_BYTES bytes.
+
+    At most ``max_rows`` + 1 rows are read, so a huge table is never fully counted just to decide
+    the strategy. Text counts with its own length, other values with 16 bytes.
     """
     max_rows = BROADCAST_MAX_ROWS if max_rows is None else max_rows
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    size = sum((F.coalesce(F.octet_length(c), F.lit(0)) if kind == "string" else F.lit(16) for c, kind in df.dtypes), F.lit(16))
+    rows, held = df.limit(max_rows + 1).agg(F.count(F.lit(1)), F.sum(size)).first()
+    return rows <= max_rows and (held or 0) <= BROADCAST_MAX_BYTES
 
 
 def hot_keys(counts: DataFrame, key: str, count_col: str, total: int, partitions: int) -> list:
@@ -68,10 +74,8 @@ def join_dimension(
     if check_unique:
         check_many_to_one(dim, key, name)
     dim_cols = [c for c in dim.columns if c != key]
-    if broadcast_max_rows is None:
-        broadcast_max_rows = BROADCAST_MAX_ROWS
     spark = fact.sparkSession
-    if dim.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+    if is_small(dim, broadcast_max_rows):
         return fact.join(F.broadcast(dim), fact[key].eqNullSafe(dim[key]), "left").select(
             *[fact[c] for c in fact.columns], *[dim[c] for c in dim_cols]
         )

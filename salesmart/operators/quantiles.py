@@ -23,7 +23,6 @@ from pyspark.sql import functions as F
 APPROX_ACCURACY = 10_000
 # Most distinct values read from one confirmed range.
 MAX_CANDIDATES = 100_000
-_MAX_ROUNDS = 8
 
 
 def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], accuracy: int = APPROX_ACCURACY) -> DataFrame:
@@ -36,7 +35,8 @@ def approx_quantiles(df: DataFrame, column: str, probs: Sequence[float], accurac
     return agg.select("n", *[F.col("_qs")[i].alias(f"q{i}") for i in range(len(probs))])
 
 
-def _ranks_for(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+def target_ranks(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
+    """Per probability: the 0-based ranks around position p x (n - 1), and the way between them."""
     out = []
     for p in probs:
         h = p * (n - 1)
@@ -46,7 +46,7 @@ def _ranks_for(n: int, probs: Sequence[float]) -> list[tuple[int, int, float]]:
     return out
 
 
-def _lerp(a: float, b: float, t: float) -> float:
+def interpolate(a: float, b: float, t: float) -> float:
     """Linear interpolation written as NumPy does, for identical rounding."""
     diff = b - a
     return b - diff * (1 - t) if t >= 0.5 else a + diff * t
@@ -85,7 +85,7 @@ def exact_quantiles_many(
         if n == 0:
             out[c] = (0, [None for _ in wanted[c]])
             continue
-        ranks[i] = _ranks_for(n, wanted[c])
+        ranks[i] = target_ranks(n, wanted[c])
         targets = sorted({k for lo, hi, _ in ranks[i] for k in (lo, hi)})
         if n <= MAX_CANDIDATES:
             problems += [(i, k, None, None) for k in targets]
@@ -109,15 +109,13 @@ def exact_quantiles_many(
     stats = _solve(df, cols, v, problems, sizes)
     for i, c in enumerate(cols):
         if c not in out:
-            out[c] = (row[f"n_{i}"], [_lerp(stats[(i, lo)], stats[(i, hi)], t) for lo, hi, t in ranks[i]])
+            out[c] = (row[f"n_{i}"], [interpolate(stats[(i, lo)], stats[(i, hi)], t) for lo, hi, t in ranks[i]])
     return out, extras
 
 
 def _solve(df: DataFrame, cols, v, problems, sizes) -> dict[tuple[int, int], float]:
     result: dict[tuple[int, int], float] = {}
-    for _ in range(_MAX_ROUNDS):
-        if not problems:
-            return result
+    while problems:
         ranges = sorted({(i, lo, hi) for i, _, lo, hi in problems}, key=repr)
         # Whole-column ranges are known; the others are counted in one job (rows below and inside).
         info = {(i, lo, hi): (0, sizes[i]) for i, lo, hi in ranges if lo is None and hi is None}
@@ -173,8 +171,11 @@ def _solve(df: DataFrame, cols, v, problems, sizes) -> dict[tuple[int, int], flo
                     if seen > k:
                         result[(i, k)] = float(val)
                         break
-        problems = _narrow(df, cols, v, retry, info)
-    raise RuntimeError("could not isolate the requested order statistics")
+        narrowed = _narrow(df, cols, v, retry, info)
+        if narrowed == problems:
+            raise RuntimeError("could not isolate the requested order statistics")
+        problems = narrowed
+    return result
 
 
 def _narrow(df: DataFrame, cols, v, retry, info):

@@ -12,7 +12,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from salesmart.functions.dates import parse_order_date, period_end, period_start, utc_date
+from salesmart.functions.dates import parse_order_date, period_end, period_ends, period_start, utc_date
 from salesmart.functions.money import imputed_revenue
 from salesmart.schemas import SALE_COLUMNS, SUM_MONEY
 from salesmart.session import materialize
@@ -49,17 +49,7 @@ def trend_dense(rows: DataFrame, grain: str = "month") -> DataFrame:
     d = F.col("order_date")
     sums = _sums(rows, period_end(d, grain))
     bounds = rows.agg(F.min("order_date").alias("lo"), F.max("order_date").alias("hi")).where(F.col("lo").isNotNull())
-    if grain == "day":
-        spine = bounds.select(F.explode(F.sequence("lo", "hi")).alias("bucket"))
-    elif grain == "week":
-        lo, hi = period_end(F.col("lo"), "week"), period_end(F.col("hi"), "week")
-        spine = bounds.select(F.explode(F.sequence(lo, hi, F.expr("interval 7 days"))).alias("bucket"))
-    elif grain == "month":
-        lo, hi = F.trunc(F.col("lo"), "month"), F.trunc(F.col("hi"), "month")
-        firsts = bounds.select(F.explode(F.sequence(lo, hi, F.expr("interval 1 month"))).alias("first"))
-        spine = firsts.select(F.last_day("first").alias("bucket"))
-    else:
-        raise ValueError(f"unknown grain {grain!r}")
+    spine = bounds.select(F.explode(period_ends(F.col("lo"), F.col("hi"), grain)).alias("bucket"))
     out = spine.join(sums, "bucket", "left")
     return out.select("bucket", F.coalesce(F.col("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"))
 

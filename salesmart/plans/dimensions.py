@@ -2,11 +2,10 @@
 
 Rows are applied in ascending ``src_row`` batches. Within a batch the first
 row per key is taken; keys already stored are left alone (first row wins),
-new keys are inserted. Each batch writes a new data folder and then commits
-it together with the last ``src_row`` it covers, so:
+new keys are inserted. Each batch writes a new data folder and then commits it, so:
 
-* a run applies exactly the rows after the last committed one, whether the
-  sheet has grown, the run before was stopped, or nothing is new;
+* every run offers all rows of its sheet, and only keys that are not stored yet are added, whether
+  the sheet has grown at its end or in between, the run before was stopped, or nothing is new;
 * a batch folder written but never committed is ignored.
 """
 
@@ -42,19 +41,16 @@ def upsert_dimension(
     """Merge ``rows`` into the dimension under ``root``; return the stored dimension.
 
     ``clean`` turns a batch of sheet rows into dimension rows (first row per
-    key, cleaned text). The rows after the last committed ``src_row`` are
-    applied in ``batches`` ranges of equal width. Rows without a ``src_row``
-    are offered in every run; a stored key keeps its row. ``stop_after``
-    applies at most that many batches (to model an interrupted run).
+    key, cleaned text). Rows are applied in ``batches`` ranges of ``src_row`` of equal width, those
+    without one in the first; a stored key keeps its row. ``stop_after`` applies at most that many
+    batches (to model an interrupted run).
     """
     spark = rows.sparkSession
     schema = clean(rows.limit(0)).schema
-    last = store.last_position(spark, root)
-    pending = rows if last is None else rows.where(F.col("src_row").isNull() | (F.col("src_row") > last))
-    found = pending.agg(F.min("src_row").alias("lo"), F.max("src_row").alias("hi"), F.count(F.lit(1)).alias("n")).first()
+    found = rows.agg(F.min("src_row").alias("lo"), F.max("src_row").alias("hi"), F.count(F.lit(1)).alias("n")).first()
     if not found["n"]:
         return stored_dimension(spark, root, schema)
-    low = found["lo"] if found["lo"] is not None else (last or 0)
+    low = found["lo"] if found["lo"] is not None else 0
     high = found["hi"] if found["hi"] is not None else low
     span = max(1, math.ceil((high - low + 1) / batches))
     first = max(store.committed_batches(spark, root), default=-1) + 1
@@ -63,11 +59,11 @@ def upsert_dimension(
         if start > high:
             break
         part = F.col("src_row").between(start, end)
-        batch = clean(pending.where(part | F.col("src_row").isNull() if b == 0 else part))
+        batch = clean(rows.where(part | F.col("src_row").isNull() if b == 0 else part))
         existing = stored_dimension(spark, root, schema).select(key)
         new = batch.join(existing, batch[key].eqNullSafe(existing[key]), "left_anti")
         folder = f"{root.rstrip('/')}/data/batch-{first + b:06d}-{uuid.uuid4().hex[:8]}"
         new.write.parquet(folder)
-        if not store.commit_batch(spark, root, first + b, folder, end):
+        if not store.commit_batch(spark, root, first + b, folder):
             raise RuntimeError(f"another run is merging into {root}")
     return stored_dimension(spark, root, schema)

@@ -15,21 +15,24 @@ from salesmart import labels
 from salesmart.functions.dates import parse_order_date
 from salesmart.functions.display import delta_label, grouped_integer, money_label
 from salesmart.functions.money import margin, margin_pct
-from salesmart.functions.text import strip_ws
+from salesmart.functions.text import fold_label, strip_ws
 from salesmart.operators import defects, quality
 from salesmart.operators.calendar import date_dimension as calendar_days
 from salesmart.operators.cleaning import clean_clients, clean_products, fill_unknown
 from salesmart.operators.dedupe import check_many_to_one, dedupe_rows, first_rows, key_violations
 from salesmart.operators.filters import FilterState, apply_filter, date_range_state, period_presets, preset_state
-from salesmart.operators.joins import hot_keys, join_dimension
+from salesmart.operators.joins import broadcast_if_small, hot_keys, join_dimension
 from salesmart.operators.measures import (
     cross_tab,
     kpi_comparison,
     kpi_totals,
+    measures_by_day,
     product_breakdown,
     revenue_by,
     star_measures,
 )
+from salesmart.operators.migration import segment_migration, segment_snapshots
+from salesmart.operators.nearest import nearest_terms
 from salesmart.operators.outliers import approx_fence
 from salesmart.operators.segments import approx_rfm_edges, frequency_ranks, rfm_metrics as client_metrics
 from salesmart.operators.timeseries import (
@@ -40,23 +43,28 @@ from salesmart.operators.timeseries import (
     trend_dense,
     trend_sparse,
 )
-from salesmart.operators.vocab import canonicalize
+from salesmart.operators.vocab import canonicalize, vocabulary
 from salesmart.plans import dashboard
 from salesmart.plans.dimensions import upsert_dimension
-from salesmart.plans.mart import Mart, read_published_fact, typed_lines, write_mart
-from salesmart.schemas import SALE_COLUMNS
+from salesmart.plans.mart import Mart, read_fact, read_published_fact, typed_lines, write_fact, write_mart
+from salesmart.schemas import SALE_COLUMNS, SUM_MONEY
 from salesmart.session import materialize, scratch_path
 from salesmart.sources import csv as csv_io
-from salesmart.sources.feed import parse_feed
+from salesmart.sources.feed import FIELDS, parse_feed, read_feed_files, write_feed
 from salesmart.sources.tables import read_buyers, read_canon, read_feed, read_goods, read_raw_sheets, read_sales
 
+
 def _mart(spark: SparkSession, folder: str) -> Mart:
     return Mart(read_raw_sheets(spark, folder))
 
 
-def _fact(spark: SparkSession, folder: str) -> DataFrame:
-    """The clean fact for answers that never read the ABC class or the client segment."""
-    return _mart(spark, folder).joined_fact(labels=False)
+def _fact(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """These columns of the clean fact; no table is built that they don't need."""
+    return _mart(spark, folder).joined_fact(columns)
+
+
+SALE = ("order_id", "order_date", "revenue")
+MEMBERS = ("region", "category")
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:
@@ -104,6 +112,27 @@ def canonicalize_labels(spark: SparkSession, folder: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
+def vocabulary_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Typed regions and categories that the vocabularies lack, the revenue they hold and the closest known term."""
+    raw, lines = read_raw_sheets(spark, folder), _mart(spark, folder).typed
+    parts = []
+    for domain, sheet, key, label in (("region", raw.buyers, "client_id", "region"), ("category", raw.goods, "product_id", "category")):
+        terms = vocabulary(raw.canon, domain).select("term", "display")
+        typed = sheet.where(F.col(label).isNotNull()).select(fold_label(F.col(label)).alias("folded"), F.col(label).alias("raw"))
+        counted = typed.groupBy("folded").agg(F.count_distinct("raw").alias("spellings"), F.count("*").alias("sheet_rows"))
+        gaps = counted.join(broadcast_if_small(terms), F.col("folded") == F.col("term"), "left_anti")
+        # Lines are summed per key first, so a busy client passes one row.
+        sold = lines.groupBy(key).agg(F.sum("revenue_filled").alias("revenue"))
+        held = join_dimension(sold, first_rows(sheet, key).select(key, fold_label(F.col(label)).alias("folded")), key, check_unique=False)
+        found = nearest_terms(gaps.join(held.groupBy("folded").agg(F.sum("revenue").alias("revenue")), "folded", "left"), "folded", terms)
+        shown = terms.groupBy("term").agg(F.min("display").alias("closest_display"))
+        parts.append(found.join(broadcast_if_small(shown), F.col("nearest.term") == F.col("term"), "left").select(
+            F.lit(domain).alias("domain"), "folded", "spellings", "sheet_rows",
+            F.coalesce("revenue", F.lit(0)).cast(SUM_MONEY).alias("revenue"), "nearest.distance",
+            F.col("nearest.term").alias("closest_term"), "closest_display"))
+    return parts[0].unionByName(parts[1])
+
+
 def strip_dimension_text(spark: SparkSession, folder: str) -> DataFrame:
     """Client names, client types and product names without outer white space, one row per field."""
     b = read_buyers(spark, folder)
@@ -200,8 +229,7 @@ def line_margin(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_iqr_fence(spark: SparkSession, folder: str) -> DataFrame:
     """Exact revenue quartiles, IQR and upper fence over the imputed lines (one row)."""
-    lines = _lines(spark, folder)
-    st = revenue_stats(lines, "revenue_filled")
+    st = _mart(spark, folder).stats
     return spark.range(1).select(
         F.lit(st.n).cast("long").alias("n"), F.lit(st.q1).cast("double").alias("q1"),
         F.lit(st.q3).cast("double").alias("q3"), F.lit(st.iqr).cast("double").alias("iqr"),
@@ -318,7 +346,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     """Sorted distinct regions and categories of the clean fact, with positions and counts."""
-    return quality.distinct_members(_fact(spark, folder))
+    return quality.distinct_members(_fact(spark, folder, *MEMBERS))
 
 
 def abc_classes(spark: SparkSession, folder: str) -> DataFrame:
@@ -357,6 +385,11 @@ def segment_client_counts(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.where(F.col("segment").isNotNull()).groupBy("segment").agg(F.count(F.lit(1)).alias("clients"))
 
 
+def segment_migration_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients that moved between RFM segments, or stayed, from each month's end to the next."""
+    return segment_migration(segment_snapshots(_lines(spark, folder), date="sale_date", revenue="revenue_filled"))
+
+
 def approx_rfm_edges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch quartile edges of recency, frequency rank and monetary value."""
     lines = _lines(spark, folder)
@@ -395,7 +428,7 @@ def star_measures_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def product_revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, margin, quantity and lines per product and category, ranked by revenue."""
-    return product_breakdown(_fact(spark, folder))
+    return product_breakdown(_fact(spark, folder, "product_name", "category", "revenue", "margin", "quantity"))
 
 
 # ---- dashboard ------------------------------------------------------------------------
@@ -414,7 +447,7 @@ def period_presets_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def filtered_fact(spark: SparkSession, folder: str) -> DataFrame:
     """Example state: last quarter by months, the first two regions, outliers excluded."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE, "client_id", "product_id", *MEMBERS, "is_outlier")
     state = preset_state(fact, "quarter", "months", regions=_first_members(fact, "region", 2), keep_outliers=False)
     return apply_filter(fact, state).select("order_id", "order_date", "client_id", "product_id",
                                             "region", "category", "revenue", "is_outlier")
@@ -426,13 +459,13 @@ def _comparison_state(fact: DataFrame) -> FilterState:
 
 def kpi_period_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Example state: last quarter by months, the first category, outliers excluded."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE, *MEMBERS, "is_outlier")
     return kpi_comparison(fact, _comparison_state(fact))
 
 
 def kpi_delta_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The KPI card arrow labels of the period comparison's deltas."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE, *MEMBERS, "is_outlier")
     k = kpi_comparison(fact, _comparison_state(fact))
     arr = F.array(*[F.struct(F.lit(n).alias("kpi"), F.col(f"{n}_delta_pct").alias("delta"))
                     for n in ("revenue", "transactions", "average_order")])
@@ -441,61 +474,61 @@ def kpi_delta_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def kpi_totals_job(spark: SparkSession, folder: str) -> DataFrame:
     """KPIs over the whole date range, all members, outliers kept."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE)
     return kpi_totals(apply_filter(fact, date_range_state(fact)))
 
 
 def opening_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue, transactions and average order of the last six months against the six before."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE)
     return kpi_comparison(fact, preset_state(fact, "default", "months"))
 
 
-def _default_rows(spark: SparkSession, folder: str) -> tuple[DataFrame, FilterState]:
-    fact = _fact(spark, folder)
-    state = preset_state(fact, "default", "months")
-    return apply_filter(fact, state), state
+def _default_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
+    """Dates, revenues and further columns of the last six months."""
+    fact = _fact(spark, folder, "order_date", "revenue", *columns)
+    return apply_filter(fact, preset_state(fact, "default", "months"))
 
 
 def outlier_points(spark: SparkSession, folder: str) -> DataFrame:
     """Date and revenue of each flagged line in the default six-month window."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, "is_outlier")
     return rows.where(F.col("is_outlier") == 1).select("order_date", "revenue")
 
 
 def trend_dense_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day, week (by Sunday) and month (by last day) of the default window, empty periods zero."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder)
     return by_grain(rows, trend_dense)
 
 
 def trend_sparse_job(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per day, week (by Monday) and month (by first day) of the default window, empty periods omitted."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder)
     return by_grain(rows, trend_sparse)
 
 
 def revenue_by_region(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per region over the default window, ranked ascending."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, "region")
     return revenue_by(rows, "region", ascending=True)
 
 
 def revenue_by_category(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue per category over the default window, ranked descending."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, "category")
     return revenue_by(rows, "category", ascending=False)
 
 
 def region_category_matrix(spark: SparkSession, folder: str) -> DataFrame:
     """Region x category revenue over the default window, long form, empty cells zero."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, *MEMBERS)
     return cross_tab(rows, "region", "category")
 
 
 def amount_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The region breakdown with scaled money labels and space-grouped bar labels."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, "region")
     by = revenue_by(rows, "region", ascending=True)
     return by.select("region", "revenue", money_label(F.col("revenue")).alias("money_label"),
                      grouped_integer(F.col("revenue")).alias("bar_label"))
@@ -503,7 +536,7 @@ def amount_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def category_short_labels(spark: SparkSession, folder: str) -> DataFrame:
     """The category breakdown with each category's short display name."""
-    rows, _ = _default_rows(spark, folder)
+    rows = _default_rows(spark, folder, "category")
     by = revenue_by(rows, "category", ascending=False)
     shorts = read_canon(spark, folder).where((F.col("domain") == "category") & F.col("short_label").isNotNull()) \
         .select(F.col("display").alias("category"), F.col("short_label").alias("_short")).distinct()
@@ -516,10 +549,39 @@ def category_short_labels(spark: SparkSession, folder: str) -> DataFrame:
 
 def dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
     """The dashboard's answer to the default state (six months, all members, monthly trend)."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, *SALE, *MEMBERS, "is_outlier")
     return dashboard.dashboard_report(fact, preset_state(fact, "default", "months"))
 
 
+def stored_fact_dashboards(spark: SparkSession, folder: str) -> DataFrame:
+    """Every preset period's dashboard, with and without outliers, answered from a fact that is cleaned and stored once."""
+    path = scratch_path(spark, "fact")
+    write_fact(_mart(spark, folder), path)
+    fact = read_fact(spark, path)
+    windows = period_presets(fact).where("mode = 'months' and end_date is not null").orderBy("preset").collect()
+    asked = [(w["preset"], kept, FilterState(w["start_date"], w["end_date"], keep_outliers=kept)) for w in windows for kept in (True, False)]
+    if not asked:
+        return spark.createDataFrame([], "preset string, outliers_kept boolean, section string, key1 string, key2 string, value double")
+    names = F.array(*[F.struct(F.lit(preset).alias("preset"), F.lit(kept).alias("outliers_kept")) for preset, kept, _ in asked])
+    found = dashboard.dashboard_reports(fact, [state for *_, state in asked])
+    return found.select(F.get(names, F.col("state")).alias("s"), "*").select("s.*", "section", "key1", "key2", "value")
+
+
+def browser_feed_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Write the clean fact as the browser dashboard's JSON-lines feed; the records as read back."""
+    path = scratch_path(spark, "feed")
+    write_feed(_fact(spark, folder, *FIELDS), path)
+    return parse_feed(read_feed_files(spark, path))[0].drop("line_no")
+
+
+def bi_star_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Export the star schema as CSV and compute a BI tool's measures per day from the files alone."""
+    mart, facts, days = _mart(spark, folder), scratch_path(spark, "fact-csv"), scratch_path(spark, "dates-csv")
+    csv_io.export_fact(mart.fact, facts)
+    csv_io.export_dates(mart.date_dimension, days)
+    return measures_by_day(csv_io.read_csv_with_bom(spark, facts), csv_io.read_csv_with_bom(spark, days, mart.date_dimension.schema))
+
+
 def page_feed_parse(spark: SparkSession, folder: str) -> DataFrame:
     """Typed records of the JSON-lines export; broken lines are written to a quarantine table."""
     records, quarantine = parse_feed(read_feed(spark, folder))
@@ -537,13 +599,13 @@ def browser_dashboard_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     """Seven-day moving average of daily revenue over the whole history (zero days count)."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, "order_date", "revenue")
     return moving_average(trend_dense(fact, "day"), 7)
 
 
 def revenue_seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue split into trend, yearly seasonal pattern and remainder."""
-    fact = _fact(spark, folder)
+    fact = _fact(spark, folder, "order_date", "revenue")
     return seasonal_decomposition(trend_dense(fact, "month"))
 
 

@@ -27,11 +27,11 @@ ABC classes.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.dates import calendar_columns
@@ -111,29 +111,36 @@ class Mart:
         def find() -> list:
             counts = self.typed.groupBy(key).agg(F.count(F.lit(1)).alias("lines"))
             partitions = int(self.typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-            return hot_keys(counts, key, "lines", self.stats.rows, partitions)
+            return hot_keys(counts, key, "lines", self.typed.count(), partitions)
 
         return find
 
-    def joined_fact(self, labels: bool = True) -> DataFrame:
-        """The 26-column clean fact, not stored; without ``labels`` segments and ABC classes are null."""
-        clients = self.clients.select("client_id", "client_name", "client_type", "region")
-        products = self.products.select("product_id", "product_name", "category")
-        if labels:
-            clients = clients.join(self.rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
-            products = products.join(self.abc.select("product_name", "abc_class"), "product_name", "left")
-        else:
-            clients = clients.withColumn("client_segment", F.lit(None).cast("string"))
-            products = products.withColumn("abc_class", F.lit(None).cast("string"))
+    def joined_fact(self, columns: Sequence[str] = CLEAN_FACT_COLUMNS) -> DataFrame:
+        """These columns of the clean fact, not stored.
+
+        Only tables that hold one of them are built and joined: without the outlier columns no
+        quantile is searched, and without attributes of a dimension it is not cleaned.
+        """
+        wanted = set(columns)
+        rows = self.lines if wanted & {"z_score", "is_outlier"} else self.typed
         # Both sides are unique by construction (checked dimensions joined to per-key tables).
-        joined = join_dimension(self.lines, clients, "client_id", hot=self._hot("client_id"), check_unique=False)
-        filled = fill_unknown(join_dimension(joined, products, "product_id", hot=self._hot("product_id"), check_unique=False))
+        if wanted & {"client_name", "client_type", "region", "client_segment"}:
+            clients = self.clients.select("client_id", "client_name", "client_type", "region")
+            if "client_segment" in wanted:
+                clients = clients.join(self.rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
+            rows = join_dimension(rows, clients, "client_id", hot=self._hot("client_id"), check_unique=False)
+        if wanted & {"product_name", "category", "abc_class"}:
+            products = self.products.select("product_id", "product_name", "category")
+            if "abc_class" in wanted:
+                products = products.join(self.abc.select("product_name", "abc_class"), "product_name", "left")
+            rows = join_dimension(rows, products, "product_id", hot=self._hot("product_id"), check_unique=False)
+        filled = fill_unknown(rows, [c for c in ("region", "client_type", "category") if c in rows.columns])
         renamed = {
             "order_date": F.col("sale_date"), "quantity": F.col("quantity_fixed"), "revenue": F.col("revenue_filled"),
             "margin": margin(F.col("revenue_filled"), F.col("cost")),
             "margin_pct": margin_pct(F.col("revenue_filled"), F.col("cost")), **calendar_columns(F.col("sale_date")),
         }
-        return filled.select(*[renamed.get(c, F.col(c)).alias(c) for c in CLEAN_FACT_COLUMNS])
+        return filled.select(*[renamed[c].alias(c) if c in renamed else c for c in columns])
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -160,6 +167,23 @@ class MartOutput:
     quality_report: str
 
 
+def write_fact(mart: Mart, path: str) -> None:
+    """Store the clean fact under ``path`` in one folder per month."""
+    parts = int(mart.typed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Each month is dealt over several tasks by order, so neither a busy day nor the undated lines
+    # meet in one; files are sorted by date, so a date window prunes folders and row groups.
+    share = F.pmod(F.xxhash64("order_id", "product_id", "client_id"), F.lit(max(4, parts // 8)))
+    (mart.joined_fact().repartition(parts, "month", share).sortWithinPartitions("month", "order_date")
+     .write.partitionBy("month").parquet(path))
+
+
+def read_fact(spark: SparkSession, path: str) -> DataFrame:
+    """A stored clean fact, columns in fact order."""
+    df = spark.read.parquet(path)
+    # ``month`` comes back from the folder names; cast every column to its declared type.
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_FACT_SCHEMA.fields])
+
+
 def write_mart(mart: Mart, root: str) -> MartOutput:
     """Write the fact (partitioned by month), date dimension and quality report, then publish.
 
@@ -173,12 +197,7 @@ def write_mart(mart: Mart, root: str) -> MartOutput:
     spark = mart.raw.sales.sparkSession
     snap = store.new_snapshot(root)
     out = MartOutput(snap, f"{snap}/fact", f"{snap}/date_dimension", f"{snap}/quality_report")
-    # Each month is dealt over several tasks by order, so neither a busy day nor the undated lines
-    # meet in one; files are sorted by date, so a date window prunes folders and row groups.
-    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    share = F.pmod(F.xxhash64("order_id", "product_id", "client_id"), F.lit(max(4, parts // 8)))
-    (mart.joined_fact().repartition(parts, "month", share).sortWithinPartitions("month", "order_date")
-     .write.partitionBy("month").parquet(out.fact))
+    write_fact(mart, out.fact)
     # The side tables read the written fact, so the joins run only once.
     written = Mart(mart.raw)
     written.__dict__.update(mart.__dict__, fact=spark.read.parquet(out.fact).select(*CLEAN_FACT_COLUMNS))
@@ -195,6 +214,4 @@ def read_published_fact(spark, root: str) -> DataFrame:
     snap = store.current(spark, root)
     if snap is None:
         raise FileNotFoundError(f"nothing published under {root}")
-    df = spark.read.parquet(f"{snap}/fact")
-    # ``month`` comes back from the folder names; cast every column to its declared type.
-    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in CLEAN_FACT_SCHEMA.fields])
+    return read_fact(spark, f"{snap}/fact")

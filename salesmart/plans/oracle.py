@@ -509,7 +509,16 @@ SELECT CAST(d AS DATE) AS date, year(d) AS year, strftime(d, '%Y-%m') AS month,
        year(d) || 'Q' || quarter(d) AS quarter, CAST(weekofyear(d) AS VARCHAR) AS week, dayname(d) AS dow
 FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
 
+CLEAN_FACT_SQL = f"""WITH {_FACT.strip()}
+SELECT order_id, order_date, client_id, product_id, quantity, unit_price, discount, revenue, cost, manager, client_name,
+       client_type, region, product_name, category, z_score, is_outlier, margin,
+       CASE WHEN revenue <> 0 THEN CAST(round_even(CAST(margin AS DECIMAL(38,10)) * 100 / revenue, 2) AS DOUBLE) END AS margin_pct,
+       year(order_date) AS year, month, year(order_date) || 'Q' || quarter(order_date) AS quarter,
+       CAST(weekofyear(order_date) AS VARCHAR) AS week, dayname(order_date) AS dow, abc_class, client_segment
+FROM fact"""
+
 ORACLE_SQL.update({
+    "clean_sales_mart": CLEAN_FACT_SQL,
     "rfm_scores": RFM_SCORES_SQL,
     "rfm_segments": RFM_SEGMENTS_SQL,
     "segment_client_counts": SEGMENT_COUNTS_SQL,

@@ -9,7 +9,7 @@ Python UDF.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.functions.text import strip_ws
@@ -88,3 +88,17 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
         is_outlier.cast("int").alias("is_outlier"),
     )
     return records, quarantine
+
+
+def write_feed(fact: DataFrame, path: str) -> None:
+    """Write the clean fact as a folder of JSON-lines files, one object of the seven fields per row.
+
+    Money is written as a JSON number with both decimal places, dates as 'YYYY-MM-DD'; nulls are left out.
+    """
+    fact.select(*FIELDS).write.option("dateFormat", "yyyy-MM-dd").option("encoding", "UTF-8").json(path)
+
+
+def read_feed_files(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of a JSON-lines folder as a feed table; text files hold no line numbers, so ``line_no`` is null."""
+    lines = spark.read.schema("record string").option("lineSep", "\n").text(path)
+    return lines.select(F.col("_metadata.file_name").alias("feed_file"), F.lit(None).cast("long").alias("line_no"), "record")

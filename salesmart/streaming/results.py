@@ -37,7 +37,8 @@ def merge_updates(updates: DataFrame, batch_id: int, root: str, keys: Sequence[s
         folder = f"{own}/snapshots/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
         fresh.coalesce(1).write.parquet(folder)
         updates.unpersist()
-        store.commit_batch(spark, own, batch_id, folder)
+        if not store.commit_batch(spark, own, batch_id, folder):
+            raise OSError(f"could not record batch {batch_id} of {own}")
         done[batch_id] = folder
     if batch_id == max(done) and store.current(spark, root) != done[batch_id]:
         store.publish(spark, root, done[batch_id])

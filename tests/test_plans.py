@@ -58,6 +58,10 @@ def test_answers_build_only_the_tables_they_read(spark, data_dir, monkeypatch):
         m.setattr(mart, "rfm_segments", unread)
         m.setattr(mart, "abc_classes", unread)
         assert jobs.opening_view_kpis(spark, folder).count() == 1
+    with monkeypatch.context() as m:
+        for name in ("revenue_stats", "join_dimension", "clean_clients", "clean_products"):
+            m.setattr(mart, name, unread)
+        assert jobs.opening_view_kpis(spark, folder).count() == 1 and jobs.trend_dense_job(spark, folder).count()
 
 
 def test_a_busy_day_and_undated_lines_are_written_by_several_tasks(spark, data_dir, scratch):

@@ -8,6 +8,7 @@ from decimal import Decimal
 import pytest
 
 from salesmart.operators.cleaning import clean_clients
+from salesmart.operators.dedupe import first_rows
 from salesmart.plans.dimensions import upsert_dimension
 from salesmart.sources import csv as csv_io
 from salesmart.sources import store
@@ -98,6 +99,14 @@ def test_upsert_applies_rows_that_a_longer_sheet_adds(spark, scratch, data_dir,
     assert sorted(map(tuple, grown.collect()), key=repr) == sorted(map(tuple, clean(buyers).collect()), key=repr)
 
 
+def test_upsert_finds_clients_inserted_in_the_middle_of_a_later_sheet(spark, scratch):
+    schema = "client_id string, src_row long"
+    first, second = [("a", 1), ("b", 2)], [("a", 1), ("new", 2), ("b", 3), ("a", 4)]
+    for sheet in (first, second, second):
+        stored = upsert_dimension(spark.createDataFrame(sheet, schema), "client_id", scratch, lambda df: first_rows(df, "client_id"))
+    assert {tuple(r) for r in stored.collect()} == {("a", 1), ("b", 2), ("new", 2)} and stored.count() == 3
+
+
 def test_feed_takes_whole_objects_only_and_rounds_exactly(spark):
     lines = ['{"revenue": 12.345000000000001} tail', '{"revenue": 1}{"revenue": 2}', '{"revenue": 1},{"revenue": 2}',
              '{"revenue": 12.345000000000001}', '{"revenue": 12.345}', '{"revenue": 1, "revenue": 2}', '[1]', "7"]

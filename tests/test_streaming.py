@@ -2,8 +2,9 @@
 
 import pytest
 
+from salesmart.sources import store
 from salesmart.sources.tables import read_sales
-from salesmart.streaming import landing, monitors, replay
+from salesmart.streaming import landing, monitors, replay, results
 from tests.support import diff_multisets, spark_rows
 
 
@@ -43,3 +44,20 @@ def test_a_failed_move_stops_the_batch(sales, scratch, monkeypatch):
     monkeypatch.setattr(landing, "fs_rename", lambda *_: False)
     with pytest.raises(OSError):
         landing.land_batch(sales.limit(10), 0, f"{scratch}/table")
+
+
+def test_a_result_that_cannot_be_recorded_is_not_published(spark, scratch, monkeypatch):
+    def merge(batch, value):
+        results.merge_updates(spark.createDataFrame([("x", value)], "k string, v int"), batch, scratch, ["k"])
+
+    def shown():
+        return [r["v"] for r in results.read_results(spark, scratch, "k string, v int").collect()]
+
+    merge(0, 1)
+    with monkeypatch.context() as m:
+        m.setattr(store, "commit_batch", lambda *_: False)
+        with pytest.raises(OSError):
+            merge(1, 5)
+    assert shown() == [1]
+    merge(1, 5)
+    assert shown() == [5]
