@@ -3,7 +3,8 @@
 The trees are trained on a bounded sample of the pages themselves. There, elements whose tag, class
 or id says what they are (an article, a menu, comments) give the labels; in a copy of every example
 these names are hidden, so that the trees also learn from text density, links, depth and siblings
-and can judge pages that name nothing.
+and can judge pages that name nothing. Every class and id also gets a weight of its own: how often
+its elements were main text in the sample.
 """
 
 from __future__ import annotations
@@ -11,6 +12,8 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pandas as pd
@@ -34,11 +37,15 @@ MAIN_NAMES = frozenset("article main content post entry story text".split())
 OTHER_NAMES = frozenset("nav footer aside header menu sidebar ad ads advert advertisement banner cookie notice comment "
                         "comments reply replies breadcrumb breadcrumbs related promo sponsored share social newsletter "
                         "subscribe popup modal widget login search form".split())
+# With one of these words, a class such as has-sidebar or comments-open tells a state, not what the element is.
+STATES = frozenset("has no not is with without open opened closed enabled disabled allowed active on off show shown hide "
+                   "hidden supports".split())
 NAME = re.compile(r"[a-z]+")
+TOKEN_SLOTS = 2 ** 14
 SPACE = re.compile(r"\s+")
-FEATURES = 16
+FEATURES = 18
 PAGES_AT_ONCE = 100
-NAMED = slice(0, 4)
+NAMED = [0, 1, 2, 3, 16, 17]
 
 
 class Page(HTMLParser):
@@ -47,6 +54,7 @@ class Page(HTMLParser):
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names = ["#page"], [0], [frozenset()]
+        self.tokens = [[]]
         self.open, self.runs, self.block = [0], [], 0
         self.feed(html)
         self.close()
@@ -64,10 +72,13 @@ class Page(HTMLParser):
             self._end(*CLOSES[tag])
         if tag in VOID:
             return
-        words = " ".join(v for k, v in attrs if v and k in ("class", "id", "role"))
+        # The names of body and html are about the whole page.
+        words = [] if tag in ("body", "html") else " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower().split()
+        parts = [part for part in map(NAME.findall, words) if STATES.isdisjoint(part)]
         self.tags.append(tag)
+        self.tokens.append([crc32(w.encode("utf-8", "replace")) % TOKEN_SLOTS for w in words])
         self.parents.append(self.open[-1])
-        self.names.append(frozenset(NAME.findall(f"{tag} {words.lower()}")))
+        self.names.append(frozenset([tag, *chain.from_iterable(parts)]))
         self.open.append(len(self.tags) - 1)
 
     def handle_endtag(self, tag: str) -> None:
@@ -90,8 +101,11 @@ class Page(HTMLParser):
                 return
 
 
-def features(page: Page) -> tuple[np.ndarray, np.ndarray]:
-    """Feature rows of the page's elements, and the characters in each one's subtree."""
+def features(page: Page, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Feature rows of the page's elements, and the characters in each one's subtree.
+
+    ``weights`` has the learned weight of each slot for classes and ids.
+    """
     n, parents = len(page.tags), page.parents
     own, links, pieces, marks = np.zeros(n), np.zeros(n), np.zeros(n), np.zeros(n)
     for node, _, text in page.runs:
@@ -123,12 +137,13 @@ def features(page: Page) -> tuple[np.ndarray, np.ndarray]:
         main[i] = 1.0 if names & MAIN_NAMES else 0.9 * main[up]
         other[i] = 1.0 if names & OTHER_NAMES else 0.9 * other[up]
     up = np.array(parents)
+    told = np.array([weights[slots].mean() if slots else 0.0 for slots in page.tokens])
     main, other, children = np.array(main, dtype=float), np.array(other, dtype=float), np.array(children)
     rows = np.stack([
         main, other, main[up], other[up],
         np.log1p(own), np.log1p(total), linked_total / (total + 1), total / nodes, marked / (total + 1),
         np.array(depth), np.array(place), children, children[up], total / (total[up] + 1),
-        total / (parts + 1), np.arange(n) / n,
+        total / (parts + 1), np.arange(n) / n, told, told[up],
     ], axis=1)
     return rows, np.where(hidden, 0, total)
 
@@ -139,19 +154,34 @@ def named_labels(rows: np.ndarray) -> np.ndarray:
     return np.where((main == 0) & (other == 0), dense, main > other).astype(float)
 
 
-def train(pages: list[str]) -> BoostedTrees:
-    """Trees fitted to the elements of ``pages``: as they are, without names, and with names swapped.
+def token_weights(pages: list[Page]) -> np.ndarray:
+    """Per slot: how much more often than others the elements with its classes or ids are main text, from -1 to 1."""
+    count, main = np.zeros(TOKEN_SLOTS), np.zeros(TOKEN_SLOTS)
+    for page in pages:
+        rows, totals = features(page, count * 0)
+        for slots, label, total in zip(page.tokens, named_labels(rows), totals):
+            if total:
+                np.add.at(count, slots, 1)
+                np.add.at(main, slots, label)
+    return (main - count * (main.sum() / max(count.sum(), 1))) / (count + 10)
+
+
+def train(htmls: list[str]) -> tuple[BoostedTrees, np.ndarray]:
+    """Trees fitted to the elements of pages: as they are, without names, and with names swapped; and token weights.
 
     The last teaches that a name outweighs looks: what reads like an article but is named as
     comments is not main text.
     """
-    rows = np.concatenate([np.zeros((1, FEATURES)), *[features(Page(html))[0] for html in pages]])
+    pages = [Page(html) for html in htmls]
+    weights = token_weights(pages)
+    rows = np.concatenate([np.zeros((1, FEATURES)), *[features(page, weights)[0] for page in pages]])
     labels, unnamed = named_labels(rows), rows.copy()
     unnamed[:, NAMED] = 0
     named = rows[:, 0] != rows[:, 1]
     swapped = rows[named]
-    swapped[:, NAMED] = swapped[:, [1, 0, 3, 2]]
-    return BoostedTrees().fit(np.concatenate([rows, unnamed, swapped]), np.concatenate([labels, labels, 1 - labels[named]]))
+    swapped[:, NAMED] = swapped[:, [1, 0, 3, 2, 16, 17]] * [1, 1, 1, 1, -1, -1]
+    trees = BoostedTrees().fit(np.concatenate([rows, unnamed, swapped]), np.concatenate([labels, labels, 1 - labels[named]]))
+    return trees, weights
 
 
 def choose(parents: list[int], gains: list[float]) -> list[bool]:
@@ -187,10 +217,10 @@ def text_of(page: Page, kept: np.ndarray) -> str:
     return " ".join(t for t in texts if t)
 
 
-def extract(htmls: list[str | None], trees: BoostedTrees) -> list[str]:
+def extract(htmls: list[str | None], trees: BoostedTrees, weights: np.ndarray) -> list[str]:
     """The main text of each page; the trees score the elements of all pages together."""
     pages = [Page(html or "") for html in htmls]
-    rows, totals = zip(*map(features, pages))
+    rows, totals = zip(*(features(page, weights) for page in pages))
     shown = np.concatenate(totals)
     gains = trees.log_odds(np.concatenate(rows)) * np.log1p(shown)
     # Links and emphasis go with the text around them, unless named as something else.
@@ -207,15 +237,17 @@ def extract_main_text(pages: DataFrame, *, id: str = "page_id", url: str = "url"
     The trees are fitted to at most ``sample_pages`` pages of at most ``sample_chars`` characters.
     Null pages have no text. Repeated rows give equal texts; an empty table gives an empty result.
     """
-    sample = (pages.where(F.length(html) <= sample_chars).select(F.col(html).alias("html"))
-              .orderBy(F.xxhash64("html")).limit(sample_pages).collect())
-    shared = pages.sparkSession.sparkContext.broadcast(train([r.html for r in sample]))
+    # Pages are chosen by hash alone, so that only those few are sent to the Spark driver.
+    short = pages.where(F.length(html) <= sample_chars).select(F.col(html).alias("html"), F.xxhash64(html).alias("hash"))
+    hashes = [r.hash for r in short.select("hash").distinct().orderBy("hash").limit(sample_pages).collect()]
+    sample = short.where(F.col("hash").isin(hashes)).groupBy("hash").agg(F.first("html").alias("html")).collect()
+    shared = pages.sparkSession.sparkContext.broadcast(train([r.html for r in sorted(sample, key=lambda r: r.hash)]))
 
     @F.pandas_udf("string")
     def main_text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for values in batches:
             texts = [t for at in range(0, len(values), PAGES_AT_ONCE)
-                     for t in extract(values.iloc[at:at + PAGES_AT_ONCE].tolist(), shared.value)]
+                     for t in extract(values.iloc[at:at + PAGES_AT_ONCE].tolist(), *shared.value)]
             yield pd.Series(texts, dtype=object)
 
     return (pages.select(F.col(id), F.col(url), main_text(F.col(html)).alias("text"))

@@ -21,8 +21,8 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     """Table slots of every text's words and word pairs, and where each text's slots start and end.
 
     Words are runs of letters and digits, or of punctuation; a line end is a word. Words of letters
-    are also taken by their case alone, and pairs by case or as the same word twice, so that layout,
-    shouting and stuttering count in any language.
+    are also taken by their case alone, and pairs also by case or as the same word twice, so that
+    layout, shouting and stuttering count in any language.
     """
     words = [TOKEN.findall(t) if t else [] for t in texts]
     counts = np.array([len(w) for w in words], dtype=np.int64)
@@ -33,11 +33,12 @@ def ngrams(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.ndarray]
     single, shape = word_hashes(list(distinct))[codes], word_hashes(shapes)[codes]
     following = np.append(shape[1:], np.uint64(0))
     following[:-1][codes[1:] == codes[:-1]] = 2
+    after = np.append(single[1:], np.uint64(0))
     ends = np.cumsum(counts)
-    following[ends[counts > 0] - 1] = 1
-    pairs = (shape * np.uint64(3)) ^ (following * MIX)
-    grams = np.stack([single, shape + np.uint64(1), pairs], axis=1).reshape(-1)
-    return slots(grams, BITS), 3 * (ends - counts), 3 * ends
+    following[ends[counts > 0] - 1] = after[ends[counts > 0] - 1] = 1
+    pairs, phrases = (shape * np.uint64(3)) ^ (following * MIX), (single * np.uint64(5)) ^ (after * MIX)
+    grams = np.stack([single, shape + np.uint64(1), pairs, phrases], axis=1).reshape(-1)
+    return slots(grams, BITS), 4 * (ends - counts), 4 * ends
 
 
 class FollowTheLeader:
@@ -69,7 +70,7 @@ def chance(odds: np.ndarray | float) -> np.ndarray | float:
 
 
 def train(texts: list[str], labels: list[int], passes: int = 4) -> tuple[np.ndarray, float]:
-    """Weights and bias after ``passes`` over the labelled texts, both labels counting alike."""
+    """Weights and bias after ``passes`` over the labelled texts."""
     model = FollowTheLeader(alpha=20.0, l1=0.001, l2=0.0)
     at, starts, ends = ngrams(texts)
     rng, labels = np.random.default_rng(7), np.array(labels)
@@ -90,15 +91,15 @@ def score_quality(docs: DataFrame, labels: DataFrame, *, id: str = "doc_id", tex
     """Per row of ``docs``: id, score (chance of label 1) and predicted (score of at least ``cut``).
 
     ``labels`` are (id, label) rows to learn from; at most about ``sample_rows`` labelled texts of at
-    most ``sample_chars`` characters are used. Null texts score as empty ones, by the bias alone. Without labels every
+    most ``sample_chars`` characters are used, copies among them once. Null texts score as empty ones, by the bias alone. Without labels every
     text scores 0.5. Repeated rows score alike; an empty table gives an empty result.
     """
     known = labels.where(F.col(label).isNotNull() & F.col(id).isNotNull()).groupBy(F.col(id).alias("id")).agg(
         F.max(label).alias("label"))
-    share = min(1.0, sample_rows / max(1, known.count()))
-    chosen = known.where(F.pmod(F.xxhash64("id"), F.lit(1_000_000)) < int(share * 1_000_000))
+    bound = min(2 ** 64 * sample_rows // max(1, known.count()), 2 ** 64 - 1) - 2 ** 63
+    chosen = known.where(F.xxhash64("id") <= bound)
     rows = (docs.select(F.col(id).alias("id"), F.col(text).alias("text")).where(F.length("text") <= sample_chars)
-            .join(chosen, "id").select("text", "label").orderBy(F.xxhash64("text")).limit(2 * sample_rows).collect())
+            .join(chosen, "id").select("text", "label").dropDuplicates(["text"]).orderBy(F.xxhash64("text")).limit(2 * sample_rows).collect())
     shared = docs.sparkSession.sparkContext.broadcast(train([r.text for r in rows], [r.label for r in rows]))
 
     @F.pandas_udf("double")

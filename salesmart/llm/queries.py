@@ -40,9 +40,9 @@ def document_secrets(spark: SparkSession, folder: str) -> DataFrame:
 def page_archive(spark: SparkSession, folder: str) -> DataFrame:
     """Every page written to web archives and read back as a capture history.
 
-    Pages carry no capture time, so their ids stand for seconds.
+    Pages carry no capture time, so their ids stand for seconds; large ones start again after 136 years.
     """
-    return warc.archive_pages(_table(spark, folder, "pages"), captured_at=F.timestamp_seconds("page_id"))
+    return warc.archive_pages(_table(spark, folder, "pages"), captured_at=F.timestamp_seconds(F.pmod("page_id", F.lit(2 ** 32))))
 
 
 def document_tokens(spark: SparkSession, folder: str) -> DataFrame:

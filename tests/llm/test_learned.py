@@ -98,3 +98,17 @@ def test_quality_of_unseen_texts(spark):
     assert got[900]["score"] == got[901]["score"] and all(0 <= r["score"] <= 1 for r in got.values())
     assert quality_classifier.score_quality(docs.limit(0), labels).count() == 0
     assert {r["score"] for r in quality_classifier.score_quality(docs, labels.limit(0)).collect()} == {0.5}
+
+
+def test_scores_follow_words_and_their_order():
+    rng = random.Random(8)
+    texts = [" ".join(["red green"] * 5 if i % 2 else ["green red"] * 5) + f" w{rng.randrange(9)}" for i in range(60)]
+    weights, bias = quality_classifier.train(texts, [i % 2 for i in range(60)])
+    good, bad = quality_classifier.scores(["red green", "green red"], weights, bias)
+    assert good > bad
+    # The same sums by a plain dictionary of the n-grams' weights.
+    for text in [*texts[:4], "", "Odd !! odd\nodd"]:
+        at, starts, ends = quality_classifier.ngrams([text])
+        table = {slot: weights[slot] for slot in at.tolist()}
+        mean = sum(table[slot] for slot in at[starts[0]:ends[0]].tolist()) / max(1, ends[0] - starts[0])
+        assert np.isclose(quality_classifier.scores([text], weights, bias)[0], 1 / (1 + np.exp(-(mean + bias))))

@@ -3,8 +3,10 @@
 import hashlib
 import random
 from collections import Counter
+from itertools import product
 
 from salesmart.llm import main_text, warc
+from salesmart.llm.queries import page_archive
 
 SCHEMA = "page_id long, url string, html string, id long, run string, text string"
 WORDS = "river stone light garden window paper morning letter summer bridge quiet road".split()
@@ -35,6 +37,13 @@ def test_archive_round_trip(spark, scratch):
     assert [r["url_key"] for r in got] == sorted(r["url_key"] for r in got)
 
 
+def test_any_page_id_can_be_archived(spark, scratch):
+    ids = [2 ** 62 + 1, -(2 ** 62), 0, 9_300_000_000_000]
+    rows = [(i, "http://a.example/", f"<p>{i}") for i in ids]
+    spark.createDataFrame(rows, "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
+    assert {r["page_id"] for r in page_archive(spark, scratch).collect()} == set(ids)
+
+
 def test_archive_of_repeated_rows_and_none(spark, scratch):
     page = "<p>" + "again " * 40
     rows = [(1, "http://a.example/", page)] * 2 + [(2, "http://a.example/", page), (None, None, None)]
@@ -102,6 +111,18 @@ def test_main_text_without_head_end_or_inside_a_form(spark):
     assert [got[100 + i] for i in range(len(changes))] == [text for _, text in made[:len(changes)]]
 
 
+def test_classes_that_tell_a_state_do_not_hide_the_article(spark):
+    rng = random.Random(6)
+    made = [made_page(rng, i) for i in range(40)]
+    changes = [lambda h: h.replace("<body>", '<body class="single has-sidebar">'), lambda h: h.replace("<body>", '<body class="page sidebar">'),
+               lambda h: h.replace("<article>", '<article class="post comment-open">'),
+               lambda h: h.replace("<article>", '<div class="content share-enabled">').replace("</article>", "</div>")]
+    rows = [(i, None, h) for i, (h, _) in enumerate(made)]
+    rows += [(100 + i, None, change(made[i][0])) for i, change in enumerate(changes)]
+    got = {r["page_id"]: r["text"] for r in main_text.extract_main_text(pages_table(spark, rows)).collect()}
+    assert [got[100 + i] for i in range(len(changes))] == [text for _, text in made[:len(changes)]]
+
+
 def test_text_ends_an_open_head():
     page = main_text.Page("<head><title>T</title> \n plain words")
     assert [page.tags[node] for node, _, text in page.runs if text.strip()] == ["title", "#page"]
@@ -111,3 +132,24 @@ def test_choices_never_contradict_ancestors():
     parents, gains = [0, 0, 1, 2, 2, 0], [-9.0, 5.0, -3.0, 1.0, 1.0, 2.0]
     kept = main_text.choose(parents, gains)
     assert kept == [False, True, False, False, False, True]
+
+
+def test_choices_gain_as_much_as_any_consistent_choice():
+    rng = random.Random(7)
+    for _ in range(150):
+        n = rng.randrange(1, 8)
+        parents, gains = [0, *(rng.randrange(i) for i in range(1, n))], [rng.uniform(-3, 3) for _ in range(n)]
+
+        def consistent(kept):
+            """Kept elements hang together below each one where main text begins, and begin once on every path."""
+            seen = [False] * n  # whether main text has begun at the element or above it
+            for i in range(n):
+                begun = i > 0 and seen[parents[i]]
+                if kept[i] and begun and not kept[parents[i]]:
+                    return False
+                seen[i] = begun or kept[i]
+            return True
+
+        best = max(sum(g for g, k in zip(gains, kept) if k) for kept in product([False, True], repeat=n) if consistent(kept))
+        kept = main_text.choose(parents, gains)
+        assert consistent(kept) and abs(sum(g for g, k in zip(gains, kept) if k) - best) < 1e-9
