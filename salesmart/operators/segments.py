@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import labels
@@ -93,6 +93,23 @@ def rfm_metrics(lines: DataFrame, *, client: str = "client_id", date: str = "ord
     )
 
 
+def client_retention(lines: DataFrame, *, client: str = "client_id", date: str = "order_date", revenue: str = "revenue") -> DataFrame:
+    """Per cohort (month of a client's first line) and months since: clients with a line, their share of the cohort, revenue.
+
+    Lines without a client or date are left out. A client passes one row per month, not its lines.
+    """
+    monthly = lines.where(F.col(client).isNotNull() & F.col(date).isNotNull()).groupBy(
+        F.col(client).alias("client"), F.trunc(date, "month").alias("month")).agg(F.sum(revenue).alias("revenue"))
+    dated = monthly.withColumn("cohort", F.min("month").over(Window.partitionBy("client")))
+    since = F.months_between("month", "cohort").cast("int")
+    active = dated.groupBy("cohort", since.alias("months_since")).agg(
+        F.count("*").alias("clients"), F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"))
+    # All clients of a cohort buy in its first month.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("clients"))).over(Window.partitionBy("cohort"))
+    return active.select(F.date_format("cohort", "yyyy-MM").alias("cohort"), "months_since", "clients", size.alias("cohort_clients"),
+                         (F.col("clients") / size).alias("retention"), "revenue")
+
+
 @dataclass(frozen=True)
 class RfmEdges:
     """Quartile edges (e1, e2, e3) of recency, frequency rank and monetary value."""

@@ -34,7 +34,9 @@ from salesmart.operators.measures import (
 from salesmart.operators.migration import segment_migration, segment_snapshots
 from salesmart.operators.nearest import nearest_terms
 from salesmart.operators.outliers import approx_fence
-from salesmart.operators.segments import approx_rfm_edges, frequency_ranks, rfm_metrics as client_metrics
+from salesmart.operators.seasonality import robust_seasonality
+from salesmart.operators.segments import approx_rfm_edges, client_retention, frequency_ranks, rfm_metrics as client_metrics
+from salesmart.operators.summaries import daily_summaries, period_totals
 from salesmart.operators.timeseries import (
     by_grain,
     moving_average,
@@ -390,6 +392,11 @@ def segment_migration_job(spark: SparkSession, folder: str) -> DataFrame:
     return segment_migration(segment_snapshots(_lines(spark, folder), date="sale_date", revenue="revenue_filled"))
 
 
+def client_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month in which clients were won and month since: how many still buy, and their revenue."""
+    return client_retention(_lines(spark, folder), date="sale_date", revenue="revenue_filled")
+
+
 def approx_rfm_edges_job(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch quartile edges of recency, frequency rank and monetary value."""
     lines = _lines(spark, folder)
@@ -484,6 +491,11 @@ def opening_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_comparison(fact, preset_state(fact, "default", "months"))
 
 
+def any_period_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Revenue and transactions (within 5%) of every period of months and region, from stored daily summaries alone."""
+    return period_totals(materialize(daily_summaries(_fact(spark, folder, *SALE, "region"))))
+
+
 def _default_rows(spark: SparkSession, folder: str, *columns: str) -> DataFrame:
     """Dates, revenues and further columns of the last six months."""
     fact = _fact(spark, folder, "order_date", "revenue", *columns)
@@ -603,6 +615,11 @@ def revenue_moving_average(spark: SparkSession, folder: str) -> DataFrame:
     return moving_average(trend_dense(fact, "day"), 7)
 
 
+def robust_seasonality_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend and yearly season of monthly revenue per region and category, undisturbed by single large deals."""
+    return robust_seasonality(_fact(spark, folder, "order_date", "revenue", *MEMBERS), *MEMBERS)
+
+
 def revenue_seasonal_decomposition(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly revenue split into trend, yearly seasonal pattern and remainder."""
     fact = _fact(spark, folder, "order_date", "revenue")

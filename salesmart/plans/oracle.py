@@ -509,6 +509,15 @@ SELECT CAST(d AS DATE) AS date, year(d) AS year, strftime(d, '%Y-%m') AS month,
        year(d) || 'Q' || quarter(d) AS quarter, CAST(weekofyear(d) AS VARCHAR) AS week, dayname(d) AS dow
 FROM bounds, range(lo, hi + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)"""
 
+CLIENT_RETENTION_SQL = f"""WITH {_FACT.strip()},
+bought AS (SELECT client_id, date_trunc('month', order_date) AS m, revenue FROM fact WHERE client_id IS NOT NULL AND order_date IS NOT NULL),
+won AS (SELECT client_id, min(m) AS c FROM bought GROUP BY client_id),
+sizes AS (SELECT c, count(*) AS n FROM won GROUP BY c)
+SELECT strftime(c, '%Y-%m') AS cohort, CAST(date_diff('month', c, m) AS INT) AS months_since, count(DISTINCT client_id) AS clients,
+       any_value(n) AS cohort_clients, count(DISTINCT client_id) / any_value(n) AS retention,
+       CAST(coalesce(sum(revenue), 0) AS DECIMAL(38,2)) AS revenue
+FROM bought JOIN won USING (client_id) JOIN sizes USING (c) GROUP BY c, m"""
+
 CLEAN_FACT_SQL = f"""WITH {_FACT.strip()}
 SELECT order_id, order_date, client_id, product_id, quantity, unit_price, discount, revenue, cost, manager, client_name,
        client_type, region, product_name, category, z_score, is_outlier, margin,
@@ -519,6 +528,7 @@ FROM fact"""
 
 ORACLE_SQL.update({
     "clean_sales_mart": CLEAN_FACT_SQL,
+    "client_retention": CLIENT_RETENTION_SQL,
     "rfm_scores": RFM_SCORES_SQL,
     "rfm_segments": RFM_SEGMENTS_SQL,
     "segment_client_counts": SEGMENT_COUNTS_SQL,

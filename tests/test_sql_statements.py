@@ -37,6 +37,7 @@ JOB_FOR = {
     "inject_bad_values": jobs.inject_bad_values,
     "sample_by_period": jobs.sample_by_period,
     "clean_sales_mart": jobs.clean_sales_mart,
+    "client_retention": jobs.client_retention_job,
     "rfm_scores": jobs.rfm_scores,
     "rfm_segments": jobs.rfm_segments,
     "segment_client_counts": jobs.segment_client_counts,
@@ -61,7 +62,7 @@ JOB_FOR = {
 }
 
 ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
-              "revenue_restatements", "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison"]
+              "revenue_restatements", "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison", "client_retention"]
 
 
 def test_every_statement_has_a_job():
