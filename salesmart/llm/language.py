@@ -43,11 +43,11 @@ def placed_words(text: str) -> tuple[list[str], np.ndarray, np.ndarray]:
     return parts[words], ends - lengths[words], ends
 
 
-def word_features(words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+def word_features(words: list[str], lexicon: np.ndarray) -> list[tuple[np.ndarray, np.ndarray, np.ndarray]]:
     """For each kind of feature: table slots, and where each word's slots start and end.
 
     The kinds are n-grams of one to four characters over the word between two spaces, in which the
-    affixes are those that hold a space, and the word itself.
+    affixes are those that hold a space, and the word itself if its hash is in the ``lexicon``.
     """
     text = " ".join(["", *words, ""])
     letters = np.frombuffer(text.encode("utf-32-le", "replace"), dtype=np.uint32).astype(np.uint64)
@@ -58,32 +58,60 @@ def word_features(words: list[str]) -> list[tuple[np.ndarray, np.ndarray, np.nda
     for n in range(1, 5):
         gram = gram[:len(letters) - n + 1] * MIX + letters[n - 1:] + np.uint64(n)
         kinds.append((slots(gram, BITS), starts, np.maximum(starts, ends - n + 2)))
-    each = np.arange(len(words))
-    kinds.append((slots(word_hashes(words), BITS), each, each + 1))
+    each, hashes = np.arange(len(words)), word_hashes(words)
+    kinds.append((slots(hashes, BITS), each, each + np.isin(hashes, lexicon)))
     return kinds
 
 
 class LanguageField:
     """Weights of the features and transitions, and the chances that follow from them."""
 
-    def __init__(self, languages: list[str]):
-        self.languages, k = languages, len(languages)
+    def __init__(self, languages: list[str], lexicon: np.ndarray = np.zeros(0, dtype=np.uint64)):
+        self.languages, self.lexicon, k = languages, lexicon, len(languages)
         self.weights = np.zeros((2 ** BITS, k), dtype=np.float32)
         self.moves = np.eye(k) * 2.0
 
     def potentials(self, words: list[str]) -> np.ndarray:
         """Summed feature weights for each distinct word and language."""
-        return sum(sums(self.weights[at], starts, ends) for at, starts, ends in word_features(words))
+        return sum(sums(self.weights[at], starts, ends) for at, starts, ends in word_features(words, self.lexicon))
 
-    def chances(self, scores: np.ndarray, there: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def borders(self, moves: np.ndarray, local: np.ndarray, there: np.ndarray, linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """What reaches each chain from the words of its text before it, and from those after it.
+
+        A chain acts on both as one matrix, the product of its words' steps; the matrices of all chains
+        are built together, and only they are applied one after another.
+        """
+        k = len(moves)
+        whole = np.where(linked[:, None, None], moves, np.eye(k)) * local[:, 0, None, :]
+        for t in range(1, local.shape[1]):
+            step = (whole.reshape(-1, k) @ moves).reshape(whole.shape) * local[:, t, None, :]
+            whole = np.where(there[:, t, None, None], step / step.sum(axis=(1, 2), keepdims=True), whole)
+        before, after = np.ones((len(local), k)), np.ones((len(local), k))
+        place = np.arange(len(linked)) - np.maximum.accumulate(np.where(linked, 0, np.arange(len(linked))))
+        order = np.argsort(place, kind="stable")
+        ranks = np.split(order, np.cumsum(np.bincount(place))[:-1])[1:]  # the second chains of all texts, the third, ...
+        for rank in ranks:
+            step = np.einsum("ci,cij->cj", before[rank - 1], whole[rank - 1])
+            before[rank] = step / step.sum(axis=1, keepdims=True)
+        for rank in reversed(ranks):
+            step = np.einsum("cij,cj->ci", whole[rank], after[rank])
+            after[rank - 1] = step / step.sum(axis=1, keepdims=True)
+        return before, after
+
+    def chances(self, scores: np.ndarray, there: np.ndarray, linked: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray | None]:
         """Forward-backward over chains (chain, place, language); ``there`` marks places with a word.
 
         Returns each word's chance of each language, and the expected number of moves between them.
+        With ``linked``, which marks chains that go on from the one before, moves are not counted.
         """
         moves = np.exp(self.moves - self.moves.max())
         local = np.exp(scores - scores.max(axis=2, keepdims=True))
         ahead, behind = np.empty_like(local), np.ones_like(local)
         ahead[:, 0] = local[:, 0]
+        if linked is not None and linked.any():
+            before, behind[:, -1] = self.borders(moves, local, there, linked)
+            step = (before @ moves) * local[:, 0]
+            ahead[:, 0] = np.where(linked[:, None], step / step.sum(axis=1, keepdims=True), local[:, 0])
         for t in range(1, local.shape[1]):
             step = (ahead[:, t - 1] @ moves) * local[:, t]
             ahead[:, t] = step / step.sum(axis=1, keepdims=True)
@@ -92,29 +120,37 @@ class LanguageField:
             behind[:, t] = np.where(there[:, t + 1, None], step / step.sum(axis=1, keepdims=True), 1.0)
         both = ahead * behind
         chance = both / both.sum(axis=2, keepdims=True)
+        if linked is not None:
+            return chance, None
         pairs = np.einsum("cti,ctj->ctij", ahead[:, :-1], (local * behind)[:, 1:]) * moves
         pairs /= pairs.sum(axis=(2, 3), keepdims=True)
         return chance, np.where(there[:, 1:, None, None], pairs, 0).sum(axis=(0, 1))
 
 
 def chains(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Chain and place of every word, for texts of ``counts`` words cut into chains of CHAIN words."""
+    """Chain and place of every word, for texts of ``counts`` words laid out in chains of CHAIN words."""
     place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
     return np.cumsum(place % CHAIN == 0) - 1, place % CHAIN
 
 
-def train(texts: list[str], labels: list[str], passes: int = 3, most_words: int = 320) -> LanguageField:
-    """Fit the field to the first ``most_words`` words of labelled texts by adaptive gradient steps on the chain likelihood.
+def frequent_words(words: list[str], least: int = 5) -> np.ndarray:
+    """The hashes of words that occur at least ``least`` times, sorted."""
+    hashes, counts = np.unique(word_hashes(words), return_counts=True)
+    return hashes[counts >= least]
+
+
+def train(texts: list[str], labels: list[str], passes: int = 3) -> LanguageField:
+    """Fit the field to labelled texts by adaptive gradient steps on the chain likelihood.
 
     Chains of different texts are joined in pairs, so that the transitions learn switches too.
     """
-    field = LanguageField(sorted(set(labels)))
+    found = [WORD.findall(lowered(text)) for text in texts]
+    field = LanguageField(sorted(set(labels)), frequent_words([w for ws in found for w in ws]))
     target = {name: i for i, name in enumerate(field.languages)}
     half, words, truth = CHAIN // 2, [], []
-    for text, label in zip(texts, labels):
-        found = WORD.findall(lowered(text))[:most_words]
-        for at in range(0, len(found), half):
-            words.append(found[at:at + half])
+    for own, label in zip(found, labels):
+        for at in range(0, len(own), half):
+            words.append(own[at:at + half])
             truth.append(target[label])
     rng, k = np.random.default_rng(11), len(field.languages)
     steps, move_steps = np.full_like(field.weights, 1e-6), np.full((k, k), 1e-6)
@@ -131,7 +167,7 @@ def train(texts: list[str], labels: list[str], passes: int = 3, most_words: int
             codes, distinct = pd.factorize(np.array(flat, dtype=object))
             chain, place = chains(counts)
             scores, there = np.zeros((chain[-1] + 1, CHAIN, k)), np.zeros((chain[-1] + 1, CHAIN), dtype=bool)
-            kinds = word_features(list(distinct))
+            kinds = word_features(list(distinct), field.lexicon)
             scores[chain, place] = sum(sums(field.weights[s], a, b) for s, a, b in kinds)[codes]
             there[chain, place] = True
             chance, moved = field.chances(scores, there)
@@ -170,7 +206,8 @@ def predict(field: LanguageField, texts: list[str | None]) -> pd.DataFrame:
     scores, there = np.zeros((*shape, len(field.languages))), np.zeros(shape, dtype=bool)
     scores[chain, place] = field.potentials(list(distinct))[codes]
     there[chain, place] = True
-    chance, _ = field.chances(scores, there)
+    owners = np.repeat(np.arange(len(texts)), counts)[place == 0]
+    chance, _ = field.chances(scores, there, np.append(False, owners[1:] == owners[:-1]))
     chance, to = chance[chain, place], np.cumsum(counts)
     mean = sums(chance, to - counts, to) / np.maximum(counts, 1)[:, None]
     best, names = mean.argmax(axis=1), np.array(field.languages, dtype=object)
@@ -205,21 +242,21 @@ def training_texts(labelled: DataFrame, most: int) -> list[tuple[str, str]]:
 
 
 def identify_languages(docs: DataFrame, labelled: DataFrame, *, id: str = "doc_id", text: str = "text", lang: str = "lang",
-                       sample_rows: int = 400, sample_chars: int = 20_000, sample_words: int = 320) -> DataFrame:
+                       sample_rows: int = 400, sample_chars: int = 20_000) -> DataFrame:
     """Per row of ``docs``: id, lang_pred, score (0 to 1), runs.
 
     ``runs`` lists the stretches of words in one language: start, end (code points, end exclusive), lang.
 
     The field learns from ``sample_rows`` distinct texts of each language in ``labelled`` (all, if there
-    are fewer) that have at most ``sample_chars`` characters, and reads the first ``sample_words`` words
-    of each. Texts that are null or have no letter, and all texts if there
-    is nothing to learn from, get UNKNOWN, 0 and no runs. Repeated rows are labelled alike; an empty table
-    gives an empty result.
+    are fewer) that have at most ``sample_chars`` characters. Texts that are null or have no letter, and
+    all texts if there is nothing to learn from, get UNKNOWN, 0 and no runs; of equally likely languages
+    the first in code-point order is taken. Repeated rows are labelled alike; an empty table gives an
+    empty result.
     """
     known = labelled.select(F.col(text).alias("text"), F.col(lang).alias("lang")).where(
         F.col("lang").isNotNull() & (F.length("text") <= sample_chars))
     rows = training_texts(known, sample_rows)
-    field = train([text for text, _ in rows], [name for _, name in rows], most_words=sample_words)
+    field = train([text for text, _ in rows], [name for _, name in rows])
     shared = docs.sparkSession.sparkContext.broadcast(field)
 
     @F.pandas_udf("lang_pred string, score double, start array<int>, end array<int>, lang array<string>")

@@ -81,6 +81,23 @@ def test_forward_backward_equals_all_paths():
     assert np.allclose(chance[0], by_word / total)
 
 
+def test_long_texts_are_one_chain(monkeypatch):
+    rng = random.Random(9)
+    field = language.train([sentence(rng, lang) for lang in COMMON for _ in range(60)], [x for x in COMMON for _ in range(60)])
+    field.moves = field.moves * [[1.0, 0.7, 1.2], [0.9, 1.1, 1.0], [1.0, 0.8, 0.9]]
+    texts = [" ".join(rng.choice([*COMMON[rng.choice(list(COMMON))], "qqq", "zzz"]) for _ in range(n)) for n in (300, 1, 64, 65, 0, 128, 700)]
+    whole = language.predict(field, texts)
+    for chain in (2, 7, 1_000):
+        monkeypatch.setattr(language, "CHAIN", chain)
+        other = language.predict(field, texts)
+        assert np.allclose(whole["score"], other["score"]) and whole["lang_pred"].equals(other["lang_pred"])
+        assert all(a.tolist() == b.tolist() for a, b in zip(whole["end"], other["end"]))
+    monkeypatch.undo()
+    for n in (63, 64, 65, 127, 128):  # an unknown word goes with the words before it, wherever it stands
+        runs = language.predict(field, [" ".join([COMMON["de"][i % 9] for i in range(n)] + ["qqq"])]).iloc[0]
+        assert runs["lang"].tolist() == ["de"]
+
+
 def test_quality_of_unseen_texts(spark):
     rng = random.Random(4)
 
