@@ -46,3 +46,16 @@ def delta_pct(current: Column, previous: Column) -> Column:
 def ratio_or_zero(numerator: Column, denominator: Column) -> Column:
     """numerator / denominator as double, 0 when the denominator is 0 or null."""
     return F.coalesce(F.try_divide(numerator.cast("double"), denominator.cast("double")), F.lit(0.0))
+
+
+def share_of_amount(amount: Column, part: Column, whole: Column) -> Column:
+    """amount x part / whole for whole numbers ``part`` and ``whole`` > 0, exact, rounded half-to-even to 2 places.
+
+    A plain decimal division would round twice, so cents are divided with their remainder.
+    """
+    cents = (amount * 100).cast("decimal(20,0)") * part.cast("decimal(17,0)")
+    divisor = F.when(whole > 0, whole).cast("decimal(17,0)")
+    left = F.pmod(cents, divisor)
+    down = ((cents - left) / divisor).cast("decimal(36,0)")
+    up = (left * 2 > divisor) | ((left * 2 == divisor) & (F.pmod(down, F.lit(2)) == 1))
+    return ((down + up.cast("int")) / 100).cast("decimal(38,2)")

@@ -16,7 +16,7 @@ from salesmart.functions.dates import parse_order_date
 from salesmart.functions.display import delta_label, grouped_integer, money_label
 from salesmart.functions.money import margin, margin_pct
 from salesmart.functions.text import fold_label, strip_ws
-from salesmart.operators import defects, quality
+from salesmart.operators import baskets, defects, drivers, issues, quality
 from salesmart.operators.calendar import date_dimension as calendar_days
 from salesmart.operators.cleaning import clean_clients, clean_products, fill_unknown
 from salesmart.operators.dedupe import check_many_to_one, dedupe_rows, first_rows, key_violations
@@ -49,6 +49,7 @@ from salesmart.operators.vocab import canonicalize, vocabulary
 from salesmart.plans import dashboard
 from salesmart.plans.dimensions import upsert_dimension
 from salesmart.plans.mart import Mart, read_fact, read_published_fact, typed_lines, write_fact, write_mart
+from salesmart.plans.refresh import refresh_by_month
 from salesmart.schemas import SALE_COLUMNS, SUM_MONEY
 from salesmart.session import materialize, scratch_path
 from salesmart.sources import csv as csv_io
@@ -250,6 +251,16 @@ def flag_outliers_job(spark: SparkSession, folder: str) -> DataFrame:
                                           F.col("revenue_filled").alias("revenue"), "z_score", "is_outlier")
 
 
+def suspicious_deal_review(spark: SparkSession, folder: str) -> DataFrame:
+    """Outliers and lines whose revenue contradicts quantity, price and discount: large deals or typing errors."""
+    return issues.suspicious_deals(_flagged(spark, folder))
+
+
+def upload_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploaded rows that cleaning dropped, repaired or could not resolve, by file and row, for the branches to correct."""
+    return issues.upload_issues(read_sales(spark, folder), read_buyers(spark, folder), read_goods(spark, folder))
+
+
 def approx_revenue_fence(spark: SparkSession, folder: str) -> DataFrame:
     """Sketch quartiles and fence of the imputed revenues (rank error at most 0.01% of n)."""
     return approx_fence(_lines(spark, folder), "revenue_filled")
@@ -336,6 +347,11 @@ def clean_sales_mart(spark: SparkSession, folder: str) -> DataFrame:
     return read_published_fact(spark, root)
 
 
+def clean_fact_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a stored clean fact current with each month's uploads; its months as they stand after every refresh."""
+    return refresh_by_month(spark, read_raw_sheets(spark, folder), scratch_path(spark, "refreshed-fact"), scratch_path(spark, "uploads"))
+
+
 def cleaning_quality_report(spark: SparkSession, folder: str) -> DataFrame:
     """The (step, metric, value) quality report of a cleaning run, as written next to its clean fact."""
     return spark.read.parquet(write_mart(_mart(spark, folder), scratch_path(spark, "mart")).quality_report)
@@ -438,6 +454,11 @@ def product_revenue_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     return product_breakdown(_fact(spark, folder, "product_name", "category", "revenue", "margin", "quantity"))
 
 
+def cross_sell_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that share orders, with how much more often than chance."""
+    return baskets.cross_sell_pairs(_fact(spark, folder, "order_id", "product_name"))
+
+
 # ---- dashboard ------------------------------------------------------------------------
 
 
@@ -491,6 +512,12 @@ def opening_view_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return kpi_comparison(fact, preset_state(fact, "default", "months"))
 
 
+def revenue_change_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Volume, price and assortment behind the opening view's revenue change, per region and category."""
+    fact = _fact(spark, folder, "order_date", "revenue", "quantity", "product_id", *MEMBERS)
+    return drivers.revenue_change_drivers(fact, preset_state(fact, "default", "months"))
+
+
 def any_period_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and transactions (within 5%) of every period of months and region, from stored daily summaries alone."""
     return period_totals(materialize(daily_summaries(_fact(spark, folder, *SALE, "region"))))

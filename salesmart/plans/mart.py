@@ -106,6 +106,18 @@ class Mart:
         return materialize(abc_classes(named.where(F.col("product_name").isNotNull()).groupBy("product_name").agg(
             F.coalesce(F.sum("revenue"), F.lit(0)).cast(SUM_MONEY).alias("revenue"))), reliable=False)
 
+    @cached_property
+    def labelled_clients(self) -> DataFrame:
+        """Client attributes with each client's segment; clients known only from sale lines are included."""
+        segments = self.rfm.select("client_id", F.col("segment").alias("client_segment"))
+        return self.clients.select("client_id", "client_name", "client_type", "region").join(segments, "client_id", "full_outer")
+
+    @cached_property
+    def labelled_products(self) -> DataFrame:
+        """Product attributes with each product's ABC class."""
+        return self.products.select("product_id", "product_name", "category").join(
+            self.abc.select("product_name", "abc_class"), "product_name", "left")
+
     def _hot(self, key: str) -> Callable[[], list]:
         """Keys that hold too many lines for one task, counted only when a join asks for them."""
         def find() -> list:
@@ -125,14 +137,11 @@ class Mart:
         rows = self.lines if wanted & {"z_score", "is_outlier"} else self.typed
         # Both sides are unique by construction (checked dimensions joined to per-key tables).
         if wanted & {"client_name", "client_type", "region", "client_segment"}:
-            clients = self.clients.select("client_id", "client_name", "client_type", "region")
-            if "client_segment" in wanted:
-                clients = clients.join(self.rfm.select("client_id", F.col("segment").alias("client_segment")), "client_id", "full_outer")
+            clients = (self.labelled_clients if "client_segment" in wanted
+                       else self.clients.select("client_id", "client_name", "client_type", "region"))
             rows = join_dimension(rows, clients, "client_id", hot=self._hot("client_id"), check_unique=False)
         if wanted & {"product_name", "category", "abc_class"}:
-            products = self.products.select("product_id", "product_name", "category")
-            if "abc_class" in wanted:
-                products = products.join(self.abc.select("product_name", "abc_class"), "product_name", "left")
+            products = self.labelled_products if "abc_class" in wanted else self.products.select("product_id", "product_name", "category")
             rows = join_dimension(rows, products, "product_id", hot=self._hot("product_id"), check_unique=False)
         filled = fill_unknown(rows, [c for c in ("region", "client_type", "category") if c in rows.columns])
         renamed = {

@@ -632,3 +632,54 @@ SELECT CAST(step AS INTEGER), metric, CAST(value AS DOUBLE) FROM m
 """
 
 ORACLE_SQL["cleaning_quality_report"] = QUALITY_REPORT_SQL
+
+SUSPICIOUS_DEALS_SQL = _SCORED + f""", judged AS (
+    SELECT *, CAST({_AMOUNT} AS DECIMAL(18,2)) AS expected,
+           (CAST(revenue_filled AS DOUBLE) > fence OR abs(z_score) > 3) IS TRUE AS outlier FROM scored)
+SELECT order_id, order_date, client_id, product_id, quantity, unit_price, discount, revenue_filled AS revenue, manager,
+       expected AS expected_revenue, outlier::INT AS is_outlier, (abs(revenue_filled - expected) > 0.01) IS TRUE AS mismatch
+FROM judged WHERE outlier OR abs(revenue_filled - expected) > 0.01"""
+
+UPLOAD_ISSUES_SQL = f"""
+WITH placed AS (SELECT DISTINCT src_file, src_row, loaded_at, {_SALE} FROM deal_lines),
+sales AS (SELECT *, first_value(src_file) OVER w AS kept_file, first_value(src_row) OVER w AS kept_row, row_number() OVER w AS n
+          FROM placed WINDOW w AS (PARTITION BY {_SALE} ORDER BY loaded_at, src_row, src_file)),
+first AS (SELECT * FROM sales WHERE n = 1)
+SELECT src_file, src_row, 'repeat' AS issue, NULL AS raw_value, NULL AS clean_value, kept_file, kept_row FROM sales WHERE n > 1
+UNION ALL SELECT src_file, src_row, 'date', order_date, NULL, kept_file, kept_row FROM first WHERE {_parse('order_date')} IS NULL
+UNION ALL SELECT src_file, src_row, 'client', client_id, NULL, kept_file, kept_row FROM first
+          WHERE NOT EXISTS (SELECT 1 FROM buyers b WHERE b.client_id = first.client_id)
+UNION ALL SELECT src_file, src_row, 'product', product_id, NULL, kept_file, kept_row FROM first
+          WHERE NOT EXISTS (SELECT 1 FROM goods g WHERE g.product_id = first.product_id)
+UNION ALL SELECT src_file, src_row, 'revenue', NULL, CAST(CAST({_AMOUNT} AS DECIMAL(18,2)) AS VARCHAR), kept_file, kept_row
+          FROM first WHERE revenue IS NULL
+UNION ALL SELECT src_file, src_row, 'quantity', CAST(quantity AS VARCHAR), '1', kept_file, kept_row FROM first WHERE quantity <= 0"""
+
+CROSS_SELL_PAIRS_SQL = f"""WITH {_FACT.strip()},
+held AS (SELECT DISTINCT order_id, product_name FROM fact WHERE product_name IS NOT NULL),
+each AS (SELECT product_name, count(*) AS n FROM held GROUP BY product_name),
+pairs AS (SELECT a.product_name AS product_a, b.product_name AS product_b, count(*) AS orders
+          FROM held a JOIN held b ON a.order_id = b.order_id AND a.product_name < b.product_name GROUP BY ALL)
+SELECT product_a, product_b, orders, a.n AS orders_a, b.n AS orders_b,
+       orders * (SELECT count(DISTINCT order_id) FROM held) / (a.n * b.n) AS lift
+FROM pairs JOIN each a ON a.product_name = product_a JOIN each b ON b.product_name = product_b"""
+
+REVENUE_CHANGE_DRIVERS_SQL = f"""WITH {_FACT.strip()}, {_window(6)},
+near AS (SELECT *, order_date >= s AS now FROM fact, win, prev WHERE order_date BETWEEN ps AND e),
+sums AS (SELECT region, category, product_id, coalesce(sum(revenue) FILTER (now), 0) AS r1, coalesce(sum(revenue) FILTER (NOT now), 0) AS r0,
+                coalesce(sum(quantity) FILTER (now), 0) AS q1, coalesce(sum(quantity) FILTER (NOT now), 0) AS q0
+         FROM near GROUP BY region, category, product_id),
+cents AS (SELECT *, q0 > 0 AND q1 > 0 AS stays, abs((q1 - q0) * CAST(r0 * 100 AS HUGEINT)) AS x FROM sums),
+split AS (SELECT *, CASE WHEN stays THEN x // q0 + (2 * (x % q0) > q0 OR (2 * (x % q0) = q0 AND (x // q0) % 2 = 1))::INT ELSE 0 END
+                    * sign((q1 - q0) * r0) AS v FROM cents)
+SELECT region, category, sum(r1) AS revenue, sum(r0) AS prev_revenue, sum(v) / 100 AS volume_effect,
+       sum(CASE WHEN stays THEN (r1 - r0) * 100 - v ELSE 0 END) / 100 AS price_effect,
+       sum(CASE WHEN stays THEN 0 ELSE r1 - r0 END) AS assortment_effect
+FROM split GROUP BY region, category"""
+
+ORACLE_SQL.update({
+    "suspicious_deal_review": SUSPICIOUS_DEALS_SQL,
+    "upload_issues": UPLOAD_ISSUES_SQL,
+    "cross_sell_pairs": CROSS_SELL_PAIRS_SQL,
+    "revenue_change_drivers": REVENUE_CHANGE_DRIVERS_SQL,
+})

@@ -59,10 +59,15 @@ JOB_FOR = {
     "client_dimension": jobs.client_dimension,
     "product_dimension": jobs.product_dimension,
     "cleaning_quality_report": jobs.cleaning_quality_report,
+    "suspicious_deal_review": jobs.suspicious_deal_review,
+    "upload_issues": jobs.upload_issues,
+    "cross_sell_pairs": jobs.cross_sell_pairs,
+    "revenue_change_drivers": jobs.revenue_change_drivers,
 }
 
 ODD_SUBSET = ["dedupe_sale_lines", "parse_order_dates", "join_dimensions", "flag_outliers", "load_file_audit",
-              "revenue_restatements", "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison", "client_retention"]
+              "revenue_restatements", "rfm_metrics", "abc_classes", "order_id_collisions", "rfm_segments", "kpi_period_comparison", "client_retention",
+              "suspicious_deal_review", "upload_issues", "cross_sell_pairs", "revenue_change_drivers"]
 
 
 def test_every_statement_has_a_job():
