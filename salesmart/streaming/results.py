@@ -35,7 +35,8 @@ def merge_updates(updates: DataFrame, batch_id: int, root: str, keys: Sequence[s
                 cond = c if cond is None else cond & c
             fresh = old.join(updates, cond, "left_anti").unionByName(updates)
         folder = f"{own}/snapshots/{batch_id:012d}-{uuid.uuid4().hex[:8]}"
-        fresh.coalesce(1).write.parquet(folder)
+        # The few result rows are gathered by a shuffle; a plain coalesce would run the whole aggregate in one task.
+        fresh.repartition(1).write.parquet(folder)
         updates.unpersist()
         if not store.commit_batch(spark, own, batch_id, folder):
             raise OSError(f"could not record batch {batch_id} of {own}")

@@ -1,6 +1,8 @@
 """Streaming jobs: uploads out of order, failed moves, new checkpoints, and equality with batch results."""
 
 import pytest
+from pyspark import TaskContext
+from pyspark.sql import functions as F
 
 from salesmart.sources import store
 from salesmart.sources.tables import read_sales
@@ -61,3 +63,12 @@ def test_a_result_that_cannot_be_recorded_is_not_published(spark, scratch, monke
     assert shown() == [1]
     merge(1, 5)
     assert shown() == [5]
+
+
+def test_updates_are_computed_in_their_own_tasks(spark, scratch):
+    task = F.udf(lambda _: TaskContext.get().taskAttemptId(), "long")
+    for batch in range(2):
+        updates = spark.range(0, 8, 1, 4).select("id", task("id").alias("task"))
+        results.merge_updates(updates, batch, scratch, ["id"])
+        stored = results.read_results(spark, scratch, "id long, task long")
+        assert (stored.count(), stored.select("task").distinct().count()) == (8, 4)
