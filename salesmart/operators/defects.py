@@ -106,4 +106,8 @@ def sample_by_period(df: DataFrame, selector: str = "src_row") -> DataFrame:
         cond = month == m
         expr = F.when(cond, F.lit(w).cast("decimal(2,1)")) if expr is None else expr.when(cond, F.lit(w).cast("decimal(2,1)"))
     weight = F.coalesce(expr.otherwise(weight), weight)
-    return df.where(F.pmod(F.col(selector), F.lit(1000)) < F.lit(SAMPLE_BASE_PER_MILLE) * weight)
+    # Only rows between the lowest and the highest weight's limit depend on their date; the others skip its parsing.
+    weights = [1.0, *map(float, MONTH_WEIGHTS.values())]
+    share = F.pmod(F.col(selector), F.lit(1000))
+    return df.where(F.when(share < SAMPLE_BASE_PER_MILLE * min(weights), True).when(share >= SAMPLE_BASE_PER_MILLE * max(weights), False)
+                    .otherwise(share < F.lit(SAMPLE_BASE_PER_MILLE) * weight))

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from salesmart.operators import defects
 from salesmart.plans import jobs
 from salesmart.sources.tables import read_buyers, read_sales
 from tests.support import duck
@@ -116,3 +117,9 @@ def test_browser_answers_equal_plain_sums(spark, folder):
     assert Counter((r[1], r[3]) for r in got if r[0] == "outlier") == points
     rest = {r[:3]: r[3] for r in got if r[0] != "outlier" and not r[1].endswith("delta_pct")}
     assert rest == pytest.approx(want)
+
+
+def test_the_seasonal_sample_parses_only_dates_that_decide(spark, monkeypatch):
+    monkeypatch.setattr(defects, "parse_order_date", lambda _: F.raise_error(F.lit("parsed")).cast("date"))
+    rows = spark.range(2000).where("id % 1000 < 400 or id % 1000 >= 800").select(F.col("id").alias("src_row"), F.lit("").alias("order_date"))
+    assert defects.sample_by_period(rows).count() == 800
