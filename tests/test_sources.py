@@ -184,3 +184,13 @@ def test_feed_parse_equals_brute_force_on_the_stored_feed(spark, data_dir):
     got = [tuple(r) for r in records.collect()]
     assert sorted(got, key=repr) == sorted(want, key=repr)
     assert quarantine.count() == len(raw) - len(want)
+
+
+def test_larger_exports_have_more_files_not_longer_ones(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    rows = spark.range(0, 35, 1, 1).selectExpr("concat('line\nbreak ', id) as name")
+    csv_io.write_csv_with_bom(rows, f"{scratch}/csv")
+    files = glob.glob(f"{scratch}/csv/part-*.csv")
+    assert len(files) == 4 and all(open(f, "rb").read(3) == b"\xef\xbb\xbf" for f in files)
+    back = csv_io.read_csv_with_bom(spark, f"{scratch}/csv", rows.schema)
+    assert sorted(r[0] for r in back.collect()) == sorted(r[0] for r in rows.collect())
