@@ -1,9 +1,10 @@
 """The cleaning run's quality report: one (step, metric, value) row per measured fact.
 
 Each source table is scanned once: all of its metrics are computed in one
-aggregate and stacked into (step, metric, value) rows. The one metric that
-spans two tables (lines removed by deduplication) is derived from the
-stacked rows, a table of a few dozen rows.
+aggregate and stacked into (step, metric, value) rows. The lines removed by
+deduplication span two tables; they are derived from the stacked rows, a table
+of a few dozen rows, and are also the repeated raw lines, which need no count
+of their own.
 """
 
 from __future__ import annotations
@@ -32,8 +33,7 @@ def quality_report(mart: Mart) -> DataFrame:
     st = mart.stats
     parts = [
         _metrics(raw.sales, [(1, "sales_rows", cnt)]
-                 + [(1, f"sales_null_{c}", F.count_if(F.col(c).isNull())) for c in SALE_COLUMNS]
-                 + [(1, "sales_duplicate_rows", cnt - F.count_distinct(F.struct(*SALE_COLUMNS)))]),
+                 + [(1, f"sales_null_{c}", F.count_if(F.col(c).isNull())) for c in SALE_COLUMNS]),
         _metrics(raw.buyers, [(1, "buyer_rows", cnt),
                               (1, "buyer_duplicate_keys", cnt - F.count_distinct(F.struct("client_id")))]),
         _metrics(raw.goods, [(1, "goods_rows", cnt),
@@ -68,8 +68,8 @@ def quality_report(mart: Mart) -> DataFrame:
     for p in parts[1:]:
         stacked = stacked.unionByName(p)
     stacked = materialize(stacked, reliable=False)
-    removed = stacked.agg(
-        F.lit(2).alias("step"), F.lit("sales_removed").alias("metric"),
-        (F.sum(F.when(F.col("metric") == "sales_rows", F.col("value")))
-         - F.sum(F.when(F.col("metric") == "sales_kept", F.col("value")))).alias("value"))
+    gone = stacked.agg((F.sum(F.when(F.col("metric") == "sales_rows", F.col("value")))
+                        - F.sum(F.when(F.col("metric") == "sales_kept", F.col("value")))).alias("value"))
+    names = F.array(*[F.struct(F.lit(s).alias("step"), F.lit(n).alias("metric")) for s, n in ((1, "sales_duplicate_rows"), (2, "sales_removed"))])
+    removed = gone.select(F.explode(names).alias("m"), "value").select("m.step", "m.metric", "value")
     return stacked.unionByName(removed).select(F.col("step").cast("int"), "metric", "value")

@@ -5,6 +5,7 @@ import datetime as dt
 import pytest
 
 from salesmart.operators.filters import FilterState, apply_filter
+from salesmart.plans import quality_report as report
 from salesmart.plans.mart import Mart, read_published_fact, write_mart
 from salesmart.sources.tables import read_raw_sheets
 
@@ -75,3 +76,17 @@ def test_a_busy_day_and_undated_lines_are_written_by_several_tasks(spark, data_d
     lines = spark.read.parquet(out.fact).select("order_date", F.input_file_name().alias("file"))
     files = lines.groupBy("order_date").agg(F.count_distinct("file").alias("n"))
     assert {r["order_date"]: r["n"] > 1 for r in files.collect()} == {dt.date(2025, 11, 3): True, None: True}
+
+
+def test_the_quality_report_does_not_shuffle_raw_lines(spark, data_dir, monkeypatch):
+    plans, metrics = [], report._metrics
+
+    def seen(df, wanted):
+        found = metrics(df, wanted)
+        plans.append(found._jdf.queryExecution().executedPlan().toString())
+        return found
+
+    monkeypatch.setattr(report, "_metrics", seen)
+    found = {r["metric"]: r["value"] for r in report.quality_report(Mart(read_raw_sheets(spark, f"{data_dir}/sf0.001"))).collect()}
+    assert "hashpartitioning" not in plans[0]
+    assert found["sales_duplicate_rows"] == found["sales_removed"] == found["sales_rows"] - found["sales_kept"] > 0
