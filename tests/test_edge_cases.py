@@ -10,6 +10,7 @@ from salesmart import labels
 from salesmart.functions.dates import calendar_columns, parse_order_date
 from salesmart.functions.display import delta_label, grouped_integer, money_label
 from salesmart.functions.money import delta_pct, line_amount, margin, margin_pct
+from salesmart.operators import cleaning
 from salesmart.operators.cleaning import fill_unknown, prepare_lines
 from salesmart.operators.dedupe import DimensionKeyError, check_many_to_one, dedupe_rows, first_rows
 from salesmart.operators.filters import FilterState, apply_filter, date_range_state, period_presets
@@ -70,6 +71,18 @@ def test_mixed_date_parsing(spark, raw, want):
     assert df.select(parse_order_date(F.col("s"))).first()[0] == want
 
 
+@pytest.mark.parametrize("most", [0, 100])
+def test_each_date_text_is_parsed_once_for_all_its_lines(spark, monkeypatch, most):
+    monkeypatch.setattr(cleaning, "MAX_DATE_TEXTS", most)
+    texts = ["2025-12-04", "04 Dec 2025", "04.12.2025", " 04.12.2025", "n/a", None, None, "2025-12-04"]
+    lines = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "n int, order_date string")
+    out = cleaning.with_sale_date(lines, lines)
+    day = D(2025, 12, 4)
+    assert [r["sale_date"] for r in out.orderBy("n").collect()] == [day, day, day, day, None, None, None, day]
+    # The lines themselves are only parsed when there are too many texts to look up.
+    assert ("BroadcastHashJoin" in out._jdf.queryExecution().executedPlan().toString()) == (most > 0)
+
+
 def test_calendar_attributes_pair_calendar_year_with_iso_week(spark):
     df = spark.createDataFrame([(D(2025, 12, 29),)], "d date")
     row = df.select(*[c.alias(k) for k, c in calendar_columns(F.col("d")).items()]).first()
