@@ -29,6 +29,9 @@ from salesmart.sources import store
 # Files count as new however old they are; Spark would otherwise ignore those a week behind the newest.
 MAX_FILE_AGE = "36500d"
 
+# Shuffled parts for each part that is read. Spark merges small ones, so larger batches and tables get more tasks, not longer ones.
+SHUFFLE_PARTS = 8
+
 
 def stream_id(spark: SparkSession, checkpoint: str) -> str:
     """The identity that Spark stored in a running stream's checkpoint; a restart keeps it."""
@@ -111,6 +114,10 @@ def start_landing(spark: SparkSession, source: str, root: str, checkpoint: str,
     or a stop.
     """
     def land(batch: DataFrame, batch_id: int) -> None:
+        conf = batch.sparkSession.conf  # of the stream's own session
+        read = max(df.rdd.getNumPartitions() for df in (batch, read_landed(batch.sparkSession, root)))
+        conf.set("spark.sql.adaptive.coalescePartitions.initialPartitionNum",
+                 max(SHUFFLE_PARTS * read, int(conf.get("spark.sql.shuffle.partitions"))))
         land_batch(batch, batch_id, root, stream_id(spark, checkpoint))
 
     return (read_uploads(spark, source, files_per_batch).writeStream.foreachBatch(land)

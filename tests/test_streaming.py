@@ -42,6 +42,22 @@ def test_a_new_checkpoint_lands_only_what_is_new(spark, sales, scratch):
     assert landed.count() == landing.first_copies(sales).count()
 
 
+def test_larger_batches_are_landed_by_more_tasks(spark, sales, scratch):
+    sizes = [f"spark.sql.adaptive.{n}" for n in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")]
+    settings = {"spark.sql.shuffle.partitions": "1", **dict.fromkeys(sizes, "1k")}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    sales.withColumn("order_date", F.lit("2024-06-23")).write.parquet(f"{scratch}/uploads")
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        landing.start_landing(spark, f"{scratch}/uploads", f"{scratch}/table", f"{scratch}/progress").awaitTermination()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+    assert len(landing.read_landed(spark, f"{scratch}/table").inputFiles()) > 1
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+
+
 def test_a_failed_move_stops_the_batch(sales, scratch, monkeypatch):
     monkeypatch.setattr(landing, "fs_rename", lambda *_: False)
     with pytest.raises(OSError):
