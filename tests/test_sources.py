@@ -6,6 +6,7 @@ import os
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from salesmart.operators.cleaning import clean_clients
 from salesmart.operators.dedupe import first_rows
@@ -194,3 +195,15 @@ def test_larger_exports_have_more_files_not_longer_ones(spark, scratch, monkeypa
     assert len(files) == 4 and all(open(f, "rb").read(3) == b"\xef\xbb\xbf" for f in files)
     back = csv_io.read_csv_with_bom(spark, f"{scratch}/csv", rows.schema)
     assert sorted(r[0] for r in back.collect()) == sorted(r[0] for r in rows.collect())
+
+
+def test_larger_exports_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
+    monkeypatch.setattr(csv_io, "ROWS_PER_FILE", 10)
+    day = F.when(F.col("id") % 7 > 0, F.date_add(F.lit("2024-01-01").cast("date"), (F.col("id") % 50).cast("int")))
+    made = {"order_id": F.col("id").cast("string"), "order_date": day}
+    fact = spark.range(0, 400, 1, 1).select(*[made.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in CLEAN_FACT_SCHEMA.fields])
+    csv_io.export_fact(fact, f"{scratch}/csv")
+    loaded = csv_io.load_fact(spark, f"{scratch}/csv")
+    assert max(r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()) < 30
+    dates = [r["order_date"] for r in loaded.collect()]
+    assert len(dates) == 400 and dates == sorted(dates, key=lambda d: (d is None, d or 0))
