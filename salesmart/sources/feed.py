@@ -51,8 +51,10 @@ def parse_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame]:
     t = _typed(feed)
     is_object = F.coalesce(F.col("_kind").startswith("OBJECT"), F.lit(False))
     quarantine = t.where(~is_object).select("feed_file", "line_no", "record")
-    objs = t.where(is_object).withColumn("_t", F.from_json(F.col("record"), _TEXT_SCHEMA))
-    kinds = {f: _kind(f) for f in FIELDS}
+    # An exploded null leaves no row. A filter would be moved below the parse and repeat it.
+    objs = t.select("line_no", "record", F.explode(F.when(is_object, F.array("_v"))).alias("_v")).withColumns(
+        {"_t": F.from_json(F.col("record"), _TEXT_SCHEMA), **{f"_kind_{f}": _kind(f) for f in FIELDS}})
+    kinds = {f: F.col(f"_kind_{f}") for f in FIELDS}
     text = {f: F.col(f"_t.{f}") for f in FIELDS}
     is_string = {f: kinds[f] == "STRING" for f in FIELDS}
     is_number = {f: kinds[f].rlike(_NUMERIC_TYPES) for f in FIELDS}

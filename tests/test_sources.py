@@ -207,3 +207,10 @@ def test_larger_exports_are_sorted_by_more_tasks(spark, scratch, monkeypatch):
     assert max(r["count"] for r in loaded.groupBy(F.spark_partition_id()).count().collect()) < 30
     dates = [r["order_date"] for r in loaded.collect()]
     assert len(dates) == 400 and dates == sorted(dates, key=lambda d: (d is None, d or 0))
+
+
+def test_each_feed_line_is_parsed_once_for_its_record(spark, capsys):
+    feed = spark.range(3).selectExpr("'f' feed_file", "id line_no", "concat('{\"quantity\": ', id, '}') record")
+    parse_feed(feed)[0].explain()
+    plan = capsys.readouterr().out
+    assert (plan.count("parseJson"), plan.count("from_json")) == (1, 1)
